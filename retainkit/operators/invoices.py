@@ -39,11 +39,12 @@ def with_line_total(lines: DataFrame) -> DataFrame:
     return lines.withColumn("TotalPrice", F.col("Quantity") * F.col("UnitPrice").cast("double"))
 
 
-def clean_invoice_lines(lines: DataFrame) -> DataFrame:
+def clean_invoice_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """The purchase lines of known customers, one output row per kept input row.
 
     Repeated lines all count.  Adjustments ('A...') drop out through their
     negative price.  All three filters reach the parquet scan as pushed filters.
+    ``keep`` names extra input columns to carry along (e.g. arrival time).
     """
     kept = keep_positive_lines(drop_cancellations(lines.filter(F.col("CustomerID").isNotNull())))
     return kept.select(
@@ -55,6 +56,7 @@ def clean_invoice_lines(lines: DataFrame) -> DataFrame:
         "Country",
         customer_key("CustomerID").alias("CustomerID"),
         (F.col("Quantity") * F.col("UnitPrice").cast("double")).alias("TotalPrice"),
+        *keep,
     )
 
 

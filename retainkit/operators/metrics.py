@@ -106,12 +106,22 @@ def classification_report(df: DataFrame, label: str, prediction: str) -> DataFra
     ).select("*", f1(F.col("p0"), F.col("r0")).alias("f0"), f1(F.col("p1"), F.col("r1")).alias("f1"))
     w0 = F.col("s0") / F.when(F.col("n") == 0, F.lit(1)).otherwise(F.col("n"))
     w1 = F.col("s1") / F.when(F.col("n") == 0, F.lit(1)).otherwise(F.col("n"))
+    def row(name, precision, recall, f1_value, support):
+        return F.struct(
+            F.lit(name).alias("class"),
+            precision.alias("precision"),
+            recall.alias("recall"),
+            f1_value.alias("f1"),
+            support.alias("support"),
+        )
+
+    c = F.col
     rows = F.array(
-        F.struct(F.lit("0").alias("class"), F.col("p0").alias("precision"), F.col("r0").alias("recall"), F.col("f0").alias("f1"), F.col("s0").alias("support")),
-        F.struct(F.lit("1"), F.col("p1"), F.col("r1"), F.col("f1"), F.col("s1")),
-        F.struct(F.lit("accuracy"), F.col("acc"), F.col("acc"), F.col("acc"), F.col("n")),
-        F.struct(F.lit("macro avg"), (F.col("p0") + F.col("p1")) / 2, (F.col("r0") + F.col("r1")) / 2, (F.col("f0") + F.col("f1")) / 2, F.col("n")),
-        F.struct(F.lit("weighted avg"), F.col("p0") * w0 + F.col("p1") * w1, F.col("r0") * w0 + F.col("r1") * w1, F.col("f0") * w0 + F.col("f1") * w1, F.col("n")),
+        row("0", c("p0"), c("r0"), c("f0"), c("s0")),
+        row("1", c("p1"), c("r1"), c("f1"), c("s1")),
+        row("accuracy", c("acc"), c("acc"), c("acc"), c("n")),
+        row("macro avg", (c("p0") + c("p1")) / 2, (c("r0") + c("r1")) / 2, (c("f0") + c("f1")) / 2, c("n")),
+        row("weighted avg", c("p0") * w0 + c("p1") * w1, c("r0") * w0 + c("r1") * w1, c("f0") * w0 + c("f1") * w1, c("n")),
     )
     return m.select(F.inline(rows)).select(
         "class",

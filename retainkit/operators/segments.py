@@ -10,6 +10,7 @@ descending mean of a value column.  Only k centres ever reach the driver.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -60,24 +61,28 @@ def kmeans_segments(
     tol: float = 1e-4,
     max_refine: int = 100,
     out: str = "Segment",
+    parallel_starts: int = 4,
 ) -> Segmentation:
     """Cluster ``df`` on standardized ``features``; number segments by ``order_by`` desc."""
     zdf, stats = standardize(df, features)
     zcols = [f"z_{c}" for c in features]
     vec = VectorAssembler(inputCols=zcols, outputCol="_zvec").transform(zdf.select(*zcols))
     vec = vec.select("_zvec").persist(StorageLevel.MEMORY_AND_DISK)
-    best, costs = None, []
+    def fit_start(s: int):
+        model = KMeans(
+            k=k, seed=seed + s, maxIter=max_iter, tol=tol, featuresCol="_zvec", initMode="k-means||"
+        ).fit(vec)
+        return float(model.summary.trainingCost), [list(map(float, c)) for c in model.clusterCenters()]
+
     try:
-        for s in range(restarts):
-            model = KMeans(
-                k=k, seed=seed + s, maxIter=max_iter, tol=tol, featuresCol="_zvec", initMode="k-means||"
-            ).fit(vec)
-            cost = float(model.summary.trainingCost)
-            costs.append(cost)
-            if best is None or cost < best[0]:
-                best = (cost, [list(map(float, c)) for c in model.clusterCenters()])
+        # the starts are independent Spark jobs over one cached input; run a few at once
+        with ThreadPoolExecutor(max_workers=max(1, min(parallel_starts, restarts))) as pool:
+            fits = list(pool.map(fit_start, range(restarts)))
     finally:
         vec.unpersist()
+    costs = [c for c, _ in fits]
+    # least cost wins; equal costs go to the earliest seed
+    best = min(fits, key=lambda f: f[0])
 
     base = zdf.persist(StorageLevel.MEMORY_AND_DISK)
     centres = best[1]
@@ -116,5 +121,9 @@ def segment_profile(
     aggs += [F.avg(F.col(c).cast("double")).alias(name) for name, c in means.items()]
     prof = df.groupBy(segment).agg(*aggs)
     if order_by:
-        prof = prof.orderBy(F.desc(order_by), F.asc(segment))
+        from pyspark.sql import Window
+
+        # one row per segment: the window sees only k rows
+        w = Window.orderBy(F.desc(order_by), F.asc(segment))
+        prof = prof.withColumn("position", F.row_number().over(w).cast("int")).orderBy("position")
     return prof

@@ -94,3 +94,23 @@ def tier_bounds(tiered: DataFrame, clv: str = "CLV", tier: str = "CLVTier") -> D
             F.max(clv).cast("double").alias("max_clv"),
         )
     )
+
+
+def approx_quantiles(df: DataFrame, value: str, qs: list[float], rank_error: float = 0.001) -> DataFrame:
+    """Rows (q, value, mean, total): sketch quantiles with rank error below ``rank_error`` x n.
+
+    ``percentile_approx`` merges bounded-size summaries map-side in one pass, so
+    no sort or single task sees all values; its rank error is n / accuracy.
+    Mean and total are exact.
+    """
+    accuracy = int(max(1.0, 4.0 / rank_error))
+    row = df.filter(F.col(value).isNotNull()).agg(
+        F.percentile_approx(value, [float(q) for q in qs], accuracy).alias("_qv"),
+        F.avg(value).cast("double").alias("mean"),
+        F.sum(value).cast("double").alias("total"),
+    )
+    return row.select(
+        F.inline(F.arrays_zip(F.array(*[F.lit(float(q)) for q in qs]).alias("q"), F.col("_qv").alias("value"))),
+        "mean",
+        "total",
+    ).select(F.col("q").cast("double"), F.col("value").cast("double"), "mean", "total")

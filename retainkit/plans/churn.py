@@ -9,6 +9,7 @@ are checkpointed, so a lost executor recomputes from a short lineage.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -98,8 +99,11 @@ def run_churn(raw: DataFrame, spec: DomainSpec, params: ChurnParams = ChurnParam
     vec = reliable_checkpoint(assemble(split, fspec))
 
     train = balanced_weights(vec.filter(~F.col("is_test")), spec.label).persist(StorageLevel.MEMORY_AND_DISK)
-    forest = fit_forest(train, spec.label, params.forest)
-    logistic = fit_logistic(train, spec.label, max_iter=params.logistic_max_iter)
+    # the two fits are independent jobs over the same cached rows
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        forest_job = pool.submit(fit_forest, train, spec.label, params.forest)
+        logistic_job = pool.submit(fit_logistic, train, spec.label, max_iter=params.logistic_max_iter)
+        forest, logistic = forest_job.result(), logistic_job.result()
     train.unpersist()
 
     holdout = vec.filter(F.col("is_test"))

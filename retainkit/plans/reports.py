@@ -148,7 +148,7 @@ def run_all_domains(
         try:
             publish_churn_job(spark, folder, d, f"{out}/{d}", params)
             summary = summary_of(spark, folder, d, params)
-            summaries[d] = summary.select(F.to_json(F.struct("*"))).first()[0]
+            summaries[d] = summary.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})).first()[0]
             finished.append(summary)
         except Exception as exc:  # a failed domain must not stop the others
             errors[d] = f"{type(exc).__name__}: {exc}".strip()
@@ -159,7 +159,7 @@ def run_all_domains(
     uplift_text, uplift_error = None, None
     try:
         result, _ = publish_uplift_job(spark, folder, f"{out}/uplift")
-        uplift_text = uplift_summary(result).select(F.to_json(F.struct("*"))).first()[0]
+        uplift_text = uplift_summary(result).select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})).first()[0]
     except Exception as exc:  # recorded in the document
         uplift_error = f"{type(exc).__name__}: {exc}".strip()
         traceback.print_exc()
@@ -170,7 +170,7 @@ def run_all_domains(
 
     if finished:
         comp = comparison_from_summaries(_union(finished))
-        comparison = comp.agg(F.to_json(F.collect_list(F.struct(*comp.columns)))).first()[0]
+        comparison = comp.agg(F.to_json(F.collect_list(F.struct(*comp.columns)), {"ignoreNullFields": "false"})).first()[0]
     else:
         comparison = "[]"
     doc = spark.createDataFrame(

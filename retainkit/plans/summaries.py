@@ -105,19 +105,18 @@ def churn_summary(result: ChurnResult) -> DataFrame:
     )
     prof = profile(scored, spec)
     means = F.create_map(*[x for c in spec.cluster_features for x in (F.lit(c), F.round(F.col(c), 2))])
+    by_segment = lambda a, b: F.when(a["segment"] < b["segment"], -1).when(a["segment"] > b["segment"], 1).otherwise(0)
     segments = prof.agg(
-        F.transform(
-            F.sort_array(
-                F.collect_list(
-                    F.struct(
-                        F.col("Segment").cast("int").alias("segment"),
-                        F.col("customers").cast("bigint").alias("count"),
-                        F.round("churn_rate", 4).alias("churn_rate"),
-                        means.alias("means"),
-                    )
+        F.array_sort(
+            F.collect_list(
+                F.struct(
+                    F.col("Segment").cast("int").alias("segment"),
+                    F.col("customers").cast("bigint").alias("count"),
+                    F.round("churn_rate", 4).alias("churn_rate"),
+                    means.alias("means"),
                 )
             ),
-            lambda s: s,
+            by_segment,
         ).alias("segments")
     )
     actions = scored.groupBy("RecommendedAction").agg(F.count(F.lit(1)).alias("c")).agg(

@@ -10,6 +10,7 @@ treatment.  The two rankings are then compared on the holdout.
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -88,7 +89,11 @@ def run_uplift(raw: DataFrame, params: UpliftParams = UpliftParams()) -> UpliftR
         finally:
             weighted.unpersist()
 
-    models = UpliftModels(fspec, fit(treated_train), fit(control_train), fit(train))
+    # three independent fits over cached rows: run them as concurrent jobs
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        jobs = [pool.submit(fit, rows) for rows in (treated_train, control_train, train)]
+        treated_model, control_model, plain_model = [j.result() for j in jobs]
+    models = UpliftModels(fspec, treated_model, control_model, plain_model)
     holdout = vec.filter(F.col("is_test")).drop("features")
     scored = score_with(models, holdout).select(
         "row_id",
@@ -123,8 +128,8 @@ def uplift_findings(result: UpliftResult, top_pct: float = TOP_PCT) -> DataFrame
         F.inline(
             F.array(
                 F.struct(F.lit("overlap_pct").alias("metric"), F.round(F.col("overlap_pct_of_top_group") * 100, 1).cast("string").alias("value")),
-                F.struct(F.lit("top_decile_lift_pts"), F.format_string("%.2f", F.col("actual_uplift_top_decile") * 100)),
-                F.struct(F.lit("bottom_decile_lift_pts"), F.format_string("%.2f", F.col("actual_uplift_bottom_decile") * 100)),
+                F.struct(F.lit("top_decile_lift_pts").alias("metric"), F.format_string("%.2f", F.col("actual_uplift_top_decile") * 100).alias("value")),
+                F.struct(F.lit("bottom_decile_lift_pts").alias("metric"), F.format_string("%.2f", F.col("actual_uplift_bottom_decile") * 100).alias("value")),
             )
         )
     )

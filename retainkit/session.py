@@ -88,3 +88,33 @@ def output_root(spark: SparkSession) -> str:
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder path below :func:`output_root` for one run."""
     return f"{output_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set = set()
+
+
+def ship_package(spark: SparkSession, package) -> None:
+    """Make ``package`` importable on executors (once per application).
+
+    Steps that run Python on executors (``mapInPandas``) pickle their functions
+    by reference, so the workers must be able to import the package; when it is
+    not installed there, a zip of it is added with ``SparkContext.addPyFile``.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    key = (sc.applicationId, package.__name__)
+    if key in _SHIPPED:
+        return
+    root = os.path.dirname(os.path.abspath(package.__file__))
+    parent = os.path.dirname(root)
+    archive = os.path.join(tempfile.mkdtemp(prefix="retainkit-code-"), f"{package.__name__}.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(root):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, parent))
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)

@@ -46,6 +46,13 @@ def is_xlsx_path(path: F.Column) -> F.Column:
     return F.lower(path).endswith(".xlsx")
 
 
+def _ship(df: DataFrame) -> None:
+    import retainkit
+    from retainkit.session import ship_package
+
+    ship_package(df.sparkSession, retainkit)
+
+
 # ---------------------------------------------------------------- CSV
 
 
@@ -80,6 +87,7 @@ def _parse_csv_batches(batches):
 
 def parse_invoice_csv(files: DataFrame) -> DataFrame:
     """Typed invoice lines from every '.csv' file (any case), keyed by (path, record)."""
+    _ship(files)
     texts = (
         files.filter(is_csv_path(F.col("path")))
         .select("path", "content")
@@ -220,6 +228,7 @@ def _parse_xlsx_batches(batches):
 
 def parse_invoice_workbooks(files: DataFrame) -> DataFrame:
     """Invoice lines from the first sheet of every '.xlsx' file, keyed by (path, sheet_row)."""
+    _ship(files)
     raw = (
         files.filter(is_xlsx_path(F.col("path")))
         .select("path", "content")
