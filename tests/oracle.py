@@ -33,6 +33,12 @@ def duck_rows(folder: str, sql: str):
 
 
 def _norm(v, digits: int):
+    if hasattr(v, "asDict"):
+        v = v.asDict(recursive=True)
+    if isinstance(v, dict):
+        return tuple(sorted((str(k), _norm(x, digits)) for k, x in v.items()))
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x, digits) for x in v)
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
@@ -45,7 +51,7 @@ def _norm(v, digits: int):
 
 
 def _key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+    return repr(tuple((x is None, str(type(x)), x if x is not None else 0) for x in row))
 
 
 def same_rows(spark_df, folder: str, sql: str, digits: int = 6) -> tuple[bool, str]:
