@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml.classification import (
     LogisticRegression,
     LogisticRegressionModel,
@@ -31,6 +32,23 @@ class ForestParams:
     max_bins: int = 32
     min_instances_per_node: int = 1
     seed: int = 42
+    # node statistics per pass over the data; larger means fewer passes
+    max_memory_mb: int = 1024
+    cache_node_ids: bool = True
+
+
+def spread_for_fit(df: DataFrame) -> DataFrame:
+    """Spread a fit's input over at least every core, then cache it.
+
+    Model fits are CPU-bound passes over their input.  Small tables often
+    arrive in one partition (one parquet row group, or a shuffle that adaptive
+    execution coalesced), which would make every pass single-threaded.
+    """
+    sc = df.sparkSession.sparkContext
+    cores = max(1, sc.defaultParallelism)
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def fit_forest(
@@ -46,11 +64,13 @@ def fit_forest(
         minInstancesPerNode=params.min_instances_per_node,
         featureSubsetStrategy="sqrt",
         seed=params.seed,
+        maxMemoryInMB=params.max_memory_mb,
+        cacheNodeIds=params.cache_node_ids,
         probabilityCol="_probability",
         rawPredictionCol="_raw",
         predictionCol="_prediction",
     )
-    return rf.fit(train.select(features, F.col(label).cast("double").alias(label), weight))
+    return rf.fit(spread_for_fit(train.select(features, F.col(label).cast("double").alias(label), weight)))
 
 
 def fit_logistic(
@@ -71,7 +91,7 @@ def fit_logistic(
         rawPredictionCol="_raw",
         predictionCol="_prediction",
     )
-    return lr.fit(train.select(features, F.col(label).cast("double").alias(label), weight))
+    return lr.fit(spread_for_fit(train.select(features, F.col(label).cast("double").alias(label), weight)))
 
 
 def class1_probability(model, df: DataFrame, out: str) -> DataFrame:

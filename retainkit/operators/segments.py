@@ -1,11 +1,12 @@
 """K-means segments with restarts, a Lloyd fix-point and value-ordered ids.
 
-MLlib's ``KMeans`` fits each seeded start (k-means|| initialisation, distributed
-Lloyd iterations).  The start with the least within-segment sum of squares is
-kept, then refined with DataFrame Lloyd passes until the assignment is a fixed
-point: every point sits with its nearest centre (ties to the lower segment
-number) and every centre is the mean of its points.  Segments are numbered by
-descending mean of a value column.  Only k centres ever reach the driver.
+MLlib's ``KMeans`` fits each seeded start (k-means|| seeding, distributed Lloyd
+iterations); the starts are independent jobs over one cached input and run
+concurrently.  The start with the least within-segment sum of squares is kept,
+then refined with Lloyd passes until the assignment is a fixed point: every
+point sits with its nearest centre (ties to the lower segment number) and every
+centre is the mean of its points.  Segments are numbered by descending mean of
+a value column.  Only k centres per start ever reach the driver.
 """
 
 from __future__ import annotations
@@ -16,10 +17,11 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retainkit.operators.features import standardize
+from retainkit.operators.models import spread_for_fit
 
 
 @dataclass
@@ -31,23 +33,26 @@ class Segmentation:
     stats: dict                 # population mean / deviation per feature
 
 
+def _dists_sql(cols: list[str], centres: list[list[float]]) -> str:
+    """SQL text of the array of squared distances to each centre (one JVM call to build)."""
+
+    def term(c, v):
+        return f"(`{c}` - ({float(v)!r}D)) * (`{c}` - ({float(v)!r}D))"
+
+    return "array(" + ", ".join(" + ".join(term(c, v) for c, v in zip(cols, cen)) for cen in centres) + ")"
+
+
+def _argmin(dists: Column) -> tuple[Column, Column]:
+    """(first index of the minimum, minimum): ties go to the lower index."""
+    best = F.array_min(dists)
+    return (F.array_position(dists, best) - 1).cast("int"), best
+
+
 def _assign(df: DataFrame, zcols: list[str], centres: list[list[float]], out: str) -> DataFrame:
-    dists = []
-    for c in centres:
-        d = F.lit(0.0)
-        for z, v in zip(zcols, c):
-            d = d + (F.col(z) - F.lit(float(v))) * (F.col(z) - F.lit(float(v)))
-        dists.append(d)
-    staged = df.select("*", *[d.alias(f"_d{j}") for j, d in enumerate(dists)])
-    best = F.lit(0)
-    best_d = F.col("_d0")
-    for j in range(1, len(dists)):
-        closer = F.col(f"_d{j}") < best_d
-        best = F.when(closer, F.lit(j)).otherwise(best)
-        best_d = F.when(closer, F.col(f"_d{j}")).otherwise(best_d)
-    return staged.withColumn(out, best.cast("int")).withColumn("_dmin", best_d).drop(
-        *[f"_d{j}" for j in range(len(dists))]
-    )
+    """Nearest centre (ties to the lower number) and its squared distance ``_dmin``."""
+    staged = df.withColumn("_dists", F.expr(_dists_sql(zcols, centres)))
+    idx, best = _argmin(F.col("_dists"))
+    return staged.withColumn(out, idx).withColumn("_dmin", best).drop("_dists")
 
 
 def kmeans_segments(
@@ -61,13 +66,14 @@ def kmeans_segments(
     tol: float = 1e-4,
     max_refine: int = 100,
     out: str = "Segment",
-    parallel_starts: int = 4,
+    parallel_starts: int = 10,
 ) -> Segmentation:
     """Cluster ``df`` on standardized ``features``; number segments by ``order_by`` desc."""
     zdf, stats = standardize(df, features)
     zcols = [f"z_{c}" for c in features]
     vec = VectorAssembler(inputCols=zcols, outputCol="_zvec").transform(zdf.select(*zcols))
-    vec = vec.select("_zvec").persist(StorageLevel.MEMORY_AND_DISK)
+    vec = spread_for_fit(vec.select("_zvec"))
+
     def fit_start(s: int):
         model = KMeans(
             k=k, seed=seed + s, maxIter=max_iter, tol=tol, featuresCol="_zvec", initMode="k-means||"
@@ -75,7 +81,7 @@ def kmeans_segments(
         return float(model.summary.trainingCost), [list(map(float, c)) for c in model.clusterCenters()]
 
     try:
-        # the starts are independent Spark jobs over one cached input; run a few at once
+        # the starts are independent Spark jobs over one cached input: run them concurrently
         with ThreadPoolExecutor(max_workers=max(1, min(parallel_starts, restarts))) as pool:
             fits = list(pool.map(fit_start, range(restarts)))
     finally:

@@ -9,6 +9,7 @@ are checkpointed, so a lost executor recomputes from a short lineage.
 
 from __future__ import annotations
 
+import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -58,6 +59,7 @@ class ChurnResult:
     auc: dict                  # {"logistic_regression": x, "random_forest": y}, unrounded
     logistic_holdout: DataFrame  # (key, p) on the holdout
     split_sizes: dict
+    timings: dict = field(default_factory=dict)  # seconds per step
 
     def output(self) -> DataFrame:
         """The scored customer table with the domain's published columns."""
@@ -88,15 +90,26 @@ def auc_of(df: DataFrame, score: str, label: str, key: str) -> float | None:
 
 def run_churn(raw: DataFrame, spec: DomainSpec, params: ChurnParams = ChurnParams()) -> ChurnResult:
     spark: SparkSession = raw.sparkSession
+    timings: dict = {}
+    clock = [time.time()]
+
+    def lap(step: str) -> None:
+        now = time.time()
+        timings[step] = round(now - clock[0], 3)
+        clock[0] = now
+
     prepared = reliable_checkpoint(spec.prepare(raw))
+    lap("prepare")
 
     seg = segment_customers(prepared, spec, params)
+    lap("segments")
     zcols = [f"z_{c}" for c in spec.cluster_features]
     segmented = seg.frame.drop(*zcols)
 
     fspec = fit_feature_spec(segmented, list(spec.numeric_features), list(spec.categorical_features))
     split, sizes = stratified_holdout(segmented, spec.key, spec.label, params.test_fraction, params.seed)
     vec = reliable_checkpoint(assemble(split, fspec))
+    lap("split")
 
     train = balanced_weights(vec.filter(~F.col("is_test")), spec.label).persist(StorageLevel.MEMORY_AND_DISK)
     # the two fits are independent jobs over the same cached rows
@@ -105,18 +118,23 @@ def run_churn(raw: DataFrame, spec: DomainSpec, params: ChurnParams = ChurnParam
         logistic_job = pool.submit(fit_logistic, train, spec.label, max_iter=params.logistic_max_iter)
         forest, logistic = forest_job.result(), logistic_job.result()
     train.unpersist()
+    lap("fit")
 
     holdout = vec.filter(F.col("is_test"))
     logistic_holdout = class1_probability(logistic, holdout, "p").select(spec.key, spec.label, "p")
-    scored = class1_probability(forest, vec, "ChurnProb").drop("features")
+    # scores feed the value ranking and the final table: materialize them once
+    scored = reliable_checkpoint(class1_probability(forest, vec, "ChurnProb").drop("features"))
+    lap("score")
     scored = with_clv(scored, spec.monthly_value(), "ChurnProb", "CLV", params.horizon_months)
     tiered, ranked = priority_matrix(scored, spec.key, keep_rank=True)
     final = reliable_checkpoint(tiered)
+    lap("value_tiers")
 
     auc = {
         "logistic_regression": auc_of(logistic_holdout, "p", spec.label, spec.key),
         "random_forest": auc_of(final.filter(F.col("is_test")), "ChurnProb", spec.label, spec.key),
     }
+    lap("auc")
     importances = feature_importances(spark, forest, fspec.names)
     clv_ranked = Ranked(final.filter(F.col("clv_rank").isNotNull()), ranked.n)
     return ChurnResult(
@@ -130,4 +148,5 @@ def run_churn(raw: DataFrame, spec: DomainSpec, params: ChurnParams = ChurnParam
         auc=auc,
         logistic_holdout=logistic_holdout,
         split_sizes=sizes,
+        timings=timings,
     )
