@@ -37,18 +37,37 @@ class ForestParams:
     cache_node_ids: bool = True
 
 
-def spread_for_fit(df: DataFrame) -> DataFrame:
-    """Spread a fit's input over at least every core, then cache it.
+# Rows per partition for each kind of fit: a forest does far more work per row
+# per pass than a logistic or k-means pass, so it is spread more thinly.
+FOREST_ROWS_PER_PARTITION = 1_000
+LINEAR_ROWS_PER_PARTITION = 20_000
 
-    Model fits are CPU-bound passes over their input.  Small tables often
-    arrive in one partition (one parquet row group, or a shuffle that adaptive
-    execution coalesced), which would make every pass single-threaded.
+
+def spread_for_fit(df: DataFrame, rows_per_partition: int = LINEAR_ROWS_PER_PARTITION) -> DataFrame:
+    """Cache a fit's input with a partition count suited to its size.
+
+    Model fits make many passes over their input.  Small tables often arrive in
+    one partition (a single parquet row group, or a shuffle that adaptive
+    execution coalesced), which makes every pass single-threaded; tiny tables
+    spread over many partitions pay task overhead on every pass.  The input is
+    cached and re-cut to ceil(rows / rows_per_partition) partitions, at most one
+    per core, when its current layout is far from that.
     """
-    sc = df.sparkSession.sparkContext
-    cores = max(1, sc.defaultParallelism)
-    if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    n = cached.count()
+    cores = max(1, df.sparkSession.sparkContext.defaultParallelism)
+    target = max(1, min(cores, -(-n // rows_per_partition)))
+    current = cached.rdd.getNumPartitions()
+    if current < target:
+        recut = cached.repartition(target)
+    elif current > target and n < rows_per_partition * current:
+        recut = cached.coalesce(target)
+    else:
+        return cached
+    recut = recut.persist(StorageLevel.MEMORY_AND_DISK)
+    recut.count()
+    cached.unpersist()
+    return recut
 
 
 def fit_forest(
@@ -70,7 +89,11 @@ def fit_forest(
         rawPredictionCol="_raw",
         predictionCol="_prediction",
     )
-    return rf.fit(spread_for_fit(train.select(features, F.col(label).cast("double").alias(label), weight)))
+    rows = spread_for_fit(train.select(features, F.col(label).cast("double").alias(label), weight), FOREST_ROWS_PER_PARTITION)
+    try:
+        return rf.fit(rows)
+    finally:
+        rows.unpersist()
 
 
 def fit_logistic(
@@ -91,7 +114,11 @@ def fit_logistic(
         rawPredictionCol="_raw",
         predictionCol="_prediction",
     )
-    return lr.fit(spread_for_fit(train.select(features, F.col(label).cast("double").alias(label), weight)))
+    rows = spread_for_fit(train.select(features, F.col(label).cast("double").alias(label), weight))
+    try:
+        return lr.fit(rows)
+    finally:
+        rows.unpersist()
 
 
 def class1_probability(model, df: DataFrame, out: str) -> DataFrame:
