@@ -31,6 +31,16 @@ RFM_COLUMNS = (
 )
 
 
+# Line totals carry at most a few decimals; summing them as decimals gives the
+# exact total whatever the order of the partial sums, so results do not depend
+# on partitioning.
+MONEY = "decimal(22,6)"
+
+
+def exact_money_sum(column: str):
+    return F.sum(F.col(column).cast(MONEY)).cast("double")
+
+
 def customer_rollup(clean: DataFrame, approximate: bool = False, rsd: float = 0.01) -> DataFrame:
     """Per customer: last and first purchase, invoices, spend, products, modal country.
 
@@ -47,7 +57,7 @@ def customer_rollup(clean: DataFrame, approximate: bool = False, rsd: float = 0.
     return clean.groupBy("CustomerID").agg(
         F.max("InvoiceDate").alias("LastPurchase"),
         frequency.alias("Frequency"),
-        F.sum("TotalPrice").alias("Monetary"),
+        exact_money_sum("TotalPrice").alias("Monetary"),
         F.min("InvoiceDate").alias("FirstPurchase"),
         diversity.alias("ProductDiversity"),
         # most frequent country; ties go to the smallest value, nulls are ignored

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from retainkit.operators.invoices import clean_invoice_lines
-from retainkit.operators.rfm import CHURN_DAYS, RFM_COLUMNS, label_rollup
+from retainkit.operators.rfm import CHURN_DAYS, MONEY, RFM_COLUMNS, label_rollup
 
 INVOICE_LINE_SCHEMA = (
     "InvoiceNo string, StockCode string, Description string, Quantity int, InvoiceDate timestamp_ntz, "
@@ -66,7 +66,7 @@ def _write_partials(batch: DataFrame, batch_id: int, state_dir: str) -> None:
             "customers": lines.groupBy("CustomerID").agg(
                 F.max("InvoiceDate").alias("LastPurchase"),
                 F.min("InvoiceDate").alias("FirstPurchase"),
-                F.sum("TotalPrice").alias("Monetary"),
+                F.sum(F.col("TotalPrice").cast(MONEY)).alias("Monetary"),
             ),
         }
         for name, df in parts.items():
@@ -97,7 +97,7 @@ def _customer_figures(spark: SparkSession, state_dir: str, who: DataFrame) -> Da
     base = part("customers").groupBy("CustomerID").agg(
         F.max("LastPurchase").alias("LastPurchase"),
         F.min("FirstPurchase").alias("FirstPurchase"),
-        F.sum("Monetary").alias("Monetary"),
+        F.sum("Monetary").cast("double").alias("Monetary"),
     )
     return base.join(freq, "CustomerID").join(div, "CustomerID").join(country, "CustomerID", "left")
 
