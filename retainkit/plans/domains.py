@@ -54,9 +54,18 @@ def clean_telco(raw: DataFrame) -> DataFrame:
     )
 
 
-def clean_media(raw: DataFrame) -> DataFrame:
-    """One row per subscriber with ``churned`` normalized to 0/1 (unknown labels fail)."""
-    return raw.dropDuplicates(["customer_id"]).withColumn("churned", normalized_label("churned"))
+def clean_media(raw: DataFrame, binary: bool = True) -> DataFrame:
+    """One row per subscriber with ``churned`` normalized (unknown labels fail).
+
+    With ``binary`` (the churn job), a label that normalizes to anything but 0
+    or 1 also fails, since the models need a two-class label.
+    """
+    label = normalized_label("churned")
+    if binary:
+        label = F.when(label.isin(0, 1), label).otherwise(
+            F.raise_error(F.concat(F.lit("churn label is not yes/no/1/0: "), F.col("churned").cast("string"))).cast("int")
+        )
+    return raw.dropDuplicates(["customer_id"]).withColumn("churned", label)
 
 
 def prepare_retail(lines: DataFrame, top_countries: int = RETAIL_TOP_COUNTRIES) -> DataFrame:

@@ -21,8 +21,8 @@ def _telco(spark: SparkSession, folder: str) -> DataFrame:
     return clean_telco(read_table(spark, folder, "telco_subscribers"))
 
 
-def _media(spark: SparkSession, folder: str) -> DataFrame:
-    return clean_media(read_table(spark, folder, "media_subscribers"))
+def _media(spark: SparkSession, folder: str, binary: bool = True) -> DataFrame:
+    return clean_media(read_table(spark, folder, "media_subscribers"), binary)
 
 
 def telco_clean(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,7 +41,7 @@ def service_count(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def media_label_normalize(spark: SparkSession, folder: str) -> DataFrame:
-    return _media(spark, folder).select("customer_id", F.col("churned").cast("int").alias("churned"))
+    return _media(spark, folder, binary=False).select("customer_id", F.col("churned").cast("int").alias("churned"))
 
 
 def churn_by_plan(spark: SparkSession, folder: str) -> DataFrame:
