@@ -24,7 +24,10 @@ JVM_ONLY = [
 
 
 def plan_text(df):
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The formatted physical plan, as ``explain("formatted")`` prints it."""
+    jvm = df.sparkSession.sparkContext._jvm
+    mode = jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    return df._jdf.queryExecution().explainString(mode)
 
 
 @pytest.mark.parametrize("query", JVM_ONLY, ids=[q.__name__ for q in JVM_ONLY])
