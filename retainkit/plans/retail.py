@@ -131,7 +131,8 @@ modal AS (
 ),
 agg AS (
     SELECT CustomerID, max(InvoiceDate) AS last_ts, count(DISTINCT InvoiceNo) AS f,
-           sum(TotalPrice) AS m, min(InvoiceDate) AS first_ts, count(DISTINCT StockCode) AS pd
+           CAST(sum(CAST(TotalPrice AS DECIMAL(22, 6))) AS DOUBLE) AS m, min(InvoiceDate) AS first_ts,
+           count(DISTINCT StockCode) AS pd
     FROM clean GROUP BY CustomerID
 ),
 rfm AS (

@@ -54,17 +54,30 @@ def _key(row):
     return repr(tuple((x is None, str(type(x)), x if x is not None else 0) for x in row))
 
 
-def same_rows(spark_df, folder: str, sql: str, digits: int = 6) -> tuple[bool, str]:
-    """Multiset equality of rows after rounding floats; returns (ok, detail)."""
+def _close(x, y, rel: float) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return x == y or math.isclose(x, y, rel_tol=rel, abs_tol=rel)
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_close(a, b, rel) for a, b in zip(x, y))
+    return x == y
+
+
+def same_rows(spark_df, folder: str, sql: str, digits: int = 4, rel: float = 1e-9) -> tuple[bool, str]:
+    """Multiset equality of rows, floats equal within ``rel``; returns (ok, detail).
+
+    Rows are paired after sorting on values rounded to ``digits`` places, then
+    compared exactly except for floats.
+    """
     cols, expected = duck_rows(folder, sql)
     got = [tuple(r) for r in spark_df.collect()]
     if list(spark_df.columns) != list(cols):
         return False, f"columns differ: {spark_df.columns} vs {cols}"
-    a = sorted((tuple(_norm(v, digits) for v in r) for r in got), key=_key)
-    b = sorted((tuple(_norm(v, digits) for v in r) for r in expected), key=_key)
-    if len(a) != len(b):
-        return False, f"row counts differ: {len(a)} vs {len(b)}"
+    if len(got) != len(expected):
+        return False, f"row counts differ: {len(got)} vs {len(expected)}"
+    full = lambda rows: [tuple(_norm(v, 12) for v in r) for r in rows]
+    order = lambda rows: sorted(rows, key=lambda r: _key(tuple(_norm(v, digits) for v in r)))
+    a, b = order(full(got)), order(full(expected))
     for x, y in zip(a, b):
-        if x != y:
+        if not _close(x, y, rel):
             return False, f"first difference: {x} vs {y}"
     return True, f"{len(a)} rows equal"
