@@ -1,11 +1,10 @@
 """Recency / frequency / monetary roll-up of clean invoice lines.
 
-One aggregation keyed by customer computes every per-customer figure.  Spark
-plans it as a partial (map-side) aggregate followed by a final one, so a
-customer holding a large share of all lines still ships only one partial row
-per map task.  The two distinct counts are planned with an expand over narrow
-(customer, invoice) and (customer, product) pairs, which are themselves
-combined map-side before the shuffle.
+Every stage is a keyed aggregate with map-side partial aggregation.  The first
+level is keyed by (customer, invoice), (customer, product) or (customer,
+country), so a customer holding a large share of all lines is spread over many
+tasks; the second level and the joins between its results see one row per
+customer.
 """
 
 from __future__ import annotations
@@ -44,24 +43,43 @@ def exact_money_sum(column: str):
 def customer_rollup(clean: DataFrame, approximate: bool = False, rsd: float = 0.01) -> DataFrame:
     """Per customer: last and first purchase, invoices, spend, products, modal country.
 
-    With ``approximate`` the two distinct counts use HyperLogLog++ sketches
-    (relative standard deviation ``rsd``), which merge map-side without the
-    expand step; they are floored at 1.
+    Exact counts aggregate in two levels: lines -> (customer, invoice) and
+    distinct (customer, product) pairs, each shuffled on the pair, so a customer
+    holding a large share of all lines is spread over many tasks; the second
+    level and the joins see one row per customer.  With ``approximate`` the two
+    distinct counts are HyperLogLog++ sketches (relative standard deviation
+    ``rsd``) merged map-side in a single aggregate, floored at 1.
     """
     if approximate:
-        frequency = F.greatest(F.approx_count_distinct("InvoiceNo", rsd), F.lit(1)).cast("bigint")
-        diversity = F.greatest(F.approx_count_distinct("StockCode", rsd), F.lit(1)).cast("bigint")
+        base = clean.groupBy("CustomerID").agg(
+            F.max("InvoiceDate").alias("LastPurchase"),
+            F.greatest(F.approx_count_distinct("InvoiceNo", rsd), F.lit(1)).cast("bigint").alias("Frequency"),
+            exact_money_sum("TotalPrice").alias("Monetary"),
+            F.min("InvoiceDate").alias("FirstPurchase"),
+            F.greatest(F.approx_count_distinct("StockCode", rsd), F.lit(1)).cast("bigint").alias("ProductDiversity"),
+        )
     else:
-        frequency = F.count_distinct("InvoiceNo")
-        diversity = F.count_distinct("StockCode")
-    return clean.groupBy("CustomerID").agg(
-        F.max("InvoiceDate").alias("LastPurchase"),
-        frequency.alias("Frequency"),
-        exact_money_sum("TotalPrice").alias("Monetary"),
-        F.min("InvoiceDate").alias("FirstPurchase"),
-        diversity.alias("ProductDiversity"),
-        # most frequent country; ties go to the smallest value, nulls are ignored
-        F.mode("Country", True).alias("Country"),
+        per_invoice = clean.groupBy("CustomerID", "InvoiceNo").agg(
+            F.max("InvoiceDate").alias("last"),
+            F.min("InvoiceDate").alias("first"),
+            F.sum(F.col("TotalPrice").cast(MONEY)).alias("money"),
+        )
+        invoices = per_invoice.groupBy("CustomerID").agg(
+            F.max("last").alias("LastPurchase"),
+            # distinct invoice numbers; a null number is not an invoice
+            F.count("InvoiceNo").alias("Frequency"),
+            F.sum("money").cast("double").alias("Monetary"),
+            F.min("first").alias("FirstPurchase"),
+        )
+        products = (
+            clean.select("CustomerID", "StockCode")
+            .distinct()
+            .groupBy("CustomerID")
+            .agg(F.count("StockCode").alias("ProductDiversity"))
+        )
+        base = invoices.join(products, "CustomerID")
+    return base.join(modal_country(clean), "CustomerID", "left").select(
+        "CustomerID", "LastPurchase", "Frequency", "Monetary", "FirstPurchase", "ProductDiversity", "Country"
     )
 
 
@@ -116,5 +134,12 @@ def rfm_table(clean: DataFrame, churn_days: int = CHURN_DAYS, approximate: bool
 
 
 def modal_country(clean: DataFrame) -> DataFrame:
-    """Each customer's most common country (ties to the smallest, nulls ignored)."""
-    return clean.groupBy("CustomerID").agg(F.mode("Country", True).alias("Country"))
+    """Each customer's most common country (ties to the smallest, nulls ignored).
+
+    Counts per (customer, country) first, then keeps per customer the country
+    with the most lines; only customers with a non-null country get a row.
+    """
+    counts = clean.filter(F.col("Country").isNotNull()).groupBy("CustomerID", "Country").agg(F.count(F.lit(1)).alias("n"))
+    return counts.groupBy("CustomerID").agg(
+        F.min_by("Country", F.struct((-F.col("n")).alias("k"), F.col("Country"))).alias("Country")
+    )

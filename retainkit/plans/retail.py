@@ -53,7 +53,8 @@ def approx_rfm(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def modal_countries(spark: SparkSession, folder: str) -> DataFrame:
-    return modal_country(inv.clean_invoice_lines(_lines(spark, folder)))
+    """Modal country of every RFM customer (null when all its countries are null)."""
+    return customers(spark, folder).select("CustomerID", "Country")
 
 
 def lapsed_customer_value(spark: SparkSession, folder: str) -> DataFrame:
