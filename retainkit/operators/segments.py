@@ -115,6 +115,24 @@ def kmeans_segments(
     return Segmentation(final.drop("_dmin"), centres, float(wss), costs, stats)
 
 
+def assign_segments(df: DataFrame, seg: Segmentation, features: list[str], out: str = "Segment") -> DataFrame:
+    """Label any frame holding ``features`` with the segments of a finished fit.
+
+    Uses the fit's z-score statistics and final centres, so rows of the fitted
+    frame get exactly the segment the fit assigned them.
+    """
+    zcols = [f"z_{c}" for c in features]
+    staged = df
+    for c, z in zip(features, zcols):
+        mean, sd = seg.stats[c]
+        if mean is None or sd is None or sd == 0.0:
+            expr = F.lit(0.0)
+        else:
+            expr = (F.col(c).cast("double") - F.lit(mean)) / F.lit(sd)
+        staged = staged.withColumn(z, expr)
+    return _assign(staged, zcols, seg.centres, out).drop("_dmin", *zcols)
+
+
 def segment_profile(
     df: DataFrame, segment: str, label: str, means: dict[str, str], order_by: str | None = None
 ) -> DataFrame:

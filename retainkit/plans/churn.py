@@ -27,7 +27,7 @@ from retainkit.operators.models import (
     fit_logistic,
 )
 from retainkit.operators.ranking import Ranked
-from retainkit.operators.segments import Segmentation, kmeans_segments, segment_profile
+from retainkit.operators.segments import Segmentation, assign_segments, kmeans_segments, segment_profile
 from retainkit.operators.split import balanced_weights, stratified_holdout
 from retainkit.operators.value import priority_matrix, with_clv
 from retainkit.plans.domains import DomainSpec
@@ -101,29 +101,33 @@ def run_churn(raw: DataFrame, spec: DomainSpec, params: ChurnParams = ChurnParam
     prepared = reliable_checkpoint(spec.prepare(raw))
     lap("prepare")
 
-    seg = segment_customers(prepared, spec, params)
-    lap("segments")
-    zcols = [f"z_{c}" for c in spec.cluster_features]
-    segmented = seg.frame.drop(*zcols)
+    # segments are not model inputs: fit them while the models train
+    pool = ThreadPoolExecutor(max_workers=3)
+    seg_job = pool.submit(segment_customers, prepared, spec, params)
 
-    fspec = fit_feature_spec(segmented, list(spec.numeric_features), list(spec.categorical_features))
-    split, sizes = stratified_holdout(segmented, spec.key, spec.label, params.test_fraction, params.seed)
+    fspec = fit_feature_spec(prepared, list(spec.numeric_features), list(spec.categorical_features))
+    split, sizes = stratified_holdout(prepared, spec.key, spec.label, params.test_fraction, params.seed)
     vec = reliable_checkpoint(assemble(split, fspec))
     lap("split")
 
     train = balanced_weights(vec.filter(~F.col("is_test")), spec.label).persist(StorageLevel.MEMORY_AND_DISK)
     # the two fits are independent jobs over the same cached rows
-    with ThreadPoolExecutor(max_workers=2) as pool:
+    try:
         forest_job = pool.submit(fit_forest, train, spec.label, params.forest)
         logistic_job = pool.submit(fit_logistic, train, spec.label, max_iter=params.logistic_max_iter)
         forest, logistic = forest_job.result(), logistic_job.result()
+        lap("fit")
+        seg = seg_job.result()
+        lap("segments")
+    finally:
+        pool.shutdown(wait=True)
     train.unpersist()
-    lap("fit")
 
     holdout = vec.filter(F.col("is_test"))
     logistic_holdout = class1_probability(logistic, holdout, "p").select(spec.key, spec.label, "p")
     # scores feed the value ranking and the final table: materialize them once
-    scored = reliable_checkpoint(class1_probability(forest, vec, "ChurnProb").drop("features"))
+    with_segment = assign_segments(vec, seg, list(spec.cluster_features))
+    scored = reliable_checkpoint(class1_probability(forest, with_segment, "ChurnProb").drop("features"))
     lap("score")
     scored = with_clv(scored, spec.monthly_value(), "ChurnProb", "CLV", params.horizon_months)
     tiered, ranked = priority_matrix(scored, spec.key, keep_rank=True)

@@ -34,6 +34,8 @@ def test_telco_job_shape_and_laws(spark, small):
     assert all(a.v >= b.v for a, b in zip(prof, prof[1:]))
     imp = res.importances.collect()
     assert abs(sum(r.importance for r in imp) - 1.0) < 1e-9
+    fitted = {r.customerID: r.Segment for r in res.segmentation.frame.select("customerID", "Segment").collect()}
+    assert fitted == {r.customerID: r.Segment for r in out.select("customerID", "Segment").collect()}
 
 
 def test_uplift_holdout_size_and_ranges(spark, small):
