@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from retainkit.operators.ranking import Ranked, exact_fraction_count, global_rank
+from retainkit.operators.ranking import exact_fraction_count, global_rank
 
 
 def treated_minus_control(treatment: Column, outcome: Column) -> tuple[Column, Column, Column]:

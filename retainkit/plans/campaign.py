@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from retainkit.operators.targeting import lift_by_group
 from retainkit.plans.jobs import publish_uplift_job, uplift_result

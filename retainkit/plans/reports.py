@@ -13,7 +13,7 @@ from retainkit.operators.models import top_drivers as rank_drivers
 from retainkit.operators.rates import overall_rate
 from retainkit.operators.split import stratified_holdout
 from retainkit.plans.churn import ChurnParams
-from retainkit.plans.domains import DOMAINS, clean_media, clean_telco
+from retainkit.plans.domains import clean_media, clean_telco
 from retainkit.plans.jobs import SOURCE_TABLES, churn_result, publish_churn_job, publish_uplift_job, summary_of, uplift_result
 from retainkit.plans.retail import customers
 from retainkit.plans.summaries import churn_findings, comparison_from_summaries

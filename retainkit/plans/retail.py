@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from retainkit.operators import invoices as inv
 from retainkit.operators.categories import collapse_rare, rate_in_top_categories, top_categories
-from retainkit.operators.rfm import RFM_COLUMNS, modal_country, rfm_table, snapshot_frame
+from retainkit.operators.rfm import RFM_COLUMNS, rfm_table, snapshot_frame
 from retainkit.plans.churn import ChurnParams, segment_customers
 from retainkit.plans.domains import RETAIL
 from retainkit.plans.jobs import publish_churn_job

@@ -16,7 +16,6 @@ from retainkit.functions.value import ACTION_CODES
 from retainkit.operators.categories import rate_in_top_categories
 from retainkit.operators.models import top_drivers
 from retainkit.operators.ranking import exact_median
-from retainkit.operators.value import clv_summary
 from retainkit.plans.churn import ChurnResult, profile
 
 SUMMARY_DRIVERS = 8

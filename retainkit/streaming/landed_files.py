@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from retainkit.sources.invoice_files import CSV_DATE_FORMAT, SERIAL_EPOCH, parse_landed_file, _as_number, _as_text, _serial_seconds
+from retainkit.sources.invoice_files import CSV_DATE_FORMAT, SERIAL_EPOCH, parse_landed_file, _as_text, _serial_seconds
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 LANDED_LINE_SCHEMA = (

@@ -1,6 +1,5 @@
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from retainkit.operators.categories import collapse_rare, top_categories
 from retainkit.operators.invoices import clean_invoice_lines, kept_lines_by_prefix, positive_line_totals
@@ -13,6 +12,7 @@ SCHEMA = (
 
 
 def lines(spark, rows):
+    """Invoice lines built by each test (made up, with odd rows on purpose)."""
     return spark.createDataFrame(rows, SCHEMA)
 
 

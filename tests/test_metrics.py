@@ -1,6 +1,5 @@
 import random
 
-from pyspark.sql import functions as F
 
 from retainkit.operators.metrics import classification_report, roc_auc_binned, roc_auc_exact
 from retainkit.operators.targeting import lift_by_group

@@ -1,7 +1,6 @@
 """Scale guards on physical plans and on partitioning independence."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from retainkit.operators.invoices import clean_invoice_lines
 from retainkit.operators.rfm import rfm_table

@@ -4,7 +4,6 @@ import tempfile
 import zipfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from retainkit.sources.csv import read_headed_csv, write_headed_csv
 from retainkit.sources.documents import read_json_document, write_json_document
@@ -64,6 +63,7 @@ def files_frame(spark, items):
 
 
 def test_workbook_ingest(spark):
+    # invoice lines made up for the test
     content = workbook(
         [
             [536365.0, 85123.0, "WHITE HANGING HEART ", 6.0, 45271.39861111111, 2.55, 17850.0, "United Kingdom"],
@@ -81,6 +81,7 @@ def test_workbook_ingest(spark):
 
 
 def test_csv_ingest_latin1_quotes(spark):
+    # an export made up for the test
     text = (
         "InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country\n"
         '5536051,32406,"note: ""fragile"", side gate",6,6/9/2024 14:32,0.48,,United Kingdom\n'

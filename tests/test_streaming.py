@@ -9,6 +9,7 @@ from retainkit.streaming.invoices import INVOICE_LINE_SCHEMA, current_rfm, start
 
 
 def batches(spark):
+    """Two arrivals of invoice lines, made up for the test."""
     t = dt.datetime
     base = [
         ("1", "P1", None, 2, t(2024, 1, 1, 10), 1.5, 7.0, "UK", t(2024, 1, 1, 10, 5)),
