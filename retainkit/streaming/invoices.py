@@ -6,10 +6,11 @@ their progress, so a stop at any point resumes without loss or double counts.
 The RFM job stores, per micro-batch, small partial aggregates of the batch's
 clean lines - (customer, invoice) and (customer, product) pairs, country line
 counts, per-customer first/last purchase and spend - in folders keyed by batch
-id.  Writing them with ``overwrite`` makes a replayed batch idempotent.  It
-then recomputes the exact figures of the customers the batch touched from all
-partials and appends them as that batch's version of those customers (an
-upsert by last-writer-wins).  Recency, tenure and the label depend on the
+id and partitioned by a hash bucket of the customer.  Writing them with
+``overwrite`` makes a replayed batch idempotent.  It then recomputes the exact
+figures of the customers the batch touched from the partials of their buckets
+only and appends them as that batch's version of those customers (an upsert
+by last-writer-wins).  Recency, tenure and the label depend on the
 snapshot (latest purchase of anyone plus a day), so they are derived when the
 table is read, from the stored first and last purchase times.
 """
@@ -55,34 +56,52 @@ def start_clean_line_sink(
     return writer.start(output_dir)
 
 
-def _write_partials(batch: DataFrame, batch_id: int, state_dir: str) -> None:
+STATE_BUCKETS = 64
+
+
+def _bucket(buckets: int) -> F.Column:
+    return F.pmod(F.xxhash64(F.col("CustomerID")), F.lit(buckets)).cast("int")
+
+
+def _write_partials(batch: DataFrame, batch_id: int, state_dir: str, buckets: int = STATE_BUCKETS) -> None:
     spark = batch.sparkSession
-    lines = batch.persist(StorageLevel.MEMORY_AND_DISK)
+    lines = batch.withColumn("bucket", _bucket(buckets)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         parts = {
-            "invoices": lines.select("CustomerID", "InvoiceNo").distinct(),
-            "products": lines.select("CustomerID", "StockCode").distinct(),
-            "countries": lines.filter(F.col("Country").isNotNull()).groupBy("CustomerID", "Country").agg(F.count(F.lit(1)).alias("lines")),
-            "customers": lines.groupBy("CustomerID").agg(
+            "invoices": lines.select("bucket", "CustomerID", "InvoiceNo").distinct(),
+            "products": lines.select("bucket", "CustomerID", "StockCode").distinct(),
+            "countries": lines.filter(F.col("Country").isNotNull())
+            .groupBy("bucket", "CustomerID", "Country")
+            .agg(F.count(F.lit(1)).alias("lines")),
+            "customers": lines.groupBy("bucket", "CustomerID").agg(
                 F.max("InvoiceDate").alias("LastPurchase"),
                 F.min("InvoiceDate").alias("FirstPurchase"),
                 F.sum(F.col("TotalPrice").cast(MONEY)).alias("Monetary"),
             ),
         }
         for name, df in parts.items():
-            df.write.mode("overwrite").parquet(f"{state_dir}/partials/{name}/batch_id={batch_id}")
-        changed = lines.select("CustomerID").distinct()
-        recomputed = _customer_figures(spark, state_dir, changed)
+            # one folder per batch: a replayed batch overwrites exactly its own output
+            df.write.mode("overwrite").partitionBy("bucket").parquet(f"{state_dir}/partials/{name}/batch_id={batch_id}")
+        changed = lines.select("bucket", "CustomerID").distinct().persist(StorageLevel.MEMORY_AND_DISK)
+        # the touched buckets are at most ``buckets`` small integers
+        touched = [r[0] for r in changed.select("bucket").distinct().collect()]
+        recomputed = _customer_figures(spark, state_dir, changed.drop("bucket"), touched)
         recomputed.write.mode("overwrite").parquet(f"{state_dir}/table/batch_id={batch_id}")
+        changed.unpersist()
     finally:
         lines.unpersist()
 
 
-def _customer_figures(spark: SparkSession, state_dir: str, who: DataFrame) -> DataFrame:
-    """Exact per-customer roll-up of ``who`` from every stored partial."""
+def _customer_figures(spark: SparkSession, state_dir: str, who: DataFrame, buckets: list[int]) -> DataFrame:
+    """Exact per-customer roll-up of ``who`` from the stored partials of their buckets.
+
+    The bucket filter prunes partition folders, so a batch reads only the
+    history of the buckets its customers fall in.
+    """
 
     def part(name):
-        return spark.read.parquet(f"{state_dir}/partials/{name}").drop("batch_id").join(who, "CustomerID", "left_semi")
+        stored = spark.read.parquet(f"{state_dir}/partials/{name}").filter(F.col("bucket").isin(buckets))
+        return stored.drop("batch_id", "bucket").join(who, "CustomerID", "left_semi")
 
     freq = part("invoices").groupBy("CustomerID").agg(F.count_distinct("InvoiceNo").alias("Frequency"))
     div = part("products").groupBy("CustomerID").agg(F.count_distinct("StockCode").alias("ProductDiversity"))
