@@ -16,7 +16,7 @@ from retainkit.plans.churn import ChurnParams
 from retainkit.plans.domains import clean_media, clean_telco
 from retainkit.plans.jobs import SOURCE_TABLES, churn_result, publish_churn_job, publish_uplift_job, summary_of, uplift_result
 from retainkit.plans.retail import customers
-from retainkit.plans.summaries import churn_findings, comparison_from_summaries
+from retainkit.plans.summaries import calibration_table, churn_findings, clv_by_segment, comparison_from_summaries
 from retainkit.plans.uplift import uplift_findings, uplift_summary, with_treatment
 from retainkit.session import fresh_path
 from retainkit.sources.documents import write_json_document
@@ -114,6 +114,16 @@ def retention_findings(spark: SparkSession, folder: str) -> DataFrame:
     return _union(frames)
 
 
+def calibration(spark: SparkSession, folder: str) -> DataFrame:
+    """Observed churn rate per decile of the forest probability, every churn domain."""
+    return _union([calibration_table(churn_result(spark, folder, d)) for d in CHURN_DOMAINS])
+
+
+def segment_value(spark: SparkSession, folder: str) -> DataFrame:
+    """Lifetime value mean, total and share per k-means segment, every churn domain."""
+    return _union([clv_by_segment(churn_result(spark, folder, d)) for d in CHURN_DOMAINS])
+
+
 def cross_domain_comparison(spark: SparkSession, folder: str) -> DataFrame:
     return comparison_from_summaries(churn_summary(spark, folder))
 

@@ -202,3 +202,46 @@ def comparison_from_summaries(summaries: DataFrame) -> DataFrame:
         "n_customers",
         F.col("clv_summary.mean").alias("mean_clv"),
     )
+
+
+def calibration_table(result: ChurnResult, bins: int = 10) -> DataFrame:
+    """Observed churn per bin of the forest probability: (domain, bin, customers, mean_prob, churn_rate).
+
+    Class weights make the forest's probability uncalibrated; this shows by how
+    much.  Bins are exact equal-count tiles of one ascending rank by (score,
+    key): bin = ceil(rank x bins / n).
+    """
+    from retainkit.operators.ranking import global_rank
+
+    spec = result.spec
+    ranked = global_rank(result.scored.select(spec.key, "ChurnProb", spec.label), ["ChurnProb", spec.key], rank_col="_r")
+    n = max(1, ranked.n)
+    tile = F.ceil(F.col("_r") * F.lit(bins) / F.lit(n)).cast("int")
+    return (
+        ranked.frame.groupBy(tile.alias("bin"))
+        .agg(
+            F.count(F.lit(1)).alias("customers"),
+            F.avg("ChurnProb").alias("mean_prob"),
+            F.avg(F.col(spec.label).cast("double")).alias("churn_rate"),
+        )
+        .select(F.lit(spec.name).alias("domain"), "bin", "customers", "mean_prob", "churn_rate")
+    )
+
+
+def clv_by_segment(result: ChurnResult) -> DataFrame:
+    """Lifetime value per segment: (domain, segment, customers, mean_clv, total_clv, share_of_total)."""
+    spec = result.spec
+    per = result.scored.groupBy("Segment").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.avg("CLV").alias("mean_clv"),
+        F.sum("CLV").alias("total_clv"),
+    )
+    total = result.scored.agg(F.sum("CLV").alias("_all"))
+    return per.crossJoin(total).select(
+        F.lit(spec.name).alias("domain"),
+        F.col("Segment").alias("segment"),
+        "customers",
+        "mean_clv",
+        "total_clv",
+        (F.col("total_clv") / F.col("_all")).alias("share_of_total"),
+    )

@@ -38,6 +38,21 @@ def test_telco_job_shape_and_laws(spark, small):
     assert fitted == {r.customerID: r.Segment for r in out.select("customerID", "Segment").collect()}
 
 
+def test_calibration_and_segment_value(spark, small):
+    from retainkit.plans.summaries import calibration_table, clv_by_segment
+
+    res = run_churn(read_table(spark, small, "telco_subscribers"), TELCO, LIGHT)
+    n = res.scored.count()
+    cal = calibration_table(res).collect()
+    assert sorted(r.bin for r in cal) == list(range(1, 11))
+    assert sum(r.customers for r in cal) == n and max(r.customers for r in cal) - min(r.customers for r in cal) <= 1
+    means = [r.mean_prob for r in sorted(cal, key=lambda r: r.bin)]
+    assert means == sorted(means)
+    seg = clv_by_segment(res).collect()
+    assert sum(r.customers for r in seg) == n
+    assert abs(sum(r.share_of_total for r in seg) - 1.0) < 1e-9
+
+
 def test_uplift_holdout_size_and_ranges(spark, small):
     res = run_uplift(read_table(spark, small, "email_campaign"), UpliftParams(forest=ForestParams(num_trees=10, max_depth=4)))
     n = read_table(spark, small, "email_campaign").count()
