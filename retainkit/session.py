@@ -97,8 +97,9 @@ def ship_package(spark: SparkSession, package) -> None:
     """Make ``package`` importable on executors (once per application).
 
     Steps that run Python on executors (``mapInPandas``) pickle their functions
-    by reference, so the workers must be able to import the package; when it is
-    not installed there, a zip of it is added with ``SparkContext.addPyFile``.
+    by reference, so the workers must be able to import the package.  A zip of
+    it is added with ``SparkContext.addPyFile``; Spark serves the file to every
+    executor, so it works whether or not the package is installed there.
     """
     import os
     import zipfile
