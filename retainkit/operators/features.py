@@ -43,6 +43,11 @@ def learn_levels(df: DataFrame, columns: list[str]) -> dict[str, list[str]]:
     """Distinct non-null values per column, in code-point order (one aggregate)."""
     if not columns:
         return {}
+    # size first, with a sketch: an id-like column must not be collected whole
+    sizes = df.agg(*[F.approx_count_distinct(F.col(c), 0.05).alias(c) for c in columns]).first()
+    too_many = {c: sizes[c] for c in columns if sizes[c] > MAX_LEVELS * 1.2}
+    if too_many:
+        raise ValueError(f"too many levels to dummy-code: {too_many}")
     row = df.agg(*[F.collect_set(F.col(c).cast("string")).alias(c) for c in columns]).first()
     levels = {}
     for c in columns:

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from retainkit.operators.ranking import global_rank
 
 
+MAX_STRATA = 10_000
+
+
 def stratum_quotas(counts: dict[int, int], fraction: float) -> dict[int, int]:
     """Test rows per stratum: T = ceil(fraction x n), floor shares, then largest remainders.
 
@@ -42,9 +45,14 @@ def stratified_holdout(
     Returns the flagged frame and {stratum: (rows, test rows)}.
     """
     spark = df.sparkSession
-    counts = {int(r[0]): int(r[1]) for r in df.groupBy(stratum).agg(F.count(F.lit(1))).collect()}
-    if any(s is None for s in counts):
+    strata = df.groupBy(stratum).agg(F.count(F.lit(1)))
+    # one quota per stratum travels to the driver and back; keep that list small
+    found = strata.limit(MAX_STRATA + 1).collect()
+    if len(found) > MAX_STRATA:
+        raise ValueError(f"stratum column {stratum} has more than {MAX_STRATA} values")
+    if any(r[0] is None for r in found):
         raise ValueError(f"stratum column {stratum} holds nulls")
+    counts = {int(r[0]): int(r[1]) for r in found}
     quotas = stratum_quotas(counts, fraction)
     offsets, running = {}, 0
     for s in sorted(counts):

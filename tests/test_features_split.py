@@ -60,3 +60,27 @@ def test_balanced_weights(spark):
     df = spark.createDataFrame([(1, 0), (2, 0), (3, 0), (4, 1)], "id int, y int")
     got = {r.id: r.weight for r in balanced_weights(df, "y").collect()}
     assert got == {1: 2 / 3, 2: 2 / 3, 3: 2 / 3, 4: 2.0}
+
+
+def test_id_like_column_is_not_dummy_coded(spark):
+    import pytest
+
+    from retainkit.operators import features
+
+    df = spark.range(0, 200).selectExpr("id", "cast(id as string) as code")
+    old = features.MAX_LEVELS
+    features.MAX_LEVELS = 50
+    try:
+        with pytest.raises(ValueError) as err:
+            features.learn_levels(df, ["code"])
+        assert "too many levels" in str(err.value)
+    finally:
+        features.MAX_LEVELS = old
+
+
+def test_null_stratum_fails(spark):
+    import pytest
+
+    df = spark.createDataFrame([(1, 0), (2, None)], "id long, y int")
+    with pytest.raises(ValueError):
+        stratified_holdout(df, "id", "y", 0.5)
