@@ -258,3 +258,60 @@ def parse_landed_file(path: str, content: bytes):
     if lower.endswith(".xlsx"):
         return "xlsx", [(n, r) for n, r in _sheet_rows(content)]
     return "skip", []
+
+
+# ---------------------------------------------------------------- files in storage
+
+_CSV_TEXT_FIELDS = ", ".join(f"{c} string" for c in INVOICE_HEADER)
+
+
+def read_invoice_csv_files(spark, path: str) -> DataFrame:
+    """Invoice lines from headed ISO-8859-1 CSV files under ``path`` (Spark's CSV reader).
+
+    Fields are read as text with quotes doubled inside, then typed in Spark; an
+    empty Description or CustomerID is null and a date that does not parse
+    fails the job.
+    """
+    raw = (
+        spark.read.option("header", "true")
+        .option("encoding", "ISO-8859-1")
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("multiLine", "true")
+        .option("pathGlobFilter", "*.[cC][sS][vV]")
+        .option("recursiveFileLookup", "true")
+        .schema(_CSV_TEXT_FIELDS)
+        .csv(path)
+    )
+    date = F.try_to_timestamp(F.col("InvoiceDate"), F.lit(CSV_DATE_FORMAT)).cast("timestamp_ntz")
+    bad = F.raise_error(F.concat(F.lit("unparsable InvoiceDate '"), F.col("InvoiceDate"), F.lit("'"))).cast("timestamp_ntz")
+    return raw.select(
+        "InvoiceNo",
+        "StockCode",
+        F.when(F.col("Description") != "", F.col("Description")).alias("Description"),
+        F.col("Quantity").cast("int").alias("Quantity"),
+        F.when(date.isNull() & F.col("InvoiceDate").isNotNull(), bad).otherwise(date).alias("InvoiceDate"),
+        F.col("UnitPrice").cast("double").alias("UnitPrice"),
+        F.when(F.col("CustomerID") != "", F.col("CustomerID")).cast("double").alias("CustomerID"),
+        "Country",
+    )
+
+
+def read_invoice_workbook_files(spark, path: str) -> DataFrame:
+    """Invoice lines from the first sheet of every '.xlsx' file under ``path``."""
+    files = (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", "*.[xX][lL][sS][xX]")
+        .option("recursiveFileLookup", "true")
+        .load(path)
+    )
+    return parse_invoice_workbooks(files).drop("path", "sheet_row")
+
+
+def read_invoice_export(spark, path: str) -> DataFrame:
+    """One export file or folder: '.csv' in any case reads as ISO-8859-1 CSV, anything else as xlsx."""
+    if path.lower().endswith(".csv"):
+        return read_invoice_csv_files(spark, path)
+    if path.lower().endswith(".xlsx"):
+        return read_invoice_workbook_files(spark, path)
+    return read_invoice_csv_files(spark, path).unionByName(read_invoice_workbook_files(spark, path))

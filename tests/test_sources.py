@@ -135,3 +135,27 @@ def test_json_document_reads_indented(spark):
         json.dump({"domain": "x", "n": 2, "rate": None}, f, indent=2)
     back = read_json_document(spark, folder, "domain string, n bigint, rate double")
     assert [tuple(r) for r in back.collect()] == [("x", 2, None)]
+
+
+def test_read_invoice_exports_from_storage(spark):
+    import os
+
+    from retainkit.sources.invoice_files import read_invoice_export
+
+    folder = tempfile.mkdtemp(prefix="exports-")
+    # exports made up for the test
+    text = (
+        "InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country\n"
+        '1,A,"CAFÉ, ""large""",2,1/26/2024 16:51,1.5,12954.0,Éire\n'
+        "2,B,,1,1/27/2024 9:05,2.0,,UK\n"
+    ).encode("iso-8859-1")
+    with open(os.path.join(folder, "a.CSV"), "wb") as f:
+        f.write(text)
+    with open(os.path.join(folder, "b.xlsx"), "wb") as f:
+        f.write(workbook([[3.0, "C", "MUG", 4.0, 45271.5, 1.25, 17850.0, "UK"]]))
+    csv_rows = {r.InvoiceNo: r for r in read_invoice_export(spark, os.path.join(folder, "a.CSV")).collect()}
+    assert csv_rows["1"].Description == 'CAFÉ, "large"' and csv_rows["1"].Country == "Éire"
+    assert csv_rows["2"].Description is None and csv_rows["2"].CustomerID is None
+    assert csv_rows["1"].InvoiceDate == dt.datetime(2024, 1, 26, 16, 51)
+    both = read_invoice_export(spark, folder).collect()
+    assert sorted(r.InvoiceNo for r in both) == ["1", "2", "3"]
