@@ -8,9 +8,21 @@ from pyspark.sql.types import StructType
 from retainkit.sources.csv import read_headed_csv, write_headed_csv
 
 
+# Timestamps keep microseconds, so a document reads back equal to what was written.
+TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
+TIMESTAMP_NTZ_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"
+
+
 def write_json_document(df: DataFrame, path: str) -> None:
     """Overwrite ``path`` with ``df`` as JSON lines, writing null fields as null."""
-    df.coalesce(1).write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+    (
+        df.coalesce(1)
+        .write.mode("overwrite")
+        .option("ignoreNullFields", "false")
+        .option("timestampFormat", TIMESTAMP_FORMAT)
+        .option("timestampNTZFormat", TIMESTAMP_NTZ_FORMAT)
+        .json(path)
+    )
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -28,7 +40,13 @@ def read_json_document(spark: SparkSession, path: str, schema: StructType, multi
     """
     if not _exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).option("multiLine", str(multi_line).lower()).json(path)
+    return (
+        spark.read.schema(schema)
+        .option("multiLine", str(multi_line).lower())
+        .option("timestampFormat", TIMESTAMP_FORMAT)
+        .option("timestampNTZFormat", TIMESTAMP_NTZ_FORMAT)
+        .json(path)
+    )
 
 
 def write_scored_table(df: DataFrame, path: str) -> None:

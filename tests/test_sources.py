@@ -159,3 +159,27 @@ def test_read_invoice_exports_from_storage(spark):
     assert csv_rows["1"].InvoiceDate == dt.datetime(2024, 1, 26, 16, 51)
     both = read_invoice_export(spark, folder).collect()
     assert sorted(r.InvoiceNo for r in both) == ["1", "2", "3"]
+
+
+def test_run_document_round_trip_keeps_microseconds(spark):
+    import json
+    import os
+
+    from retainkit.plans.reports import RUN_DOCUMENT_SCHEMA
+
+    row = (
+        dt.datetime(2027, 1, 10, 12, 0, 0, 123456, tzinfo=dt.timezone.utc),
+        {"telco": '{"n":1}', "media": None},
+        {"telco": None, "media": "skipped (no CSV path provided)"},
+        None,
+        "failed for the test",
+        "[]",
+    )
+    doc = spark.createDataFrame([row], RUN_DOCUMENT_SCHEMA)
+    path = tempfile.mkdtemp() + "/doc"
+    write_json_document(doc, path)
+    assert read_json_document(spark, path, RUN_DOCUMENT_SCHEMA).collect() == doc.collect()
+    folder = tempfile.mkdtemp()
+    with open(os.path.join(folder, "doc.json"), "w") as f:
+        json.dump({"generated_at": "2027-01-10T12:00:00Z", "domains": {}, "domain_errors": {}}, f, indent=2)
+    assert read_json_document(spark, folder, RUN_DOCUMENT_SCHEMA).first().generated_at == dt.datetime(2027, 1, 10, 12, 0)
