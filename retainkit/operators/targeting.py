@@ -99,3 +99,57 @@ def compare_targeting(ranks: TargetingRanks, treatment: str, outcome: str, top_p
         "actual_uplift_top_decile",
         "actual_uplift_bottom_decile",
     )
+
+
+def qini_points(ranks: TargetingRanks, treatment: str, outcome: str, bins: int = 10) -> DataFrame:
+    """Qini curve by tiles of the uplift ranking: (tile, rows, qini, random) per tile 1..bins.
+
+    Over the first t tiles: qini = treated conversions - control conversions x
+    treated rows / control rows (0 when no control rows yet); ``random`` is the
+    same figure for untargeted selection of that many rows.  Tiles are exact
+    equal-count cuts of the rank, and only ``bins`` rows are accumulated.
+    """
+    from pyspark.sql import Window
+
+    n = max(1, ranks.n)
+    tile = F.ceil(F.col("rank_uplift") * F.lit(bins) / F.lit(n)).cast("int")
+    t, y = F.col(treatment), F.col(outcome).cast("double")
+    per = ranks.frame.groupBy(tile.alias("tile")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum((t == 1).cast("double")).alias("nt"),
+        F.sum((t == 0).cast("double")).alias("nc"),
+        F.sum(F.when(t == 1, y).otherwise(0.0)).alias("yt"),
+        F.sum(F.when(t == 0, y).otherwise(0.0)).alias("yc"),
+    )
+    # one row per tile: the running sums see at most ``bins`` rows
+    w = Window.orderBy("tile").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cum = per.select(
+        "tile",
+        F.sum("rows").over(w).alias("rows"),
+        F.sum("nt").over(w).alias("nt"),
+        F.sum("nc").over(w).alias("nc"),
+        F.sum("yt").over(w).alias("yt"),
+        F.sum("yc").over(w).alias("yc"),
+    )
+    totals = per.agg(
+        F.sum("nt").alias("all_nt"),
+        F.sum("nc").alias("all_nc"),
+        F.sum("yt").alias("all_yt"),
+        F.sum("yc").alias("all_yc"),
+        F.sum("rows").alias("all_rows"),
+    )
+    overall = F.col("all_yt") - F.when(
+        F.col("all_nc") > 0, F.col("all_yc") * F.col("all_nt") / F.col("all_nc")
+    ).otherwise(0.0)
+    qini = F.col("yt") - F.when(F.col("nc") > 0, F.col("yc") * F.col("nt") / F.col("nc")).otherwise(0.0)
+    return cum.crossJoin(totals).select(
+        "tile",
+        F.col("rows").cast("bigint").alias("rows"),
+        qini.alias("qini"),
+        (overall * F.col("rows") / F.col("all_rows")).alias("random"),
+    )
+
+
+def qini_area(points: DataFrame) -> DataFrame:
+    """One row (qini_area): mean gap between the Qini curve and random targeting over the tiles."""
+    return points.agg(F.avg(F.col("qini") - F.col("random")).alias("qini_area"))

@@ -35,6 +35,19 @@ def uplift_summary_query(spark: SparkSession, folder: str) -> DataFrame:
     return uplift_summary(uplift_result(spark, folder))
 
 
+def uplift_qini(spark: SparkSession, folder: str) -> DataFrame:
+    """Qini points of the holdout uplift ranking with the area over random targeting."""
+    from pyspark.sql import functions as F
+
+    from retainkit.operators.targeting import qini_area, qini_points
+
+    ranks = uplift_result(spark, folder).ranks
+    points = qini_points(ranks, "actual_treatment", "actual_conversion")
+    return points.crossJoin(qini_area(points)).orderBy("tile").select(
+        "tile", "rows", "qini", "random", F.col("qini_area")
+    )
+
+
 def uplift_campaign_job(spark: SparkSession, folder: str) -> DataFrame:
     result, _ = publish_uplift_job(spark, folder)
     return result.holdout.select("row_id", "actual_treatment", "actual_conversion", "uplift_score", "plain_response_score")

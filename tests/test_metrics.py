@@ -58,3 +58,28 @@ def test_treatment_lift(spark):
     df = spark.createDataFrame(rows, "t int, y int")
     assert lift_by_group(df, "t", "y").first().lift == 0.25
     assert lift_by_group(df.filter("t = 1"), "t", "y").first().lift is None
+
+
+def test_qini_brute_force(spark):
+    from retainkit.operators.targeting import qini_area, qini_points, rank_both
+
+    rng = random.Random(11)
+    rows = []
+    for i in range(200):
+        t = i % 2
+        persuadable = i < 60
+        y = int(rng.random() < (0.6 if (t and persuadable) else 0.1))
+        rows.append((i, t, y, float(200 - i), rng.random()))
+    df = spark.createDataFrame(rows, "row_id long, t int, y int, u double, s double")
+    ranks = rank_both(df, "row_id", "u", "s")
+    got = {r.tile: r for r in qini_points(ranks, "t", "y", bins=4).collect()}
+    order = sorted(rows, key=lambda r: (-r[3], r[0]))
+    NT = sum(r[1] for r in rows); NC = len(rows) - NT
+    YT = sum(r[2] for r in rows if r[1]); YC = sum(r[2] for r in rows if not r[1])
+    for tile in range(1, 5):
+        top = order[: 50 * tile]
+        nt = sum(r[1] for r in top); nc = len(top) - nt
+        yt = sum(r[2] for r in top if r[1]); yc = sum(r[2] for r in top if not r[1])
+        assert abs(got[tile].qini - (yt - yc * nt / nc)) < 1e-9
+        assert abs(got[tile].random - (YT - YC * NT / NC) * len(top) / len(rows)) < 1e-9
+    assert qini_area(qini_points(ranks, "t", "y", bins=4)).first().qini_area > 0
