@@ -79,31 +79,33 @@ def in_chains(values: np.ndarray, fill: float) -> np.ndarray:
     return out.reshape(rows, CHAIN)
 
 
-def toxic_stems(toxic: list[list[str]], clean: list[list[str]]) -> set[str]:
+def toxic_stems(toxic: list[str], clean: list[str]) -> set[str]:
     """Forms in at least 1% of the toxic texts (two at least) and 50 times rarer in clean ones."""
-    counts = [Counter(), Counter()]
-    for kind, texts in enumerate((clean, toxic)):
-        for words in texts:
-            counts[kind].update(set().union(*map(stems, set(words))))
-    least = max(2, len(toxic) / 100)
-    return {s for s, n in counts[1].items() if n >= least and n / len(toxic) > 50 * counts[0][s] / max(1, len(clean))}
-
-
-def fit_field(texts: list[str], toxic: list[int], epochs: int = 40, chains: int = 12_000, rate: float = 0.3) -> Field:
+    forms = lambda text: set().union(*map(stems, set(WORD.findall(text.lower()))))
+    in_toxic = Counter()
+    for text in toxic:
+        in_toxic.update(forms(text))
+    common = {s: n for s, n in in_toxic.items() if n >= max(2, len(toxic) / 100)}
+    in_clean = Counter()
+    for text in clean:
+        in_clean.update(common.keys() & forms(text))
+    return {s for s, n in common.items() if n / len(toxic) > 50 * in_clean[s] / max(1, len(clean))}
+
+
+def fit_field(texts: list[str], toxic: list[int], epochs: int = 40, chains: int = 6_000, rate: float = 0.3) -> Field:
     """Train on texts with their 0/1 labels; without toxic texts every word is clean."""
     field = Field(np.zeros(BUCKETS), -6.0, np.zeros((2, 2)))
-    words = [WORD.findall(x.lower()) for x in texts]
-    groups = [[w for w, y in zip(words, toxic) if y == kind] for kind in (0, 1)]
+    groups = [[x for x, y in zip(texts, toxic) if y == kind] for kind in (0, 1)]
     if not groups[1]:
         return field
     marked = toxic_stems(groups[1], groups[0])
     number: dict[str, int] = {}
     rows, tags = [], []
     tag_of = BoundedCache(lambda w: not marked.isdisjoint(stems(w)))
-    for text in words:
-        if text:
-            rows.append(in_chains(np.array([number.setdefault(w, len(number)) for w in text]), -1))
-            tags.append(in_chains(np.array([tag_of[w] for w in text], float), 0.0))
+    for text in texts:
+        if words := WORD.findall(text.lower()):
+            rows.append(in_chains(np.array([number.setdefault(w, len(number)) for w in words], np.int32), -1))
+            tags.append(in_chains(np.array([tag_of[w] for w in words], np.float32), 0.0))
     if not rows:
         return field
     ids, tag = np.concatenate(rows), np.concatenate(tags)
@@ -113,7 +115,9 @@ def fit_field(texts: list[str], toxic: list[int], epochs: int = 40, chains: int
     chosen = np.concatenate([spread(with_toxic, chains // 2), spread(without, chains // 2)])
     ids, tag = ids[chosen], tag[chosen]
     real = ids >= 0
-    features = np.array([feature_ids(w) for w in number])
+    used, ids = np.unique(ids, return_inverse=True)
+    vocabulary = list(number)
+    features = np.array([feature_ids(vocabulary[i]) for i in used])  # the filling is clean anyway
     n = real.sum()
     squares, bias_square, move_square = np.full(BUCKETS, 1e-8), 1e-8, np.full((2, 2), 1e-8)
     observed = np.array([[((tag[:, :-1] == i) & (tag[:, 1:] == j) & real[:, 1:]).sum() for j in (0, 1)] for i in (0, 1)]) / n
@@ -122,7 +126,7 @@ def fit_field(texts: list[str], toxic: list[int], epochs: int = 40, chains: int
         emissions = np.where(real, by_word[ids], -30.0)
         p, forward, passed = marginals(emissions, field.moves)
         error = np.where(real, p - tag, 0.0)
-        word_error = np.bincount(ids[real], error[real], len(number))
+        word_error = np.bincount(ids[real], error[real], len(used))
         gradient = np.bincount(features.ravel(), np.repeat(word_error, features.shape[1]), BUCKETS) / n + 1e-7 * field.weights
         pair = np.stack([np.ones_like(p[:, 1:]), passed[:, 1:], forward[:, :-1], forward[:, :-1] * passed[:, 1:]]) * np.exp(field.moves).reshape(4, 1, 1)
         pair = np.where(real[:, 1:], pair / pair.sum(0), 0.0)
@@ -141,7 +145,7 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
-def fit_on_labels(docs: DataFrame, labels: DataFrame, sample: int = 3_000) -> Field:
+def fit_on_labels(docs: DataFrame, labels: DataFrame, sample: int = 1_500) -> Field:
     """A field from at most ``sample`` toxic and as many clean labelled documents.
 
     Labels of held-out documents are never read.
