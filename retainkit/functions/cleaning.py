@@ -27,7 +27,9 @@ def _col(c: Column | str) -> Column:
 
 def numeric_or_zero(c: Column | str) -> Column:
     """Text to double; blank, unparsable, NaN and null all give 0.0."""
-    parsed = F.trim(_col(c).cast("string")).try_cast("double")
+    text = F.trim(_col(c).cast("string"))
+    # a cast alone also takes suffixes, hexadecimal numbers and words such as Infinity
+    parsed = F.when(text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"), text.try_cast("double"))
     return F.coalesce(F.nanvl(parsed, F.lit(0.0)), F.lit(0.0))
 
 

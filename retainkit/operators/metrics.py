@@ -33,7 +33,7 @@ def roc_auc_exact(df: DataFrame, score: str, labels: list[str], key: str) -> Dat
     for lb in labels:
         p = F.coalesce(F.col(f"P_{lb}"), F.lit(0)).cast("bigint")
         n = (F.coalesce(F.col("_n"), F.lit(0)) - p).cast("bigint")
-        auc = F.when((p > 0) & (n > 0), (F.col(f"R_{lb}") - p * (p + 1) / 2.0) / (p.cast("double") * n))
+        auc = F.when((p > 0) & (n > 0), (F.col(f"R_{lb}") - p.cast("double") * (p + 1) / 2.0) / (p.cast("double") * n))
         parts.append(totals.select(F.lit(lb).alias("label"), p.alias("positives"), n.alias("negatives"), auc.alias("auc")))
     out = parts[0]
     for part in parts[1:]:

@@ -44,30 +44,22 @@ LINEAR_ROWS_PER_PARTITION = 20_000
 
 
 def spread_for_fit(df: DataFrame, rows_per_partition: int = LINEAR_ROWS_PER_PARTITION) -> DataFrame:
-    """Cache a fit's input with a partition count suited to its size.
-
-    Model fits make many passes over their input.  Small tables often arrive in
-    one partition (a single parquet row group, or a shuffle that adaptive
-    execution coalesced), which makes every pass single-threaded; tiny tables
-    spread over many partitions pay task overhead on every pass.  The input is
-    cached and re-cut to ceil(rows / rows_per_partition) partitions, at most one
-    per core, when its current layout is far from that.
+    """Cache a fit's input in a layout that depends on its rows alone.
+
+    MLlib draws bootstrap samples per partition and in row order, so a seed repeats a fit only if
+    the rows lie the same way.  They are dealt by a hash of their values into one partition per
+    ``rows_per_partition`` rows and sorted there; cores and the input's own partitions don't
+    matter.
     """
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    n = cached.count()
-    cores = max(1, df.sparkSession.sparkContext.defaultParallelism)
-    target = max(1, min(cores, -(-n // rows_per_partition)))
-    current = cached.rdd.getNumPartitions()
-    if current < target:
-        recut = cached.repartition(target)
-    elif current > target and n < rows_per_partition * current:
-        recut = cached.coalesce(target)
-    else:
-        return cached
-    recut = recut.persist(StorageLevel.MEMORY_AND_DISK)
-    recut.count()
-    cached.unpersist()
-    return recut
+    values = {
+        f"_by_{i}": vector_to_array(F.col(f.name)) if f.dataType.typeName() in ("vector", "vectorudt", "udt") else F.col(f.name)
+        for i, f in enumerate(df.schema.fields)
+    }
+    parts = max(1, -(-df.count() // rows_per_partition))
+    laid_out = df.withColumns(values).repartition(parts, F.xxhash64(*values)).sortWithinPartitions(*values).drop(*values)
+    laid_out = laid_out.persist(StorageLevel.MEMORY_AND_DISK)
+    laid_out.count()
+    return laid_out
 
 
 def fit_forest(

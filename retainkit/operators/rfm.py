@@ -33,7 +33,7 @@ RFM_COLUMNS = (
 # Line totals carry at most a few decimals; summing them as decimals gives the
 # exact total whatever the order of the partial sums, so results do not depend
 # on partitioning.
-MONEY = "decimal(22,6)"
+MONEY = "decimal(28,12)"
 
 
 def exact_money_sum(column: str):
@@ -83,12 +83,10 @@ def customer_rollup(clean: DataFrame, approximate: bool = False, rsd: float = 0.
     )
 
 
-def snapshot_of(rollup: DataFrame) -> _dt.datetime:
-    """Latest clean purchase time plus exactly 24 hours (one scalar)."""
+def snapshot_of(rollup: DataFrame) -> _dt.datetime | None:
+    """Latest clean purchase time plus exactly 24 hours; None without purchases."""
     latest = rollup.agg(F.max("LastPurchase")).first()[0]
-    if latest is None:
-        raise ValueError("no clean invoice lines: the snapshot date is undefined")
-    return latest + _dt.timedelta(days=1)
+    return latest and latest + _dt.timedelta(days=1)
 
 
 def snapshot_frame(clean: DataFrame) -> DataFrame:
@@ -103,9 +101,10 @@ def whole_days(start, end):
     return F.timestamp_diff("DAY", start, end)
 
 
-def label_rollup(rollup: DataFrame, snapshot: _dt.datetime, churn_days: int = CHURN_DAYS) -> DataFrame:
+def label_rollup(rollup: DataFrame, snapshot: _dt.datetime | None, churn_days: int = CHURN_DAYS) -> DataFrame:
     """Recency, tenure, order value and the inactivity label against ``snapshot``."""
-    snap = F.lit(snapshot).cast("timestamp_ntz")
+    # as text: a datetime literal would pass through the session time zone
+    snap = F.lit(snapshot and str(snapshot)).cast("timestamp_ntz")
     recency = whole_days(F.col("LastPurchase"), snap).cast("int")
     return rollup.select(
         "CustomerID",

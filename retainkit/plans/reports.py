@@ -47,7 +47,7 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 
 def overall_rates(spark: SparkSession, folder: str) -> DataFrame:
     telco = clean_telco(read_table(spark, folder, "telco_subscribers"))
-    media = clean_media(read_table(spark, folder, "media_subscribers"))
+    media = clean_media(read_table(spark, folder, "media_subscribers"), binary=False)
     campaign = with_treatment(read_table(spark, folder, "email_campaign"))
     return _union(
         [
@@ -125,7 +125,11 @@ def segment_value(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cross_domain_comparison(spark: SparkSession, folder: str) -> DataFrame:
-    return comparison_from_summaries(churn_summary(spark, folder))
+    """The domains whose input is there, side by side; the others are left out."""
+    there = [d for d in CHURN_DOMAINS if _table_exists(spark, table_path(folder, SOURCE_TABLES[d]))]
+    if not there:
+        raise ValueError(f"{folder} has no churn domain's input")
+    return comparison_from_summaries(_union([summary_of(spark, folder, d) for d in there]))
 
 
 def _table_exists(spark: SparkSession, path: str) -> bool:

@@ -45,7 +45,7 @@ def media_label_normalize(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def churn_by_plan(spark: SparkSession, folder: str) -> DataFrame:
-    return rate_by_group(_media(spark, folder), "subscription_type", "churned", "subscribers", "churn_rate")
+    return rate_by_group(_media(spark, folder, binary=False), "subscription_type", "churned", "subscribers", "churn_rate")
 
 
 def standardize_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,7 +79,7 @@ def telco_segment_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def media_segments(spark: SparkSession, folder: str) -> DataFrame:
-    seg = segment_customers(reliable_checkpoint(_media(spark, folder)), MEDIA, ChurnParams()).frame
+    seg = segment_customers(reliable_checkpoint(_media(spark, folder, binary=False)), MEDIA, ChurnParams()).frame
     return (
         seg.groupBy(F.col("Segment").alias("segment"))
         .agg(

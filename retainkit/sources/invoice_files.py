@@ -16,11 +16,10 @@ import zipfile
 from xml.etree import ElementTree as ET
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 INVOICE_HEADER = ("InvoiceNo", "StockCode", "Description", "Quantity", "InvoiceDate", "UnitPrice", "CustomerID", "Country")
-CSV_DATE_FORMAT = "M/d/yyyy H:mm"
 # Day zero of spreadsheet date serials.
 SERIAL_EPOCH = "1899-12-30 00:00:00"
 
@@ -56,6 +55,15 @@ def _ship(df: DataFrame) -> None:
 # ---------------------------------------------------------------- CSV
 
 
+def export_date(column: str) -> Column:
+    """A "month/day/year hour:minute" text as zone-less time; null where it is none.
+
+    Built from its parts, so the session's time zone and its clock changes play no role.
+    """
+    part = lambda i: F.regexp_extract(column, r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})$", i).try_cast("int")
+    return F.try_make_timestamp_ntz(part(3), part(1), part(2), part(4), part(5), F.lit(0))
+
+
 def _csv_records(path: str, content: bytes):
     text = content.decode("iso-8859-1")
     reader = csv.reader(io.StringIO(text, newline=""), delimiter=",", quotechar='"', doublequote=True)
@@ -66,9 +74,7 @@ def _csv_records(path: str, content: bytes):
     missing = [h for h in INVOICE_HEADER if h not in index]
     if missing:
         raise ValueError(f"{path}: header lacks {missing}")
-    for number, fields in enumerate(reader, start=1):
-        if not fields:
-            continue
+    for number, fields in enumerate(filter(None, reader), start=1):  # blank lines are no records
         row = [path, number]
         for name in INVOICE_HEADER:
             i = index[name]
@@ -94,7 +100,7 @@ def parse_invoice_csv(files: DataFrame) -> DataFrame:
         .repartition("path")
         .mapInPandas(_parse_csv_batches, _CSV_TEXT_SCHEMA)
     )
-    date = F.try_to_timestamp(F.col("InvoiceDate"), F.lit(CSV_DATE_FORMAT)).cast("timestamp_ntz")
+    date = export_date("InvoiceDate")
     bad_date = F.raise_error(
         F.concat(F.lit("unparsable InvoiceDate '"), F.col("InvoiceDate"), F.lit("' in "), F.col("path"))
     )
@@ -283,7 +289,7 @@ def read_invoice_csv_files(spark, path: str) -> DataFrame:
         .schema(_CSV_TEXT_FIELDS)
         .csv(path)
     )
-    date = F.try_to_timestamp(F.col("InvoiceDate"), F.lit(CSV_DATE_FORMAT)).cast("timestamp_ntz")
+    date = export_date("InvoiceDate")
     bad = F.raise_error(F.concat(F.lit("unparsable InvoiceDate '"), F.col("InvoiceDate"), F.lit("'"))).cast("timestamp_ntz")
     return raw.select(
         "InvoiceNo",

@@ -21,6 +21,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from retainkit.operators.invoices import clean_invoice_lines
 from retainkit.operators.rfm import CHURN_DAYS, MONEY, RFM_COLUMNS, label_rollup
@@ -85,23 +86,24 @@ def _write_partials(batch: DataFrame, batch_id: int, state_dir: str, buckets: in
         changed = lines.select("bucket", "CustomerID").distinct().persist(StorageLevel.MEMORY_AND_DISK)
         # the touched buckets are at most ``buckets`` small integers
         touched = [r[0] for r in changed.select("bucket").distinct().collect()]
-        recomputed = _customer_figures(spark, state_dir, changed.drop("bucket"), touched)
+        recomputed = _customer_figures(spark, state_dir, changed.drop("bucket"), touched, {name: df.schema for name, df in parts.items()})
         recomputed.write.mode("overwrite").parquet(f"{state_dir}/table/batch_id={batch_id}")
         changed.unpersist()
     finally:
         lines.unpersist()
 
 
-def _customer_figures(spark: SparkSession, state_dir: str, who: DataFrame, buckets: list[int]) -> DataFrame:
+def _customer_figures(spark: SparkSession, state_dir: str, who: DataFrame, buckets: list[int], schemas: dict[str, StructType]) -> DataFrame:
     """Exact per-customer roll-up of ``who`` from the stored partials of their buckets.
 
     The bucket filter prunes partition folders, so a batch reads only the
-    history of the buckets its customers fall in.
+    history of the buckets its customers fall in.  Declared schemas keep a first batch without
+    clean lines readable.
     """
 
     def part(name):
-        stored = spark.read.parquet(f"{state_dir}/partials/{name}").filter(F.col("bucket").isin(buckets))
-        return stored.drop("batch_id", "bucket").join(who, "CustomerID", "left_semi")
+        stored = spark.read.schema(schemas[name]).parquet(f"{state_dir}/partials/{name}").filter(F.col("bucket").isin(buckets))
+        return stored.drop("bucket").join(who, "CustomerID", "left_semi")
 
     freq = part("invoices").groupBy("CustomerID").agg(F.count_distinct("InvoiceNo").alias("Frequency"))
     div = part("products").groupBy("CustomerID").agg(F.count_distinct("StockCode").alias("ProductDiversity"))

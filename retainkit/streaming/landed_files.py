@@ -9,6 +9,7 @@ records files that fail to parse, with their error, instead of stopping.
 
 from __future__ import annotations
 
+import re
 import traceback
 
 import pandas as pd
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from retainkit.sources.invoice_files import CSV_DATE_FORMAT, SERIAL_EPOCH, parse_landed_file, _as_text, _serial_seconds
+from retainkit.sources.invoice_files import SERIAL_EPOCH, export_date, parse_landed_file, _as_text, _serial_seconds
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 LANDED_LINE_SCHEMA = (
@@ -42,11 +43,23 @@ def _rows_of(path: str, content: bytes):
             ]
 
 
+_NUMBERS = {_COLS.index("Quantity"): r"-?\d+(\.0*)?", _COLS.index("UnitPrice"): r"-?\d*\.?\d+([eE]-?\d+)?", _COLS.index("CustomerID"): r"\d+(\.0*)?"}
+
+
+def _check_numbers(rows: list[list]) -> None:
+    """Refuse a file with a value that its column's type would drop or change."""
+    for row in rows:
+        for i, pattern in _NUMBERS.items():
+            if row[i] and not re.fullmatch(pattern, row[i].strip()):
+                raise ValueError(f"record {row[1]}: {_COLS[i]} is {row[i]!r}")
+
+
 def _parse_batches(batches):
     for pdf in batches:
         for path, content in zip(pdf["rel_path"], pdf["content"]):
             try:
                 rows = list(_rows_of(path, bytes(content)))
+                _check_numbers(rows)
                 if rows:
                     yield pd.DataFrame(rows, columns=_COLS)
             except Exception as exc:  # one bad file is recorded, not fatal
@@ -55,7 +68,7 @@ def _parse_batches(batches):
 
 
 def _typed(parsed: DataFrame) -> DataFrame:
-    csv_date = F.try_to_timestamp(F.col("InvoiceDate"), F.lit(CSV_DATE_FORMAT)).cast("timestamp_ntz")
+    csv_date = export_date("InvoiceDate")
     xlsx_date = F.timestamp_add("SECOND", F.col("date_seconds"), F.lit(SERIAL_EPOCH).cast("timestamp_ntz"))
     return parsed.select(
         "path",
