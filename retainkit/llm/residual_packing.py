@@ -14,6 +14,7 @@ import zlib
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from string import punctuation
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -30,11 +31,12 @@ class WordIds:
     For vocabularies that split at white space and drop it.
     """
 
-    def __init__(self, path: str, limit: int = 600_000, longest: int = 48):
+    def __init__(self, path: str, limit: int = 1_000_000, longest: int = 48):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.limit, self.longest = limit, longest
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
 
     def encode_batch(self, texts: list[str]) -> list[bytes]:
@@ -42,11 +44,16 @@ class WordIds:
         if len(self.known) > self.limit:
             self.known.clear()
         new = list(set().union(*words) - self.known.keys()) if words else []
-        for i in range(0, len(new), 10_000):
-            part = new[i : i + 10_000]
-            self.known.update(zip(part, self._ids(part)))
+        # Signs behind a letter or figure are tokens of their own, so "word," needs only "word".
+        split = {word: self._without_signs(word) for word in new}
+        parts = {x for word, stem in split.items() for x in (stem, word[len(stem) :]) if x} - self.known.keys()
+        for i in range(0, len(parts := list(parts)), 10_000):
+            self.known.update(zip(parts[i : i + 10_000], self._ids(parts[i : i + 10_000])))
+        for word, stem in split.items():
+            if stem != word:
+                self.known[word] = self.known[stem] + self.known[word[len(stem) :]]
         out = [b"".join(map(self.known.__getitem__, x)) for x in words]
-        for word in new:
+        for word in {*new, *parts}:
             if len(word) > self.longest:
                 del self.known[word]
         for i, text in enumerate(texts):
@@ -55,6 +62,10 @@ class WordIds:
                 out[i] = self._ids([text])[0]
         return out
 
+    def _without_signs(self, word: str) -> str:
+        stem = word.rstrip(punctuation)
+        return stem if stem and stem[-1].isalnum() and not any(x in word for x in self.special) else word
+
     def _ids(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch(texts, add_special_tokens=False)
         return [array("I", x.ids).tobytes() for x in found]

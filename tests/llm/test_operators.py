@@ -116,6 +116,16 @@ def test_pieces_equal_the_library():
         assert ours.encode(text) == ids and ours.decode(ids) == library.decode(ids)
 
 
+def test_word_ids_equal_the_library():
+    from tokenizers import Tokenizer
+
+    path = tokenizer_file("word_bpe_49k.json")
+    ours, library = residual_packing.WordIds(path), Tokenizer.from_file(path)
+    texts = [*odd_texts(3_000), "Don't stop, e\u0301! x<|endoftext|> a²; ΟΔΟΣ. __ (so)."]
+    for text, ids in zip(texts, ours.encode_batch(texts)):
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, text
+
+
 @pytest.mark.parametrize("chunk_chars", [7, 1 << 16])
 def test_token_counts_equal_the_library(chunk_chars):
     from tokenizers import Tokenizer
