@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retainkit.operators.features import FeatureSpec, assemble, fit_feature_spec
-from retainkit.operators.metrics import roc_auc_exact
+from retainkit.operators.metrics import classification_report, roc_auc_exact
 from retainkit.operators.models import (
     ForestParams,
     class1_probability,
@@ -65,6 +65,19 @@ class ChurnResult:
         """The scored customer table with the domain's published columns."""
         return self.scored.select(*self.spec.output_columns)
 
+    def holdout_report(self) -> DataFrame:
+        """Precision, recall, F1 and support of both models on the holdout, cut at 0.5."""
+        label = self.spec.label
+        forest = self.scored.filter("is_test").select(label, F.col("ChurnProb").alias("p"))
+        models = {"logistic": self.logistic_holdout.select(label, "p"), "forest": forest}
+        reports = [
+            classification_report(rows.withColumn("predicted", F.col("p") > 0.5), label, "predicted").select(
+                F.lit(self.spec.name).alias("domain"), F.lit(model).alias("model"), "*"
+            )
+            for model, rows in models.items()
+        ]
+        return reports[0].unionByName(reports[1])
+
 
 def segment_customers(prepared: DataFrame, spec: DomainSpec, params: ChurnParams) -> Segmentation:
     return kmeans_segments(

@@ -62,11 +62,12 @@ def summary_of(spark: SparkSession, folder: str, domain: str, params: ChurnParam
 def publish_churn_job(
     spark: SparkSession, folder: str, domain: str, output_dir: str | None = None, params: ChurnParams = ChurnParams()
 ) -> tuple[ChurnResult, str]:
-    """Run one churn domain and write its scored table and summary (overwriting)."""
+    """Run one churn domain; write its scored table, summary and model report (overwriting)."""
     result = churn_result(spark, folder, domain, params)
     out = output_dir or fresh_path(spark, f"{domain}_churn")
     write_scored_table(result.output(), f"{out}/scored")
     write_json_document(summary_of(spark, folder, domain, params), f"{out}/summary")
+    write_json_document(result.holdout_report(), f"{out}/model_report")
     return result, out
 
 

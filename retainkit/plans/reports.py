@@ -119,6 +119,11 @@ def calibration(spark: SparkSession, folder: str) -> DataFrame:
     return _union([calibration_table(churn_result(spark, folder, d)) for d in CHURN_DOMAINS])
 
 
+def holdout_model_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Classification report of both trained churn models, every churn domain."""
+    return _union([churn_result(spark, folder, d).holdout_report() for d in CHURN_DOMAINS])
+
+
 def segment_value(spark: SparkSession, folder: str) -> DataFrame:
     """Lifetime value mean, total and share per k-means segment, every churn domain."""
     return _union([clv_by_segment(churn_result(spark, folder, d)) for d in CHURN_DOMAINS])

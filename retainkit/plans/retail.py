@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from retainkit.operators import invoices as inv
 from retainkit.operators.categories import collapse_rare, rate_in_top_categories, top_categories
-from retainkit.operators.rfm import RFM_COLUMNS, rfm_table, snapshot_frame
+from retainkit.operators.returns import net_revenue, trace_returns
+from retainkit.operators.rfm import RFM_COLUMNS, modal_country, rfm_table, snapshot_frame
+from retainkit.operators.spells import purchase_spells as spells_of
 from retainkit.plans.churn import ChurnParams, segment_customers
 from retainkit.plans.domains import RETAIL
 from retainkit.plans.jobs import publish_churn_job
-from retainkit.session import reliable_checkpoint
+from retainkit.session import fresh_path, reliable_checkpoint
 from retainkit.sources.tables import read_table
 
 
@@ -24,6 +26,12 @@ def customers(spark: SparkSession, folder: str) -> DataFrame:
     return rfm_table(inv.clean_invoice_lines(_lines(spark, folder)))
 
 
+def _countries(spark: SparkSession, folder: str) -> DataFrame:
+    """Every customer with its modal country, from the two columns that it takes."""
+    clean = inv.clean_invoice_lines(_lines(spark, folder))
+    return clean.select("CustomerID").distinct().join(modal_country(clean), "CustomerID", "left")
+
+
 def invoice_lines_clean(spark: SparkSession, folder: str) -> DataFrame:
     return inv.clean_invoice_lines(_lines(spark, folder))
 
@@ -54,7 +62,7 @@ def approx_rfm(spark: SparkSession, folder: str) -> DataFrame:
 
 def modal_countries(spark: SparkSession, folder: str) -> DataFrame:
     """Modal country of every RFM customer (null when all its countries are null)."""
-    return customers(spark, folder).select("CustomerID", "Country")
+    return _countries(spark, folder)
 
 
 def lapsed_customer_value(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,11 +75,11 @@ def lapsed_customer_value(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def collapse_rare_countries(spark: SparkSession, folder: str) -> DataFrame:
-    return collapse_rare(customers(spark, folder), "Country", 8).select("CustomerID", "Country")
+    return collapse_rare(reliable_checkpoint(_countries(spark, folder)), "Country", 8).select("CustomerID", "Country")
 
 
 def top_countries(spark: SparkSession, folder: str) -> DataFrame:
-    cust = reliable_checkpoint(customers(spark, folder).select("CustomerID", "Country"))
+    cust = reliable_checkpoint(_countries(spark, folder))
     parts = [
         top_categories(cust, "Country", k).select(F.lit(k).alias("k"), "position", "Country", "customers")
         for k in (5, 8)
@@ -101,6 +109,28 @@ def retail_rfm_segments(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def purchase_spells(spark: SparkSession, folder: str) -> DataFrame:
+    """Active spells of every customer: who lapsed, and who came back."""
+    return spells_of(inv.clean_invoice_lines(_lines(spark, folder)))
+
+
+def publish_net_revenue(spark: SparkSession, folder: str, output_dir: str | None = None) -> tuple[DataFrame, str]:
+    """Net revenue per customer; all returns with their buyers are written below the output folder.
+
+    ``traced`` holds returns of a known customer, ``unmatched`` those without a matching purchase.
+    """
+    clean = inv.clean_invoice_lines(_lines(spark, folder))
+    out = output_dir or fresh_path(spark, "net_revenue")
+    traced = reliable_checkpoint(trace_returns(read_table(spark, folder, "return_lines"), clean))
+    traced.filter("CustomerID IS NOT NULL").write.parquet(f"{out}/traced")
+    traced.filter("CustomerID IS NULL").drop("CustomerID").write.parquet(f"{out}/unmatched")
+    return net_revenue(clean, traced), out
+
+
+def net_revenue_by_customer(spark: SparkSession, folder: str) -> DataFrame:
+    return publish_net_revenue(spark, folder)[0]
+
+
 def retail_churn_job(spark: SparkSession, folder: str) -> DataFrame:
     result, _ = publish_churn_job(spark, folder, "retail")
     return result.output()
@@ -210,3 +240,42 @@ top5 AS (
 SELECT Country, count(*) AS customers, avg(Churn) AS churn_rate
 FROM collapsed WHERE Country IN (SELECT Country FROM top5)
 GROUP BY Country ORDER BY churn_rate DESC, Country"""
+
+
+PURCHASE_SPELLS_SQL = "WITH" + CLEAN_LINES_CTE + """,
+snap AS (SELECT max(InvoiceDate) + INTERVAL 1 DAY AS s FROM clean),
+gaps AS (
+    SELECT *, floor((epoch(InvoiceDate) - epoch(lag(InvoiceDate) OVER w)) / 86400) AS away
+    FROM clean WINDOW w AS (PARTITION BY CustomerID ORDER BY InvoiceDate)
+),
+numbered AS (
+    SELECT *, CAST(1 + sum(CASE WHEN away > 90 THEN 1 ELSE 0 END) OVER (
+        PARTITION BY CustomerID ORDER BY InvoiceDate) AS INTEGER) AS spell
+    FROM gaps
+),
+spells AS (
+    SELECT CustomerID, spell, min(InvoiceDate) AS started, max(InvoiceDate) AS ended,
+           count(DISTINCT InvoiceNo) AS invoices,
+           CAST(sum(CAST(TotalPrice AS DECIMAL(22, 6))) AS DOUBLE) AS spend,
+           CAST(max(CASE WHEN away > 90 THEN away END) AS INTEGER) AS days_away
+    FROM numbered GROUP BY CustomerID, spell
+)
+SELECT CustomerID, spell, started, ended, invoices, spend, days_away,
+       CASE WHEN spell < max(spell) OVER (PARTITION BY CustomerID) THEN 'returned'
+            WHEN floor((epoch(s) - epoch(ended)) / 86400) > 90 THEN 'lapsed' ELSE 'active' END AS status
+FROM spells CROSS JOIN snap"""
+
+NET_REVENUE_SQL = "WITH" + CLEAN_LINES_CTE + """,
+owned AS (
+    SELECT r.refund, (SELECT min(c.CustomerID) FROM clean c
+                      WHERE c.InvoiceNo = r.InvoiceNo AND c.StockCode = r.StockCode) AS CustomerID
+    FROM (SELECT DISTINCT * FROM return_lines) r
+),
+back AS (
+    SELECT CustomerID, count(*) AS n, sum(CAST(refund AS DECIMAL(22, 6))) AS refunded FROM owned GROUP BY CustomerID
+),
+bought AS (SELECT CustomerID, sum(CAST(TotalPrice AS DECIMAL(22, 6))) AS gross FROM clean GROUP BY CustomerID)
+SELECT CustomerID, CAST(round(gross, 2) AS DOUBLE) AS gross, coalesce(n, 0) AS return_count,
+       CAST(round(coalesce(refunded, 0), 2) AS DOUBLE) AS refunded,
+       CAST(round(gross - coalesce(refunded, 0), 2) AS DOUBLE) AS net
+FROM bought LEFT JOIN back USING (CustomerID)"""

@@ -13,7 +13,8 @@ from retainkit.plans.churn import ChurnParams, segment_customers
 from retainkit.plans.domains import MEDIA, TELCO, clean_media, clean_telco
 from retainkit.plans.jobs import churn_result, publish_churn_job
 from retainkit.operators.features import standardize
-from retainkit.session import reliable_checkpoint
+from retainkit.session import fresh_path, reliable_checkpoint
+from retainkit.sources.documents import write_json_document
 from retainkit.sources.tables import read_table
 
 
@@ -59,7 +60,11 @@ def _telco_segments(spark: SparkSession, folder: str):
 
 
 def kmeans_segments(spark: SparkSession, folder: str) -> DataFrame:
-    return _telco_segments(spark, folder).frame.select("customerID", "Segment")
+    """Segment per subscriber; the within-segment sum of squares is written beside it as JSON."""
+    seg = _telco_segments(spark, folder)
+    record = spark.createDataFrame([(seg.within_ss, seg.start_costs)], "within_ss double, start_costs array<double>")
+    write_json_document(record, fresh_path(spark, "telco_segments"))
+    return seg.frame.select("customerID", "Segment")
 
 
 def telco_segment_profile(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,6 +14,8 @@ TABLES = (
     "media_subscribers",
     "email_campaign",
     "source_files",
+    "return_lines",
+    "subscription_periods",
 )
 
 

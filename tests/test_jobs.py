@@ -80,3 +80,17 @@ def _is_dir(path):
     import os
 
     return os.path.isdir(path)
+
+
+def test_model_report_covers_the_holdout_with_both_models(spark, data_root):
+    from retainkit.operators.models import ForestParams
+    from retainkit.plans.churn import ChurnParams
+    from retainkit.plans.jobs import churn_result
+
+    result = churn_result(spark, f"{data_root}/sf0.001", "telco", ChurnParams(restarts=1, forest=ForestParams(num_trees=5)))
+    rows = {(r["model"], r["class"]): r for r in result.holdout_report().collect()}
+    size = result.scored.filter("is_test").count()
+    assert len(rows) == 10
+    for model in ("logistic", "forest"):
+        assert rows[model, "0"]["support"] + rows[model, "1"]["support"] == size == rows[model, "accuracy"]["support"]
+        assert abs(rows[model, "weighted avg"]["recall"] - rows[model, "accuracy"]["recall"]) < 1e-12

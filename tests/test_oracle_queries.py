@@ -2,7 +2,7 @@
 
 import pytest
 
-from retainkit.plans import campaign, reports, retail, subscribers
+from retainkit.plans import campaign, reports, retail, subscribers, subscriptions
 from tests.oracle import same_rows
 
 CASES = [
@@ -17,6 +17,10 @@ CASES = [
     (retail.collapse_rare_countries, retail.COLLAPSED_COUNTRIES_SQL),
     (retail.top_countries, retail.TOP_COUNTRIES_SQL),
     (retail.churn_by_top_countries, retail.CHURN_BY_TOP_COUNTRIES_SQL),
+    (retail.purchase_spells, retail.PURCHASE_SPELLS_SQL),
+    (retail.net_revenue_by_customer, retail.NET_REVENUE_SQL),
+    (subscriptions.recurring_revenue_movements, subscriptions.RECURRING_REVENUE_MOVEMENTS_SQL),
+    (subscriptions.subscriber_survival, subscriptions.SUBSCRIBER_SURVIVAL_SQL),
     (subscribers.telco_clean, subscribers.TELCO_CLEAN_SQL),
     (subscribers.total_charges_numeric, subscribers.TOTAL_CHARGES_NUMERIC_SQL),
     (subscribers.service_count, subscribers.SERVICE_COUNT_SQL),
