@@ -76,15 +76,16 @@ class CountingTransducer:
 
     def _compile(self, state: dict, byte: str) -> tuple[dict, int]:
         last, open_tokens = state[""]
-        going, ended = [], None
-        for node, before, behind in (*((n, b, k) for _, n, b, k in open_tokens), (self.trie, last, 0)):
+        going, ended, known_pairs = [], None, self.merges.known_pairs
+        for _, node, before, behind in (*open_tokens, (0, self.trie, last, 0)):
             node = node.get(byte)
             if node is None:
                 continue
             going.append((node, before, behind))
-            token = node.get("")
-            if token is not None and ended is None and (before is None or self.merges.fits(before, token)):
-                ended = token, behind + 1
+            if ended is None and (token := node.get("")) is not None:
+                fits = before is None or known_pairs.get((before, token))
+                if fits or fits is None and self.merges.fits(before, token):
+                    ended = token, behind + 1
         token, change = ended
         # Only tokens that can still grow matter later; their counts are kept relative to here.
         rest = tuple((id(n), n, b, k - change) for n, b, k in going if len(n) > ("" in n))
@@ -117,7 +118,8 @@ class TokenCounter:
         # A piece never goes on from a visible character to white space, so a unit is white
         # space and the visible characters after it.
         self.units = re.compile(f"[{BLANK}]*[^{BLANK}]+|[{BLANK}]+")
-        self.known = BoundedCache(self._count_unit)
+        self.known = BoundedCache(self._count_unit, limit=300_000)
+        self.known_pieces = BoundedCache(self._count_piece, limit=300_000)  # " word" of "word," and "word."
         self.chunk_chars = chunk_chars
 
     def count(self, text: str) -> int:
@@ -145,10 +147,10 @@ class TokenCounter:
     def _count_unit(self, unit: str) -> int:
         """A special token's text counts as that one token, as the library has it."""
         plain = self.special.split(unit)
-        count = self.transducer.count
-        return len(plain) - 1 + sum(
-            count(piece.encode("utf-8", "surrogatepass").decode("latin-1")) for part in plain for piece in self.pieces.findall(part)
-        )
+        return len(plain) - 1 + sum(self.known_pieces[piece] for part in plain for piece in self.pieces.findall(part))
+
+    def _count_piece(self, piece: str) -> int:
+        return self.transducer.count(piece.encode("utf-8", "surrogatepass").decode("latin-1"))
 
 
 @lru_cache(maxsize=2)
