@@ -45,54 +45,62 @@ def byte_letters() -> dict[str, int]:
 
 
 class CountingTransducer:
-    """Transitions from (state, byte) to (state, change of the token count)."""
+    """Transitions from (state, byte) to (state, change of the token count).
 
-    def __init__(self, merges: Merges, tokens: list[str], state_limit: int = 120_000):
+    States and the nodes of the token trie are numbers, and one table holds all transitions, so
+    a large transducer stays small in memory.
+    """
+
+    def __init__(self, merges: Merges, tokens: list[str], state_limit: int = 250_000):
         self.merges = merges
         self.state_limit = state_limit
-        self.trie: dict = {}
+        self.children: dict[int, int] = {}  # by node * 256 + byte
+        self.token_at: list[str | None] = [None]
         for token in tokens:
-            node = self.trie
-            for byte in token:
-                node = node.setdefault(byte, {})
-            node[""] = token
+            node = 0
+            for byte in token.encode("latin-1"):
+                node = self.children.setdefault(node << 8 | byte, len(self.token_at))
+                if node == len(self.token_at):
+                    self.token_at.append(None)
+            self.token_at[node] = token
+        self.grows = bytearray(len(self.token_at))
+        for edge in self.children:
+            self.grows[edge >> 8] = 1
         self._reset()
 
     def _reset(self) -> None:
-        self.start: dict = {"": (None, ())}
-        self.states = {(None, ()): self.start}
+        self.states: list[tuple] = [(None, ())]
+        self.numbers: dict[tuple, int] = {}
+        self.steps: dict[int, tuple[int, int]] = {}  # by state * 256 + byte
 
-    def count(self, word: str) -> int:
+    def count(self, word: bytes) -> int:
         if len(self.states) > self.state_limit:
             self._reset()
-        state, total = self.start, 0
+        state, total, known = 0, 0, self.steps.get
         for byte in word:
-            step = state.get(byte)
-            if step is None:
-                step = state[byte] = self._compile(state, byte)
-            state, change = step
+            state, change = known(state << 8 | byte) or self._compile(state, byte)
             total += change
         return total
 
-    def _compile(self, state: dict, byte: str) -> tuple[dict, int]:
-        last, open_tokens = state[""]
-        going, ended, known_pairs = [], None, self.merges.known_pairs
-        for _, node, before, behind in (*open_tokens, (0, self.trie, last, 0)):
-            node = node.get(byte)
+    def _compile(self, state: int, byte: int) -> tuple[int, int]:
+        last, open_tokens = self.states[state]
+        going, ended, change = [], None, 0
+        for node, before, behind in (*open_tokens, (0, last, 0)):
+            node = self.children.get(node << 8 | byte)
             if node is None:
                 continue
-            going.append((node, before, behind))
-            if ended is None and (token := node.get("")) is not None:
-                fits = before is None or known_pairs.get((before, token))
-                if fits or fits is None and self.merges.fits(before, token):
-                    ended = token, behind + 1
-        token, change = ended
-        # Only tokens that can still grow matter later; their counts are kept relative to here.
-        rest = tuple((id(n), n, b, k - change) for n, b, k in going if len(n) > ("" in n))
-        key = token, tuple((i, b, k) for i, _, b, k in rest)
-        if key not in self.states:
-            self.states[key] = {"": (token, rest)}
-        return self.states[key], change
+            if ended is None and (token := self.token_at[node]) is not None:
+                if before is None or self.merges.fits(before, token):
+                    ended, change = token, behind + 1
+            if self.grows[node]:  # a token that can't grow doesn't matter later
+                going.append((node, before, behind))
+        # Counts are kept relative to the token that ends here.
+        key = ended, tuple([(node, before, behind - change) for node, before, behind in going])
+        number = self.numbers.setdefault(key, len(self.states))
+        if number == len(self.states):
+            self.states.append(key)
+        step = self.steps[state << 8 | byte] = number, change
+        return step
 
 
 class StateMap(NamedTuple):
@@ -150,7 +158,7 @@ class TokenCounter:
         return len(plain) - 1 + sum(self.known_pieces[piece] for part in plain for piece in self.pieces.findall(part))
 
     def _count_piece(self, piece: str) -> int:
-        return self.transducer.count(piece.encode("utf-8", "surrogatepass").decode("latin-1"))
+        return self.transducer.count(piece.encode("utf-8", "surrogatepass"))
 
 
 @lru_cache(maxsize=2)
