@@ -14,9 +14,12 @@ import zlib
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 from string import punctuation
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,37 +40,75 @@ class WordIds:
         self.tokenizer = Tokenizer.from_file(path)
         self.limit, self.longest = limit, longest
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.known: dict[str, bytes] = {}
 
     def encode_batch(self, texts: list[str]) -> list[bytes]:
-        words = [text.split() for text in texts]
-        if len(self.known) > self.limit:
-            self.known.clear()
-        new = list(set().union(*words) - self.known.keys()) if words else []
-        # Signs behind a letter or figure are tokens of their own, so "word," needs only "word".
-        split = {word: self._without_signs(word) for word in new}
-        parts = {x for word, stem in split.items() for x in (stem, word[len(stem) :]) if x} - self.known.keys()
-        for i in range(0, len(parts := list(parts)), 10_000):
-            self.known.update(zip(parts[i : i + 10_000], self._ids(parts[i : i + 10_000])))
-        for word, stem in split.items():
-            if stem != word:
-                self.known[word] = self.known[stem] + self.known[word[len(stem) :]]
-        out = [b"".join(map(self.known.__getitem__, x)) for x in words]
-        for word in {*new, *parts}:
-            if len(word) > self.longest:
-                del self.known[word]
+        """Each distinct word of the batch is looked up once; its ids are then dealt out."""
+        split = pc.utf8_split_whitespace(pa.array(texts, pa.large_string()))
+        words = split.flatten().dictionary_encode()
+        ids = self._ids_of_words(words.dictionary.to_numpy(zero_copy_only=False).tolist())
+        flat = np.frombuffer(b"".join(ids), "<u4")
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        code = words.indices.to_numpy()
+        size = sizes[code]
+        ends = np.concatenate(([0], size.cumsum()))
+        place = np.repeat((sizes.cumsum() - sizes)[code] - ends[:-1], size) + np.arange(ends[-1])
+        dealt = flat[place]
+        borders = ends[split.offsets.to_numpy()]
+        out = [dealt[i:j].tobytes() for i, j in zip(borders[:-1], borders[1:])]
         for i, text in enumerate(texts):
-            # Python splits at these four separators, the vocabulary doesn't.
+            # Arrow splits at these four separators, the vocabulary doesn't.
             if any(c in text for c in "\x1c\x1d\x1e\x1f"):
                 out[i] = self._ids([text])[0]
         return out
 
+    def _ids_of_words(self, words: list[str]) -> list[bytes]:
+        if len(self.known) > self.limit:
+            self.known.clear()
+        new = [word for word in words if word not in self.known]
+        # Signs behind a letter or figure are tokens of their own, so "word," needs only "word".
+        split = {word: stem for word in new if (stem := self._without_signs(word)) != word}
+        parts = [word for word in new if word not in split]
+        parts += {x for word, stem in split.items() for x in (stem, word[len(stem) :])} - self.known.keys() - set(parts)
+        for of_letters, encode in ((True, self._ids_of_letters), (False, self._ids)):
+            chosen = [x for x in parts if x.isalpha() == of_letters]
+            for i in range(0, len(chosen), 10_000):
+                self.known.update(zip(chosen[i : i + 10_000], encode(chosen[i : i + 10_000])))
+        for word, stem in split.items():
+            self.known[word] = self.known[stem] + self.known[word[len(stem) :]]
+        ids = [self.known[word] for word in words]
+        for word in [x for x in (*split, *parts) if len(x) > self.longest]:
+            del self.known[word]
+        return ids
+
     def _without_signs(self, word: str) -> str:
         stem = word.rstrip(punctuation)
-        return stem if stem and stem[-1].isalnum() and not any(x in word for x in self.special) else word
+        if stem == word or not stem or not stem[-1].isalnum() or any(x in word for x in self.special):
+            return word
+        return stem
+
+    def _ids_of_letters(self, words: list[str], run: int = 200) -> list[bytes]:
+        """Words of letters are encoded as running text, which costs less than one by one.
+
+        Each has one token that ends a word, its last; a run where that doesn't hold is encoded
+        word by word.
+        """
+        runs = [words[i : i + run] for i in range(0, len(words), run)]
+        found = self.tokenizer.encode_batch_fast([" ".join(x) for x in runs], add_special_tokens=False)
+        out = []
+        for members, encoding in zip(runs, found):
+            ids = np.array(encoding.ids, "<u4")
+            ends = [0, *(4 * (np.flatnonzero(self.ends_word[ids]) + 1)).tolist()]
+            blob = ids.tobytes()
+            whole = len(ends) == len(members) + 1
+            out += [blob[i:j] for i, j in pairwise(ends)] if whole else self._ids(members)
+        return out
 
     def _ids(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch(texts, add_special_tokens=False)
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array("I", x.ids).tobytes() for x in found]
 
 
