@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,22 +43,21 @@ def roc_auc_exact(df: DataFrame, score: str, labels: list[str], key: str) -> Dat
 
 
 def roc_auc_binned(df: DataFrame, score: str, labels: list[str], bins: int = 1000) -> DataFrame:
-    """Rows (label, auc) from at most ``bins`` equal-width score bins on [min, max].
+    """Rows (label, auc) from at most ``bins`` score bins that hold about as many rows each.
 
-    Only per-bin counts are shuffled (a map-side combined aggregate); the
-    trapezoid sum runs over at most ``bins`` rows.  Within a bin positives and
-    negatives count as tied, so the error is bounded by the bin mass.
+    The bins' borders are approximate quantiles, so bunched scores are told apart as well as
+    spread ones.  Only per-bin counts are shuffled (a map-side combined aggregate); the
+    trapezoid sum runs over at most ``bins`` rows.  Within a bin positives and negatives count
+    as tied, so the error is bounded by the bin mass.
     """
-    bounds = df.agg(F.min(score), F.max(score)).first()
-    lo, hi = bounds[0], bounds[1]
     spark = df.sparkSession
-    if lo is None:
+    scored = df.filter(F.col(score).isNotNull()).withColumn("_s", F.col(score).cast("double"))
+    edges = scored.agg(F.percentile_approx("_s", [i / bins for i in range(1, bins)], 10 * bins)).first()[0]
+    if not edges:
         return spark.createDataFrame([(lb, None) for lb in labels], "label string, auc double")
-    width = (float(hi) - float(lo)) / bins if hi != lo else 1.0
-    b = F.least(F.floor((F.col(score) - F.lit(float(lo))) / F.lit(width)), F.lit(bins - 1)).cast("int")
+    binned = Bucketizer(splits=[float("-inf"), *sorted(set(edges)), float("inf")], inputCol="_s", outputCol="_b").transform(scored)
     counts = (
-        df.filter(F.col(score).isNotNull())
-        .groupBy(b.alias("_b"))
+        binned.groupBy("_b")
         .agg(*[F.sum(F.col(lb).cast("bigint")).alias(f"p_{lb}") for lb in labels], F.count(F.lit(1)).alias("n"))
         .collect()
     )

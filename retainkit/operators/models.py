@@ -9,6 +9,7 @@
 
 from __future__ import annotations
 
+import warnings
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -108,7 +109,10 @@ def fit_logistic(
     )
     rows = spread_for_fit(train.select(features, F.col(label).cast("double").alias(label), weight))
     try:
-        return lr.fit(rows)
+        model = lr.fit(rows)
+        if model.summary.totalIterations >= max_iter:
+            warnings.warn(f"the logistic fit on {label} stopped after {max_iter} iterations, before it converged")
+        return model
     finally:
         rows.unpersist()
 

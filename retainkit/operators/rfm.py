@@ -40,7 +40,7 @@ def exact_money_sum(column: str):
     return F.sum(F.col(column).cast(MONEY)).cast("double")
 
 
-def customer_rollup(clean: DataFrame, approximate: bool = False, rsd: float = 0.01) -> DataFrame:
+def customer_rollup(clean: DataFrame, approximate: bool = False, rsd: float = 0.019) -> DataFrame:
     """Per customer: last and first purchase, invoices, spend, products, modal country.
 
     Exact counts aggregate in two levels: lines -> (customer, invoice) and
@@ -48,7 +48,8 @@ def customer_rollup(clean: DataFrame, approximate: bool = False, rsd: float = 0.
     holding a large share of all lines is spread over many tasks; the second
     level and the joins see one row per customer.  With ``approximate`` the two
     distinct counts are HyperLogLog++ sketches (relative standard deviation
-    ``rsd``) merged map-side in a single aggregate, floored at 1.
+    ``rsd``) merged map-side in a single aggregate, floored at 1.  The default
+    keeps 99% of the counts within 5%, with a quarter of the memory that 1% takes.
     """
     if approximate:
         base = clean.groupBy("CustomerID").agg(

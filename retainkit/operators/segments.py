@@ -64,7 +64,7 @@ def kmeans_segments(
     seed: int = 42,
     max_iter: int = 300,
     tol: float = 1e-4,
-    max_refine: int = 100,
+    max_refine: int = 1000,
     out: str = "Segment",
     parallel_starts: int = 10,
 ) -> Segmentation:
@@ -110,6 +110,8 @@ def kmeans_segments(
         centres = new_centres
         if moved <= 1e-9:
             break
+    else:
+        raise RuntimeError(f"segments still move after {max_refine} passes")
     final = _assign(base, zcols, centres, out)
     wss = final.agg(F.sum("_dmin")).first()[0] or 0.0
     return Segmentation(final.drop("_dmin"), centres, float(wss), costs, stats)

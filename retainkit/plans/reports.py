@@ -18,8 +18,8 @@ from retainkit.plans.jobs import SOURCE_TABLES, churn_result, publish_churn_job,
 from retainkit.plans.retail import customers
 from retainkit.plans.summaries import calibration_table, churn_findings, clv_by_segment, comparison_from_summaries
 from retainkit.plans.uplift import uplift_findings, uplift_summary, with_treatment
-from retainkit.session import fresh_path
-from retainkit.sources.documents import write_json_document
+from retainkit.session import fresh_path, output_root
+from retainkit.sources.documents import read_json_document, write_json_document
 from retainkit.sources.invoice_files import parse_invoice_csv, parse_invoice_workbooks
 from retainkit.sources.tables import read_table, table_path
 
@@ -196,10 +196,34 @@ def run_all_domains(
         [(_dt.datetime.now(_dt.timezone.utc), summaries, errors, uplift_text, uplift_error, comparison)],
         RUN_DOCUMENT_SCHEMA,
     )
-    write_json_document(doc, f"{out}/run_document")
+    publish_run_document(doc, folder, f"{out}/run_document")
     return doc, out
 
 
+def publish_run_document(doc: DataFrame, folder: str, path: str) -> None:
+    """Write the document to ``path`` and note it as the latest one of ``folder``."""
+    write_json_document(doc, path)
+    published = doc.select(F.lit(folder).alias("folder"), "generated_at", F.lit(path).alias("path"))
+    published.coalesce(1).write.mode("append").parquet(_published_runs(doc.sparkSession))
+
+
+def _published_runs(spark: SparkSession) -> str:
+    """The table of all published run documents: folder, generated_at, path."""
+    return f"{output_root(spark)}/published_runs"
+
+
+def last_run_document(spark: SparkSession, folder: str) -> DataFrame:
+    """The document that the latest multi-domain run over ``folder`` published; no row without one.
+
+    Only the document is read: no domain runs again, and the source tables may be gone.
+    """
+    runs = _published_runs(spark)
+    path = None
+    if _table_exists(spark, runs):
+        path = spark.read.parquet(runs).filter(F.col("folder") == folder).agg(F.max_by("path", "generated_at")).first()[0]
+    return read_json_document(spark, path, RUN_DOCUMENT_SCHEMA) if path else spark.createDataFrame([], RUN_DOCUMENT_SCHEMA)
+
+
 def multi_domain_run(spark: SparkSession, folder: str) -> DataFrame:
     doc, _ = run_all_domains(spark, folder)
     return doc

@@ -33,7 +33,7 @@ INVOICE_LINE_SCHEMA = (
 PARTIALS = ("invoices", "products", "countries", "customers")
 
 
-def read_line_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int = 1, schema: str = INVOICE_LINE_SCHEMA) -> DataFrame:
+def read_line_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int = 1000, schema: str = INVOICE_LINE_SCHEMA) -> DataFrame:
     """Invoice-line parquet files landing under ``source_dir``, oldest file first."""
     return (
         spark.readStream.schema(schema)
@@ -44,7 +44,7 @@ def read_line_stream(spark: SparkSession, source_dir: str, max_files_per_trigger
 
 
 def start_clean_line_sink(
-    spark: SparkSession, source_dir: str, output_dir: str, checkpoint_dir: str, max_files_per_trigger: int = 1, available_now: bool = True
+    spark: SparkSession, source_dir: str, output_dir: str, checkpoint_dir: str, max_files_per_trigger: int = 1000, available_now: bool = True
 ) -> StreamingQuery:
     """Append clean lines (plus ``received_at``) to a parquet table, exactly once.
 
@@ -124,7 +124,7 @@ def _customer_figures(spark: SparkSession, state_dir: str, who: DataFrame, bucke
 
 
 def start_rfm_stream(
-    spark: SparkSession, source_dir: str, state_dir: str, checkpoint_dir: str, max_files_per_trigger: int = 1, available_now: bool = True
+    spark: SparkSession, source_dir: str, state_dir: str, checkpoint_dir: str, max_files_per_trigger: int = 1000, available_now: bool = True
 ) -> StreamingQuery:
     """Keep the RFM table under ``state_dir`` current as invoice lines land."""
     clean = clean_invoice_lines(read_line_stream(spark, source_dir, max_files_per_trigger))

@@ -128,7 +128,7 @@ def start_landed_file_ingest(
     output_dir: str,
     errors_dir: str,
     checkpoint_dir: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int = 100,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Ingest every '.xlsx' and '.csv' (any case) file that lands below ``landing_dir``."""

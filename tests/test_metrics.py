@@ -29,6 +29,14 @@ def test_auc_matches_brute_force_and_binned_is_close(spark):
     assert abs(roc_auc_binned(df, "p", ["y"]).first().auc - exact) < 0.01
 
 
+def test_binned_auc_of_bunched_scores(spark):
+    rng = random.Random(5)
+    rows = [(i, int(rng.random() < i / 2000), i / 2_000_000) for i in range(2000)] + [(2000, 1, 1.0)]
+    df = spark.createDataFrame(rows, "id long, y int, p double")
+    exact = brute_auc([r[1] for r in rows], [r[2] for r in rows])
+    assert abs(roc_auc_binned(df, "p", ["y"], bins=200).first().auc - exact) < 0.01
+
+
 def test_auc_null_for_one_class(spark):
     df = spark.createDataFrame([(1, 0, 0.1), (2, 0, 0.5)], "id long, y int, p double")
     assert roc_auc_exact(df, "p", ["y"], "id").first().auc is None

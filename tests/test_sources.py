@@ -183,3 +183,20 @@ def test_run_document_round_trip_keeps_microseconds(spark):
     with open(os.path.join(folder, "doc.json"), "w") as f:
         json.dump({"generated_at": "2027-01-10T12:00:00Z", "domains": {}, "domain_errors": {}}, f, indent=2)
     assert read_json_document(spark, folder, RUN_DOCUMENT_SCHEMA).first().generated_at == dt.datetime(2027, 1, 10, 12, 0)
+
+
+def test_last_run_document_is_the_latest_of_its_folder(spark, tmp_path):
+    from retainkit.plans.reports import RUN_DOCUMENT_SCHEMA, last_run_document, publish_run_document
+    from retainkit.session import OUTPUT_DIR_CONF
+
+    spark.conf.set(OUTPUT_DIR_CONF, str(tmp_path))
+    try:
+        assert last_run_document(spark, "shop").count() == 0
+        for day, folder in ((1, "shop"), (2, "shop"), (3, "other")):
+            at = dt.datetime(2024, 1, day)
+            doc = spark.createDataFrame([(at, {"telco": None}, {"telco": "failed"}, None, None, "[]")], RUN_DOCUMENT_SCHEMA)
+            publish_run_document(doc, folder, f"{tmp_path}/run-{day}")
+        found = last_run_document(spark, "shop").collect()
+        assert [(r.generated_at.day, r.domains, r.domain_errors) for r in found] == [(2, {"telco": None}, {"telco": "failed"})]
+    finally:
+        spark.conf.unset(OUTPUT_DIR_CONF)
