@@ -121,7 +121,8 @@ def test_word_ids_equal_the_library():
 
     path = tokenizer_file("word_bpe_49k.json")
     ours, library = residual_packing.WordIds(path), Tokenizer.from_file(path)
-    texts = [*odd_texts(3_000), "Don't stop, e\u0301! x<|endoftext|> a²; ΟΔΟΣ. __ (so)."]
+    texts = [*odd_texts(3_000), "Don't stop, e\u0301! x<|endoftext|> a²; ΟΔΟΣ. __ (so).", "a\x1cb \x1f", "\ufb1d \u05e9\u05dc\u05d5\u05dd", "J\u030c", "long" * 99 + "!"]
+    assert ours.encode_batch([]) == [] and ours.encode_batch(["", " "]) == [b"", b""]
     for text, ids in zip(texts, ours.encode_batch(texts)):
         assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, text
 
