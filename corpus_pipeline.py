@@ -50,7 +50,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """All stages over the folder's documents; returns the packed pieces."""
+    """All stages over the folder's documents; returns the packed pieces with their token ids."""
     docs = documents(spark, folder)
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, folder))

@@ -5,12 +5,12 @@ as full.  Sequences with room left go on as items: groups of ``fan_in`` partitio
 together and pack again, round by round, until one group is left.  Two sequences that are both
 at most half full always merge, so a group has at most one of these, and it only needs the
 emptiest few of the others as partners.  A round therefore passes on a fixed number of
-sequences per group, whatever the input's size.
+sequences per group, whatever the input's size.  Pieces carry their token ids along, so each
+sequence is complete as soon as it is closed.
 """
 
 from __future__ import annotations
 
-import zlib
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from retainkit.llm.common import documents, map_batches, stored, text_of, tokenizer_file
 
-PIECE = "doc_id {id}, piece int, start bigint, length bigint, ids_crc32 bigint"
+PIECE = "doc_id {id}, piece int, start bigint, length bigint, ids binary"
 
 
 class WordIds:
@@ -118,7 +118,10 @@ def word_ids(path: str) -> WordIds:
 
 
 def token_pieces(docs: DataFrame, vocabulary_path: str, capacity: int, end_id: int) -> DataFrame:
-    """Documents as ids with ``end_id`` behind, cut into pieces of ``capacity`` where longer."""
+    """Documents as ids with ``end_id`` behind, cut into pieces of ``capacity`` where longer.
+
+    ``ids`` holds a piece's ids as little-endian 32-bit numbers.
+    """
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,11 +134,11 @@ def token_pieces(docs: DataFrame, vocabulary_path: str, capacity: int, end_id: i
                     ids += end
                     for piece, i in enumerate(range(0, len(ids), 4 * capacity)):
                         block = ids[i : i + 4 * capacity]
-                        rows.append((row, piece, i // 4, len(block) // 4, zlib.crc32(block)))
-                row, piece, start, length, crc = zip(*rows)
+                        rows.append((row, piece, i // 4, len(block) // 4, block))
+                row, piece, start, length, blocks = zip(*rows)
                 yield pa.record_batch(
-                    [part["doc_id"].take(pa.array(row)), pa.array(piece, pa.int32()), pa.array(start, pa.int64()), pa.array(length, pa.int64()), pa.array(crc, pa.int64())],
-                    ["doc_id", "piece", "start", "length", "ids_crc32"],
+                    [part["doc_id"].take(pa.array(row)), pa.array(piece, pa.int32()), pa.array(start, pa.int64()), pa.array(length, pa.int64()), pa.array(blocks, pa.binary())],
+                    ["doc_id", "piece", "start", "length", "ids"],
                 )
 
     return map_batches(docs.select("doc_id", text_of().alias("text")), cut, PIECE.format(id=id_type))
@@ -169,14 +172,14 @@ def best_fit(sizes: list[int], capacity: int) -> list[list[int]]:
     return bins
 
 
-def pack_pieces(pieces: DataFrame, capacity: int, fan_in: int = 8, block_pieces: int = 200_000) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int, fan_in: int = 8, block_pieces: int = 200_000, block_tokens: int = 8_000_000) -> DataFrame:
     """``pieces`` (with a length of at most ``capacity``) with sequence_id and offset added.
 
     Offsets are gapless from 0 in each sequence.  No pieces give no sequences.  A partition is
-    packed in blocks of ``block_pieces``, which bounds memory.
+    packed in blocks of ``block_pieces`` or ``block_tokens``, which bounds memory.
     """
     columns = pieces.columns
-    item = f"struct<{','.join(f'`{f.name}`:{f.dataType.simpleString()}' for f in pieces.schema)}>"
+    item = f"struct<{','.join(f'`{f.name}`:{f.dataType.simpleString()}' for f in pieces.schema)},offset:bigint>"
     schema = f"open boolean, used bigint, items array<{item}>"
     members = pa.list_(pa.struct([]))
 
@@ -188,59 +191,69 @@ def pack_pieces(pieces: DataFrame, capacity: int, fan_in: int = 8, block_pieces:
             bins = best_fit([used for used, _ in held], capacity)
             made = [(sum(held[i][0] for i in x), [row for i in x for row in held[i][1]]) for x in bins]
             made.sort(key=lambda x: x[0])
+            for _, rows in made:
+                at = 0
+                for row in rows:
+                    row["offset"] = at
+                    at += row["length"]
             small = sum(2 * used <= capacity for used, _ in made)
             keep = small + fan_in
             held[:] = []
             if not last:  # the open ones join the next block
                 held.extend(made[:keep])
                 made, keep = made[keep:], 0
-            for i in range(0, len(made), 2_000):
-                part = made[i : i + 2_000]
+            for i in range(0, len(made), 500):
+                part = made[i : i + 500]
                 yield pa.record_batch(
                     [pa.array([i + n < keep and used < capacity for n, (used, _) in enumerate(part)]), pa.array([x[0] for x in part], pa.int64()), pa.array([x[1] for x in part], kind)],
                     ["open", "used", "items"],
                 )
 
+        tokens = 0
         for batch in batches:
             kind = batch.schema.field("items").type
-            held += zip(batch["used"].to_pylist(), batch["items"].to_pylist())
-            if len(held) >= block_pieces:
-                yield from packed(last=False)
+            for at in range(0, batch.num_rows, 1_000):
+                part = batch.slice(at, 1_000)
+                held += zip(part["used"].to_pylist(), part["items"].to_pylist())
+                tokens += pc.sum(part["used"]).as_py()
+                if len(held) >= block_pieces or tokens >= block_tokens:
+                    yield from packed(last=False)
+                    tokens = sum(used for used, _ in held)
         if held:
             yield from packed(last=True)
 
-    items = pieces.select(F.col("length").alias("used"), F.array(F.struct(*columns)).alias("items"))
-    full = items.filter(F.col("used") >= capacity).select("items")
-    level = stored(map_batches(items.filter(F.col("used") < capacity), pack, schema).withColumn("group", F.spark_partition_id()))
+    items = pieces.select(F.col("length").alias("used"), F.array(F.struct(*columns, F.lit(0).cast("bigint").alias("offset"))).alias("items"))
+    level = stored(map_batches(items, pack, schema).withColumn("group", F.spark_partition_id()), compression="zstd")
     groups = (level.agg(F.max("group")).first()[0] or 0) + 1
-    done = [full, level.filter("not open").select("items")]
+    done = [level.filter("not open").select("items")]
     while groups > 1:
         groups = -(-groups // fan_in)
         waiting = level.filter("open").withColumn("group", F.col("group") % groups)
         again = waiting.repartition(groups, "group").select("used", "items")
-        level = stored(map_batches(again, pack, schema).withColumn("group", F.spark_partition_id()))
+        level = stored(map_batches(again, pack, schema).withColumn("group", F.spark_partition_id()), compression="zstd")
         done.append(level.filter("not open").select("items"))
     done.append(level.filter("open").select("items"))
     sequences = done[0]
     for part in done[1:]:
         sequences = sequences.unionByName(part)
-    before = "aggregate(slice(items, 1, place), 0L, (sum, x) -> sum + x.length)"
     return (
         sequences.withColumn("sequence_id", F.monotonically_increasing_id())
-        .select("sequence_id", "items", F.posexplode("items").alias("place", "item"))
-        .select("item.*", "sequence_id", F.expr(before).alias("offset"))
+        .select("sequence_id", F.explode("items").alias("item"))
+        .select(*(F.col("item")[c].alias(c) for c in columns), "sequence_id", "item.offset")
     )
 
 
 def packed_documents(docs: DataFrame, vocabulary_path: str, capacity: int = 4096, end_id: int = 1) -> DataFrame:
-    """One row per piece of a document, with its sequence and its place there.
+    """One row per piece of a document, with its ids, its sequence and its place there.
 
-    Every document ends with ``end_id``, so a missing or empty text is a piece of one token.
-    Only documents longer than ``capacity`` are cut.  Repeated rows are packed each.
+    A sequence is the ``ids`` of its rows in the order of ``offset``; ``ids_crc32`` is their
+    checksum.  Every document ends with ``end_id``, so a missing or empty text is a piece of one
+    token.  Only documents longer than ``capacity`` are cut.  Repeated rows are packed each.
     """
-    return pack_pieces(stored(token_pieces(docs, vocabulary_path, capacity, end_id)), capacity)
+    packed = pack_pieces(token_pieces(docs, vocabulary_path, capacity, end_id), capacity)
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset", "ids")
 
 
 def document_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document packed into sequences of at most 4096 tokens."""
-    return packed_documents(documents(spark, folder), tokenizer_file("word_bpe_49k.json"))
+    """Every document packed into sequences of at most 4096 tokens, with checksums of the ids."""
+    return packed_documents(documents(spark, folder), tokenizer_file("word_bpe_49k.json")).drop("ids")

@@ -168,6 +168,22 @@ def test_packing_keeps_every_id(docs, none, rows):
     assert residual_packing.packed_documents(none, path).count() == 0
 
 
+def test_packed_sequences_hold_their_ids(docs, rows):
+    from tokenizers import Tokenizer
+
+    path = tokenizer_file("word_bpe_49k.json")
+    library = Tokenizer.from_file(path)
+    texts, sequences = {}, {}
+    for r in sorted(residual_packing.packed_documents(docs.filter("doc_id != 7"), path, capacity=256).collect(), key=lambda r: (r.piece, r.offset)):
+        ids = np.frombuffer(r.ids, "<u4").tolist()
+        texts.setdefault(r.doc_id, []).extend(ids)
+        sequences.setdefault(r.sequence_id, []).append((r.offset, ids))
+    assert texts == {i: [*library.encode(text or "", add_special_tokens=False).ids, 1] for i, text, *_ in rows if i not in (None, 7)}
+    for parts in sequences.values():
+        parts.sort()
+        assert [at for at, _ in parts] == [sum(len(x) for _, x in parts[:i]) for i in range(len(parts))]
+
+
 def test_packing_over_many_small_partitions(spark):
     """Items that only fit in unequal pairs; what one partition has paired stays together."""
     items = spark.range(4_000).selectExpr("id AS doc_id", "0 AS piece", "0L AS start", "if(id % 2 = 0, 60L, 40L) AS length", "0L AS ids_crc32")
@@ -285,3 +301,4 @@ def test_pipeline(spark, sf001):
     packed = corpus_pipeline.run(spark, sf001)
     originals = spark.read.parquet(os.path.join(sf001, "documents.parquet")).count()
     assert 0.7 * originals < packed.select("doc_id").distinct().count() < originals
+    assert packed.filter("ids IS NULL OR octet_length(ids) != 4 * length").isEmpty()
