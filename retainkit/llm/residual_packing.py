@@ -12,7 +12,7 @@ sequence is complete as soon as it is closed.
 from __future__ import annotations
 
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import pairwise
 from string import punctuation
@@ -22,6 +22,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from retainkit.llm.common import documents, map_batches, stored, text_of, tokenizer_file
 
@@ -117,12 +118,11 @@ def word_ids(path: str) -> WordIds:
     return WordIds(path)
 
 
-def token_pieces(docs: DataFrame, vocabulary_path: str, capacity: int, end_id: int) -> DataFrame:
-    """Documents as ids with ``end_id`` behind, cut into pieces of ``capacity`` where longer.
+def piece_cutter(vocabulary_path: str, capacity: int, end_id: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Turns documents into ids with ``end_id`` behind, cut into pieces of ``capacity`` where longer.
 
     ``ids`` holds a piece's ids as little-endian 32-bit numbers.
     """
-    id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = word_ids(vocabulary_path), array("I", [end_id]).tobytes()
@@ -141,7 +141,15 @@ def token_pieces(docs: DataFrame, vocabulary_path: str, capacity: int, end_id: i
                     ["doc_id", "piece", "start", "length", "ids"],
                 )
 
-    return map_batches(docs.select("doc_id", text_of().alias("text")), cut, PIECE.format(id=id_type))
+    return cut
+
+
+def as_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each piece as an item of its own, with its length as used and room for its offset."""
+    for batch in batches:
+        n = batch.num_rows
+        rows = pa.StructArray.from_arrays([*batch.columns, pa.array(np.zeros(n, np.int64))], [*batch.schema.names, "offset"])
+        yield pa.record_batch([batch["length"], pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32)), rows)], ["used", "items"])
 
 
 def best_fit(sizes: list[int], capacity: int) -> list[list[int]]:
@@ -172,14 +180,19 @@ def best_fit(sizes: list[int], capacity: int) -> list[list[int]]:
     return bins
 
 
-def pack_pieces(pieces: DataFrame, capacity: int, fan_in: int = 8, block_pieces: int = 200_000, block_tokens: int = 8_000_000) -> DataFrame:
+def pack_pieces(
+    pieces: DataFrame, capacity: int, fan_in: int = 8, block_pieces: int = 200_000, block_tokens: int = 4_000_000, cut: Callable | None = None, cut_schema: str = ""
+) -> DataFrame:
     """``pieces`` (with a length of at most ``capacity``) with sequence_id and offset added.
 
     Offsets are gapless from 0 in each sequence.  No pieces give no sequences.  A partition is
     packed in blocks of ``block_pieces`` or ``block_tokens``, which bounds memory.
+    With ``cut``, the rows given are no pieces yet: it makes them, with ``cut_schema``, in the
+    process that packs them.
     """
-    columns = pieces.columns
-    item = f"struct<{','.join(f'`{f.name}`:{f.dataType.simpleString()}' for f in pieces.schema)},offset:bigint>"
+    fields = StructType.fromDDL(cut_schema) if cut else pieces.schema
+    columns = fields.names
+    item = f"struct<{','.join(f'`{f.name}`:{f.dataType.simpleString()}' for f in fields)},offset:bigint>"
     schema = f"open boolean, used bigint, items array<{item}>"
     members = pa.list_(pa.struct([]))
 
@@ -222,8 +235,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, fan_in: int = 8, block_pieces:
         if held:
             yield from packed(last=True)
 
-    items = pieces.select(F.col("length").alias("used"), F.array(F.struct(*columns, F.lit(0).cast("bigint").alias("offset"))).alias("items"))
-    level = stored(map_batches(items, pack, schema).withColumn("group", F.spark_partition_id()), compression="zstd")
+    first = map_batches(pieces, lambda batches: pack(as_items(cut(batches) if cut else batches)), schema)
+    level = stored(first.withColumn("group", F.spark_partition_id()), compression="zstd")
     groups = (level.agg(F.max("group")).first()[0] or 0) + 1
     done = [level.filter("not open").select("items")]
     while groups > 1:
@@ -250,7 +263,11 @@ def packed_documents(docs: DataFrame, vocabulary_path: str, capacity: int = 4096
     checksum.  Every document ends with ``end_id``, so a missing or empty text is a piece of one
     token.  Only documents longer than ``capacity`` are cut.  Repeated rows are packed each.
     """
-    packed = pack_pieces(token_pieces(docs, vocabulary_path, capacity, end_id), capacity)
+    # Inputs laid out by source or length are mixed first, so every partition has partners of all sizes.
+    mixed = docs.select("doc_id", "text").repartition(F.xxhash64("doc_id", "text"))
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    cut = piece_cutter(vocabulary_path, capacity, end_id)
+    packed = pack_pieces(mixed.select("doc_id", text_of().alias("text")), capacity, cut=cut, cut_schema=PIECE.format(id=id_type))
     return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset", "ids")
 
 

@@ -191,6 +191,13 @@ def test_packing_over_many_small_partitions(spark):
     assert packed.count() == 4_000 and packed.select("sequence_id").distinct().count() <= 1.02 * 2_000
 
 
+def test_packing_of_input_laid_out_by_length(spark):
+    """One partition holds texts of 60 tokens, the other those of 40: each pair fills a sequence."""
+    laid_out = spark.range(0, 400, 1, 2).selectExpr("id AS doc_id", "repeat('the ', if(id < 200, 59, 39)) AS text")
+    packed = residual_packing.packed_documents(laid_out, tokenizer_file("word_bpe_49k.json"), capacity=100)
+    assert packed.count() == 400 and packed.select("sequence_id").distinct().count() <= 210
+
+
 def test_matrix_round_trip(docs, none, rows):
     path = tokenizer_file("byte_bpe_50k.tiktoken")
     encoding, end = token_matrices.byte_encoding(path)
