@@ -27,15 +27,22 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 PHONE_IN_RUN = re.compile(r"\+[0-9]{1,3}[ .-]?\(?[0-9]{1,4}\)?(?:[ .-]?[0-9]{2,4}){2,4}(?![0-9])")
 
 #: Cyrillic and Greek letters that look like Latin ones, and the Latin ones.
-LOOK_ALIKES = str.maketrans("аеорсухіјѕАВЕКМНОРСТХІЈЅαοιυνΑΒΕΖΗΙΚΜΝΟΡΤΥΧ", "aeopcyxijsABEKMHOPCTXIJSaoiuvABEZHIKMNOPTYX")
+LOOK_ALIKES = str.maketrans("ıİаеорсухіјѕАВЕКМНОРСТХІЈЅαοιυνΑΒΕΖΗΙΚΜΝΟΡΤΥΧ", "iIaeopcyxijsABEKMHOPCTXIJSaoiuvABEZHIKMNOPTYX")
 INVISIBLE = "­​‌‍⁠﻿"
 DIGITS = {"zero": "0", "oh": "0", "one": "1", "two": "2", "three": "3", "four": "4", "five": "5", "six": "6", "seven": "7", "eight": "8", "nine": "9"}
 DIGIT = f"(?:{'|'.join(DIGITS)}|[0-9])"
 SPELLED = re.compile(rf"\b(?:plus\s+)?{DIGIT}(?:(?:[\s-]+|\s+(?:dot|point)\s+){DIGIT})+\b", re.IGNORECASE)
-DIGIT_WORD = re.compile(rf"\b(?:{'|'.join(DIGITS)})\b", re.IGNORECASE)
+#: In every match of SPELLED without a digit word.
+FIGURE_PAIR = re.compile(r"[0-9](?:[\s-]+|\s+(?:dot|point)\s+)[0-9]", re.IGNORECASE)
 IN_SPELLED = re.compile(rf"\s*\b(dot|point)\b\s*|\b(plus)\s+|\b({'|'.join(DIGITS)})\b|[\s-]+", re.IGNORECASE)
 BRACKETED = re.compile(r"\s*[\[({<]\s*(?:(at|@)|(?:dot|point|punkt|punto|\.))\s*[\])}>]\s*", re.IGNORECASE)
-SPOKEN = re.compile(r"[\w.%+-]+(?:\s+dot\s+[\w%+-]+)*(?:\s+at\s+(?!(?:the|a|an|this|that|my|your|our)\b)|@)[\w-]+(?:(?:\s+dot\s+|\.)[\w-]+)+", re.IGNORECASE)
+#: In every match of BRACKETED.
+IN_BRACKETS = re.compile(r"[\[({<]\s*(?:at|@|dot|point|punkt|punto|\.)\s*[\])}>]", re.IGNORECASE)
+#: A host behind "at".  It has a label of letters, unlike the time or amount in "at 10.30".
+HOST_AHEAD = r"(?!(?:the|a|an|this|that|my|your|our)\b)(?=[\w-]+(?:(?:\s+dot\s+|\.)[\w-]+)*?(?:\s+dot\s+|\.)[^\W\d_]{2})"
+SPOKEN = re.compile(rf"[\w.%+-]+(?:\s+dot\s+[\w%+-]+)*(?:\s+at\s+{HOST_AHEAD}|@)[\w-]+(?:(?:\s+dot\s+|\.)[\w-]+)+", re.IGNORECASE)
+#: In lower case, in every match of SPOKEN that has "at" for the sign.
+AT_HOST = re.compile(rf"at(?<=\sat)\s+{HOST_AHEAD}")
 IN_SPOKEN = re.compile(r"\s+(?:(at)|dot)\s+", re.IGNORECASE)
 
 Span = tuple[str, int, int]
@@ -118,7 +125,7 @@ def spelled_out(match: re.Match) -> str:
 
 
 #: Characters that can stand for another: look-alikes, full width and mathematical forms.
-FOREIGN = re.compile("[­Ͱ-ϿЀ-ӿ​-‍⁠﻿！-～\U0001d400-\U0001d7ff]")
+FOREIGN = re.compile("[ıİſ\u212a­Ͱ-ϿЀ-ӿ​-‍⁠﻿！-～\U0001d400-\U0001d7ff]")
 
 
 def disguised_spans(text: str, plain: list[Span]) -> list[Span]:
@@ -127,10 +134,14 @@ def disguised_spans(text: str, plain: list[Span]) -> list[Span]:
     if not text.isascii():
         copy.replace(FOREIGN, latin)
     lower = copy.text.lower()
-    if "at" in lower and any(x in lower for x in ("dot", "(at", "[at", "{at", "<at", "( at", "[ at")) or "@" in lower:
+    # The patterns are slow, so each runs only where a part that all its matches have is found.
+    if IN_BRACKETS.search(copy.text):
         copy.replace(BRACKETED, lambda m: "@" if m[1] else ".")
+        lower = copy.text.lower()
+    if "@" in lower and "dot" in lower or AT_HOST.search(lower):
         copy.within(SPOKEN, IN_SPOKEN, lambda m: "@" if m[1] else ".")
-    if DIGIT_WORD.search(copy.text):
+        lower = copy.text.lower()
+    if (any(x in lower for x in DIGITS) or FIGURE_PAIR.search(lower)) and SPELLED.search(copy.text):
         copy.within(SPELLED, IN_SPELLED, spelled_out)
     found = plain_spans(copy.text) if copy.text != text else []
     if "+" in copy.text:

@@ -266,6 +266,13 @@ def test_fingerprints(docs, none, rows):
         ("4111 1111 1111 1111 and 4111 1111 1111 1112", ["card 4111 1111 1111 1111"]),
         ("10.0.0.255 or 10.0.0.256", ["ip 10.0.0.255"]),
         ("she looked at the dot on one of two doors", []),
+        ("john at example.com", ["email john at example.com"]),
+        ("jo { at } example.com", ["email jo { at } example.com"]),
+        ("10[dot]0[dot]0[dot]1", ["ip 10[dot]0[dot]0[dot]1"]),
+        ("8 dot 8 dot 8 dot 8", ["ip 8 dot 8 dot 8 dot 8"]),
+        ("plus 1 5 7 8 5 5 5 1 2 3", ["phone plus 1 5 7 8 5 5 5 1 2 3"]),
+        ("plus one fıve seven eight five five five one two three", ["phone plus one fıve seven eight five five five one two three"]),
+        ("meet at 10.30 or at 3.5 percent, not @ noon dot", []),
         ("", []),
     ],
 )
