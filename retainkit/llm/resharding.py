@@ -10,12 +10,14 @@ its cuts.
 
 from __future__ import annotations
 
+import uuid
 from collections import defaultdict
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retainkit.llm.common import documents, stored, text_of
+from retainkit.session import ensure_checkpoint_dir
 
 BLOCK = ["shard", "size_class", "block"]
 
@@ -102,19 +104,33 @@ def _moved(rows: DataFrame, shards: int, blocks: int, largest_first: bool) -> Da
     )
 
 
+def row_key(docs: DataFrame) -> Column:
+    """128 bits that only rows equal in all columns share."""
+    values = [*docs.columns, *(F.col(c).isNull() for c in docs.columns)]
+    return F.struct(F.xxhash64(*values).alias("a"), F.xxhash64(F.lit(1), *values).alias("b"))
+
+
+def text_size() -> Column:
+    return (F.octet_length(text_of()) + 8).cast("bigint").alias("size")
+
+
+def text_crc32() -> Column:
+    return F.crc32(text_of().cast("binary")).alias("text_crc32")
+
+
 def resharded(docs: DataFrame, old_shard: Column, shards: int, passes: int = 3) -> DataFrame:
-    """doc_id, size, text_crc32, old_shard, shard and slot, one row per document.
+    """doc_id, size, text_crc32, old_shard, shard, slot and row_key, one row per document.
 
     ``size`` is the text's length in UTF-8 plus 8 bytes; a missing text has no bytes.
     ``old_shard`` gives numbers from 0 to ``shards`` - 1.  Slots count from 0 without gaps in
     each shard.  Documents without a doc_id and repeated rows are placed like any other.
     """
-    text = text_of()
     rows = stored(
         docs.select(
             "doc_id",
-            (F.octet_length(text) + 8).cast("bigint").alias("size"),
-            F.crc32(text.cast("binary")).alias("text_crc32"),
+            text_size(),
+            text_crc32(),
+            row_key(docs).alias("row_key"),
             old_shard.cast("int").alias("old_shard"),
             old_shard.cast("int").alias("shard"),
         )
@@ -131,27 +147,39 @@ def resharded(docs: DataFrame, old_shard: Column, shards: int, passes: int = 3)
     first = rows.sparkSession.createDataFrame(counts, "shard int, block int, first bigint")
     place = F.row_number().over(Window.partitionBy("shard", "block").orderBy("doc_id", "text_crc32"))
     return rows.join(F.broadcast(first), ["shard", "block"]).select(
-        "doc_id", "size", "text_crc32", "old_shard", "shard", (F.col("first") + place - 1).alias("slot")
+        "doc_id", "size", "text_crc32", "old_shard", "shard", (F.col("first") + place - 1).alias("slot"), "row_key"
     )
 
 
 def rewrite_affected(docs: DataFrame, placed: DataFrame, path: str) -> list[int]:
     """Write the new files of every shard that gained or lost documents; returns their numbers.
 
-    ``path`` gets one folder for each of them.  The other shards' files stay as they are.
+    ``path`` gets one folder for each of them.  The other shards' files stay as they are.  Rows
+    that are equal in all columns take the places of their key in turn.
+    Columns of ``docs`` named shard or slot give way to the new ones.
     """
     moved = placed.filter("shard != old_shard")
     changed = sorted(r[0] for r in moved.selectExpr("explode(array(shard, old_shard))").distinct().collect())
-    place = placed.filter(F.col("shard").isin(changed)).select("doc_id", "shard", "slot")
-    docs.join(place, "doc_id").repartition("shard", F.floor(F.col("slot") / 1_000_000)).sortWithinPartitions("shard", "slot").write.partitionBy(
+    places = placed.filter(F.col("shard").isin(changed)).groupBy("row_key").agg(F.collect_list(F.struct("shard", "slot")).alias("places"))
+    copy = F.row_number().over(Window.partitionBy("row_key").orderBy("row_key"))
+    keyed = docs.withColumn("row_key", row_key(docs)).withColumn("copy", copy)
+    rows = keyed.join(places, "row_key").withColumn("place", F.get("places", F.col("copy") - 1)).filter("place IS NOT NULL")
+    rows.select(*(c for c in docs.columns if c not in ("shard", "slot")), "place.*").repartition("shard", F.floor(F.col("slot") / 20_000)).sortWithinPartitions("shard", "slot").write.partitionBy(
         "shard"
     ).parquet(path)
     return changed
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents that lie by source in 24 shards, moved so that the shards get equal bytes."""
-    placed = resharded(documents(spark, folder), F.pmod(F.xxhash64("source"), F.lit(24)), shards=24)
-    return placed.select(
-        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "old_shard"
-    )
+    """Documents that lie by source in 24 shards, moved so that the shards get equal bytes.
+
+    The files of all affected shards are written anew; their rows are described as read from there.
+    """
+    docs, old_shard = documents(spark, folder), F.pmod(F.xxhash64("source"), F.lit(24)).cast("int").alias("old_shard")
+    placed = stored(resharded(docs, old_shard, shards=24))
+    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/shards-{uuid.uuid4().hex}"
+    changed = rewrite_affected(docs, placed, path)
+    columns = ["doc_id", "size", "text_crc32", "shard", "slot", "old_shard"]
+    written = spark.read.schema(docs.withColumns({"slot": F.lit(0).cast("bigint"), "shard": F.lit(0)}).schema).parquet(path)
+    rows = written.select("doc_id", text_size(), text_crc32(), "shard", "slot", old_shard).unionByName(placed.filter(~F.col("shard").isin(changed)).select(columns))
+    return rows.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "old_shard")

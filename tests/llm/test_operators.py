@@ -236,6 +236,17 @@ def test_resharding_moves_least(spark, docs, none, tmp_path):
     assert resharding.resharded(none, F.lit(0), shards=3).count() == 0
 
 
+def test_rewritten_shards_keep_every_row(spark, docs, tmp_path):
+    """Also rows without a doc_id and repeated ones."""
+    from pyspark.sql import functions as F
+
+    placed = resharding.resharded(docs, F.lit(0), shards=3)
+    resharding.rewrite_affected(docs, placed, str(tmp_path / "new"))
+    written = spark.read.parquet(str(tmp_path / "new"), recursiveFileLookup=True).drop("slot")
+    changed = placed.filter("shard != old_shard").count()
+    assert changed and sorted(map(str, written.select("doc_id", "text").collect())) == sorted(map(str, docs.select("doc_id", "text").collect()))
+
+
 def test_cheapest_flow_prefers_cheap_routes():
     assert resharding.cheapest_flow([5, 5], [6, 4], [[1, 0], [0, 5]]) == [[1, 4], [5, 0]]
 
