@@ -1,6 +1,6 @@
 """Resharding that moves the fewest bytes, by a minimum-cost flow.
 
-Documents lie in old shards of uneven size; the new shards get equal capacities.  Each old
+Documents lie in old shards of uneven size; the new shards get equal or given capacities.  Each old
 shard is a row of blocks (documents of similar size).  A minimum-cost flow from old sizes to
 new capacities, in which staying is free and moving costs per byte, says how many bytes go from
 where to where.  First the largest documents move, which keeps the number of moves low.  Further
@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import uuid
 from collections import defaultdict
+from collections.abc import Sequence
+from itertools import accumulate, pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,6 +22,8 @@ from retainkit.llm.common import documents, stored, text_of
 from retainkit.session import ensure_checkpoint_dir
 
 BLOCK = ["shard", "size_class", "block"]
+#: Blocks of each size class in a shard.  A task sorts one block at a time.
+BLOCKS = 64
 
 
 def cheapest_flow(supply: list[int], capacity: list[int], cost: list[list[int]]) -> list[list[int]]:
@@ -62,27 +66,31 @@ def cheapest_flow(supply: list[int], capacity: list[int], cost: list[list[int]])
     return flow
 
 
-def _moved(rows: DataFrame, shards: int, blocks: int, largest_first: bool) -> DataFrame:
-    """``rows`` (doc_id, size, shard, ...) with the new shard in place of the old."""
+def _moved(rows: DataFrame, capacities: Sequence[int], largest_first: bool) -> DataFrame:
+    """``rows`` (doc_id, size, shard, ...) with the new shard in place of the old.
+
+    ``capacities`` are relative: shards share all bytes in these proportions.
+    """
     spark = rows.sparkSession
     rows = rows.withColumns(
-        {"size_class": F.floor(F.log2("size")).cast("int"), "block": F.pmod(F.xxhash64("doc_id", "text_crc32"), F.lit(blocks)).cast("int")}
+        {"size_class": F.floor(F.log2("size")).cast("int"), "block": F.pmod(F.xxhash64("doc_id", "text_crc32"), F.lit(BLOCKS)).cast("int")}
     )
-    # At most shards x size classes (under 32) x blocks rows reach the driver.
+    # At most shards x size classes (under 32) x BLOCKS rows reach the driver.
     sizes = [tuple(r) for r in rows.groupBy(*BLOCK).agg(F.sum("size")).collect()]
     sizes.sort(key=lambda x: (x[0], -x[1] if largest_first else x[1], x[2]))
     if not sizes:
         return rows.drop("size_class", "block")
-    supply = [0] * shards
+    shards = len(capacities)
+    supply = [0] * max(shards, sizes[-1][0] + 1)
     for shard, _, _, size in sizes:
         supply[shard] += size
     total = sum(supply)
-    capacity = [total * (k + 1) // shards - total * k // shards for k in range(shards)]
-    flow = cheapest_flow(supply, capacity, [[int(i != j) for j in range(shards)] for i in range(shards)])
+    upto = [total * part // sum(capacities) for part in accumulate(capacities, initial=0)]
+    flow = cheapest_flow(supply, [b - a for a, b in pairwise(upto)], [[int(i != j) for j in range(shards)] for i in range(len(supply))])
     ends: dict[int, list[tuple[int, int]]] = defaultdict(list)
     for i, row in enumerate(flow):
         at = 0
-        for j in [*(j for j in range(shards) if j != i), i]:  # what stays comes last
+        for j in sorted(range(shards), key=lambda j: j == i):  # what stays comes last
             if row[j]:
                 at += row[j]
                 ends[i].append((at, j))
@@ -106,7 +114,9 @@ def _moved(rows: DataFrame, shards: int, blocks: int, largest_first: bool) -> Da
 
 def row_key(docs: DataFrame) -> Column:
     """128 bits that only rows equal in all columns share."""
-    values = [*docs.columns, *(F.col(c).isNull() for c in docs.columns)]
+    # Maps can't be hashed, but their text can.
+    columns = [F.col(f"`{f.name}`").cast("string") if "map<" in f.dataType.simpleString() else F.col(f"`{f.name}`") for f in docs.schema]
+    values = [*columns, *(c.isNull() for c in columns)]
     return F.struct(F.xxhash64(*values).alias("a"), F.xxhash64(F.lit(1), *values).alias("b"))
 
 
@@ -118,12 +128,13 @@ def text_crc32() -> Column:
     return F.crc32(text_of().cast("binary")).alias("text_crc32")
 
 
-def resharded(docs: DataFrame, old_shard: Column, shards: int, passes: int = 3) -> DataFrame:
+def resharded(docs: DataFrame, old_shard: Column, shards: int, capacities: Sequence[int] | None = None, passes: int = 3) -> DataFrame:
     """doc_id, size, text_crc32, old_shard, shard, slot and row_key, one row per document.
 
     ``size`` is the text's length in UTF-8 plus 8 bytes; a missing text has no bytes.
-    ``old_shard`` gives numbers from 0 to ``shards`` - 1.  Slots count from 0 without gaps in
-    each shard.  Documents without a doc_id and repeated rows are placed like any other.
+    ``old_shard`` gives numbers from 0 on; there may be more or fewer old shards than new ones.
+    The ``shards`` new ones share all bytes evenly, or in the proportions of ``capacities``.  Slots
+    count from 0 without gaps in each shard.  Documents without a doc_id and repeated rows are placed like any other.
     """
     rows = stored(
         docs.select(
@@ -135,11 +146,10 @@ def resharded(docs: DataFrame, old_shard: Column, shards: int, passes: int = 3)
             old_shard.cast("int").alias("shard"),
         )
     )
-    blocks = min(256, max(16, rows.count() // 100_000))
     for n in range(passes):
-        rows = stored(_moved(rows, shards, blocks, largest_first=n == 0))
+        rows = stored(_moved(rows, capacities or [1] * shards, largest_first=n == 0))
     # Number each shard's rows block by block, so no task holds a whole shard.
-    rows = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text_crc32"), F.lit(blocks * 8)).cast("int"))
+    rows = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text_crc32"), F.lit(BLOCKS * 8)).cast("int"))
     at, counts = defaultdict(int), []
     for shard, block, n in sorted(tuple(r) for r in rows.groupBy("shard", "block").count().collect()):
         counts.append((shard, block, at[shard]))
@@ -154,19 +164,21 @@ def resharded(docs: DataFrame, old_shard: Column, shards: int, passes: int = 3)
 def rewrite_affected(docs: DataFrame, placed: DataFrame, path: str) -> list[int]:
     """Write the new files of every shard that gained or lost documents; returns their numbers.
 
-    ``path`` gets one folder for each of them.  The other shards' files stay as they are.  Rows
-    that are equal in all columns take the places of their key in turn.
-    Columns of ``docs`` named shard or slot give way to the new ones.
+    ``path`` gets one folder for each of them, with files that are sorted by slot.  The other
+    shards' files stay as they are.  Rows that are equal in all columns take the places of their
+    key in turn.  Columns of ``docs`` named shard or slot give way to the new ones.
     """
     moved = placed.filter("shard != old_shard")
     changed = sorted(r[0] for r in moved.selectExpr("explode(array(shard, old_shard))").distinct().collect())
-    places = placed.filter(F.col("shard").isin(changed)).groupBy("row_key").agg(F.collect_list(F.struct("shard", "slot")).alias("places"))
-    copy = F.row_number().over(Window.partitionBy("row_key").orderBy("row_key"))
-    keyed = docs.withColumn("row_key", row_key(docs)).withColumn("copy", copy)
-    rows = keyed.join(places, "row_key").withColumn("place", F.get("places", F.col("copy") - 1)).filter("place IS NOT NULL")
-    rows.select(*(c for c in docs.columns if c not in ("shard", "slot")), "place.*").repartition("shard", F.floor(F.col("slot") / 20_000)).sortWithinPartitions("shard", "slot").write.partitionBy(
-        "shard"
-    ).parquet(path)
+    row, place = F.struct("*").alias("document"), F.struct("shard", "slot").alias("place")
+    both = docs.select(row_key(docs).alias("row_key"), row).unionByName(placed.select("row_key", place), allowMissingColumns=True)
+    # Documents and places of a key are dealt out together, once; both steps below stay in the partition.
+    turn = Window.partitionBy("row_key", F.col("place").isNull()).orderBy("place.shard", "place.slot")
+    same = Window.partitionBy("row_key", "turn")
+    met = both.repartition("row_key").withColumn("turn", F.row_number().over(turn)).withColumn("place", F.max("place").over(same))
+    kept = [F.col(f"document.`{c}`") for c in docs.columns if c not in ("shard", "slot")]
+    rows = met.filter(F.col("document").isNotNull() & F.col("place.shard").isin(changed)).select(*kept, "place.*")
+    rows.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
     return changed
 
 

@@ -247,6 +247,29 @@ def test_rewritten_shards_keep_every_row(spark, docs, tmp_path):
     assert changed and sorted(map(str, written.select("doc_id", "text").collect())) == sorted(map(str, docs.select("doc_id", "text").collect()))
 
 
+def test_new_shards_of_other_number_and_capacity(spark):
+    from pyspark.sql import functions as F
+
+    many = spark.range(2_000).selectExpr("id AS doc_id", "repeat('x', cast(20 + id % 300 as int)) AS text")
+    for shards, capacities in ((3, None), (9, None), (3, [1, 1, 2])):
+        placed = resharding.resharded(many, F.col("doc_id") % 6, shards=shards, capacities=capacities).toPandas()
+        sizes = placed.groupby("shard")["size"].sum()
+        shares = np.array(capacities or [1] * shards)
+        assert len(placed) == 2_000 and (abs(sizes - sizes.sum() * shares / shares.sum()) <= 330).all()
+
+
+def test_rewriting_keeps_columns_of_any_name_and_kind(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    names = ["doc_id", "text", "copy", "places", "turn", "my col", "document"]
+    docs = spark.range(60).selectExpr("id", "repeat('x', 9)", "'c'", "map('k', id)", "id", "7", "array(id)").toDF(*names)
+    docs = docs.unionByName(docs.filter("doc_id < 5"))
+    resharding.rewrite_affected(docs, resharding.resharded(docs, F.lit(0), shards=3), str(tmp_path / "new"))
+    written = spark.read.parquet(str(tmp_path / "new"))
+    assert sorted(map(str, written.select(*(f"`{n}`" for n in names)).collect())) == sorted(map(str, docs.collect()))
+    assert written.select("shard", "slot").distinct().count() == 65
+
+
 def test_cheapest_flow_prefers_cheap_routes():
     assert resharding.cheapest_flow([5, 5], [6, 4], [[1, 0], [0, 5]]) == [[1, 4], [5, 0]]
 
