@@ -69,7 +69,8 @@ class WordIds:
     def _ids_of_words(self, words: list[str]) -> list[bytes]:
         if len(self.known) > self.limit:
             self.known.clear()
-        new = [word for word in words if word not in self.known]
+        ids = list(map(self.known.get, words))
+        new = [word for word, x in zip(words, ids) if x is None]
         # Signs behind a letter or figure are tokens of their own, so "word," needs only "word".
         split = {word: stem for word in new if (stem := self._without_signs(word)) != word}
         parts = [word for word in new if word not in split]
@@ -80,7 +81,7 @@ class WordIds:
                 self.known.update(zip(chosen[i : i + 10_000], encode(chosen[i : i + 10_000])))
         for word, stem in split.items():
             self.known[word] = self.known[stem] + self.known[word[len(stem) :]]
-        ids = [self.known[word] for word in words]
+        ids = [self.known[word] if x is None else x for word, x in zip(words, ids)]
         for word in [x for x in (*split, *parts) if len(x) > self.longest]:
             del self.known[word]
         return ids
@@ -118,6 +119,14 @@ def word_ids(path: str) -> WordIds:
     return WordIds(path)
 
 
+def by_bytes(batch: pa.RecordBatch, limit: int = 12_000_000) -> Iterator[pa.RecordBatch]:
+    """Slices of about ``limit`` bytes of text: common words are looked up once in each."""
+    upto = np.cumsum(pc.binary_length(batch["text"]).to_numpy(zero_copy_only=False), dtype=np.int64)
+    starts = np.flatnonzero(np.diff(upto // limit, prepend=-1)).tolist()
+    for start, end in pairwise([*starts, batch.num_rows]):
+        yield batch.slice(start, end - start)
+
+
 def piece_cutter(vocabulary_path: str, capacity: int, end_id: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Turns documents into ids with ``end_id`` behind, cut into pieces of ``capacity`` where longer.
 
@@ -127,8 +136,7 @@ def piece_cutter(vocabulary_path: str, capacity: int, end_id: int) -> Callable[[
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = word_ids(vocabulary_path), array("I", [end_id]).tobytes()
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
+            for part in by_bytes(batch):
                 rows = []
                 for row, ids in enumerate(encoder.encode_batch(part["text"].to_pylist())):
                     ids += end
