@@ -35,7 +35,7 @@ class WordIds:
     For vocabularies that split at white space and drop it.
     """
 
-    def __init__(self, path: str, limit: int = 1_000_000, longest: int = 48):
+    def __init__(self, path: str, limit: int = 700_000, longest: int = 48):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
@@ -119,7 +119,7 @@ def word_ids(path: str) -> WordIds:
     return WordIds(path)
 
 
-def by_bytes(batch: pa.RecordBatch, limit: int = 12_000_000) -> Iterator[pa.RecordBatch]:
+def by_bytes(batch: pa.RecordBatch, limit: int = 6_000_000) -> Iterator[pa.RecordBatch]:
     """Slices of about ``limit`` bytes of text: common words are looked up once in each."""
     upto = np.cumsum(pc.binary_length(batch["text"]).to_numpy(zero_copy_only=False), dtype=np.int64)
     starts = np.flatnonzero(np.diff(upto // limit, prepend=-1)).tolist()
