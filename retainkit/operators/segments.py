@@ -55,6 +55,27 @@ def _assign(df: DataFrame, zcols: list[str], centres: list[list[float]], out: st
     return staged.withColumn(out, idx).withColumn("_dmin", best).drop("_dists")
 
 
+def seeded_starts(
+    zdf: DataFrame, zcols: list[str], k: int, restarts: int, seed: int, max_iter: int = 300, tol: float = 1e-4, parallel_starts: int = 10
+) -> list[tuple[float, list[list[float]]]]:
+    """Training cost and centres of each seeded start, in the order of their seeds."""
+    vec = VectorAssembler(inputCols=zcols, outputCol="_zvec").transform(zdf.select(*zcols))
+    vec = spread_for_fit(vec.select("_zvec"))
+
+    def fit_start(s: int):
+        model = KMeans(
+            k=k, seed=seed + s, maxIter=max_iter, tol=tol, featuresCol="_zvec", initMode="k-means||"
+        ).fit(vec)
+        return float(model.summary.trainingCost), [list(map(float, c)) for c in model.clusterCenters()]
+
+    try:
+        # the starts are independent Spark jobs over one cached input: run them concurrently
+        with ThreadPoolExecutor(max_workers=max(1, min(parallel_starts, restarts))) as pool:
+            return list(pool.map(fit_start, range(restarts)))
+    finally:
+        vec.unpersist()
+
+
 def kmeans_segments(
     df: DataFrame,
     features: list[str],
@@ -71,21 +92,7 @@ def kmeans_segments(
     """Cluster ``df`` on standardized ``features``; number segments by ``order_by`` desc."""
     zdf, stats = standardize(df, features)
     zcols = [f"z_{c}" for c in features]
-    vec = VectorAssembler(inputCols=zcols, outputCol="_zvec").transform(zdf.select(*zcols))
-    vec = spread_for_fit(vec.select("_zvec"))
-
-    def fit_start(s: int):
-        model = KMeans(
-            k=k, seed=seed + s, maxIter=max_iter, tol=tol, featuresCol="_zvec", initMode="k-means||"
-        ).fit(vec)
-        return float(model.summary.trainingCost), [list(map(float, c)) for c in model.clusterCenters()]
-
-    try:
-        # the starts are independent Spark jobs over one cached input: run them concurrently
-        with ThreadPoolExecutor(max_workers=max(1, min(parallel_starts, restarts))) as pool:
-            fits = list(pool.map(fit_start, range(restarts)))
-    finally:
-        vec.unpersist()
+    fits = seeded_starts(zdf, zcols, k, restarts, seed, max_iter, tol, parallel_starts)
     costs = [c for c, _ in fits]
     # least cost wins; equal costs go to the earliest seed
     best = min(fits, key=lambda f: f[0])

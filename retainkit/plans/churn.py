@@ -14,6 +14,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,6 +56,8 @@ class ChurnResult:
     scored: DataFrame          # prepared + Segment, is_test, ChurnProb, CLV, tiers, action, clv_rank
     clv_ranked: Ranked
     feature_spec: FeatureSpec
+    forest: RandomForestClassificationModel
+    horizon_months: int
     importances: DataFrame     # (feature, importance)
     auc: dict                  # {"logistic_regression": x, "random_forest": y}, unrounded
     logistic_holdout: DataFrame  # (key, p) on the holdout
@@ -161,6 +164,8 @@ def run_churn(raw: DataFrame, spec: DomainSpec, params: ChurnParams = ChurnParam
         scored=final,
         clv_ranked=clv_ranked,
         feature_spec=fspec,
+        forest=forest,
+        horizon_months=params.horizon_months,
         importances=importances,
         auc=auc,
         logistic_holdout=logistic_holdout,

@@ -12,7 +12,7 @@ from typing import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from retainkit.functions.cleaning import normalized_label, numeric_or_zero, service_count, yes_flag
+from retainkit.functions.cleaning import SERVICE_COLUMNS, normalized_label, numeric_or_zero, service_count, yes_flag
 from retainkit.functions.value import transactional_monthly_value
 from retainkit.operators.categories import collapse_rare
 from retainkit.operators.invoices import clean_invoice_lines
@@ -46,12 +46,13 @@ def clean_telco(raw: DataFrame) -> DataFrame:
     Subscribers equal in key are exact copies, so one row per key is kept
     (a shuffle on the key only).  Every other column passes through.
     """
-    return (
-        raw.dropDuplicates(["customerID"])
-        .withColumn("TotalCharges", numeric_or_zero("TotalCharges"))
-        .withColumn("Churn", yes_flag("Churn"))
-        .withColumn("ServiceCount", service_count())
-    )
+    return telco_features(raw.dropDuplicates(["customerID"])).withColumn("Churn", yes_flag("Churn"))
+
+
+def telco_features(raw: DataFrame) -> DataFrame:
+    """The model inputs that the export lacks or holds as text, row by row; reads no label."""
+    services = [c for c in SERVICE_COLUMNS if c in raw.columns]
+    return raw.withColumns({"TotalCharges": numeric_or_zero("TotalCharges"), "ServiceCount": service_count(services)})
 
 
 def clean_media(raw: DataFrame, binary: bool = True) -> DataFrame:
@@ -87,6 +88,11 @@ class DomainSpec:
     churn_definition: str | None = None
     plan_column: str | None = None
     output_columns: tuple[str, ...] = field(default_factory=tuple)
+    # model inputs of single rows, for scoring without a label
+    features: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    derived: tuple[str, ...] = ()  # columns that ``features`` adds
+    # types of an export's columns that aren't text
+    column_types: dict[str, str] = field(default_factory=dict, hash=False)
 
 
 SCORE_COLUMNS = ("Segment", "ChurnProb", "CLV", "CLVTier", "RiskTier", "RecommendedAction")
@@ -101,6 +107,9 @@ TELCO = DomainSpec(
     numeric_features=("SeniorCitizen", "tenure", "ServiceCount", "MonthlyCharges", "TotalCharges"),
     categorical_features=TELCO_CATEGORICAL,
     monthly_value=lambda: F.col("MonthlyCharges"),
+    features=telco_features,
+    derived=("ServiceCount",),
+    column_types={"SeniorCitizen": "int", "tenure": "int", "MonthlyCharges": "double"},
     output_columns=(
         "customerID", "gender", "SeniorCitizen", "Partner", "Dependents", "tenure", "PhoneService",
         "MultipleLines", "InternetService", "OnlineSecurity", "OnlineBackup", "DeviceProtection",
@@ -120,6 +129,10 @@ MEDIA = DomainSpec(
     categorical_features=MEDIA_CATEGORICAL,
     monthly_value=lambda: F.col("monthly_fee"),
     plan_column="subscription_type",
+    column_types={
+        "age": "int", "watch_hours": "double", "last_login_days": "int", "monthly_fee": "double",
+        "number_of_profiles": "int", "avg_watch_time_per_day": "double",
+    },
     output_columns=(
         "customer_id", "age", "gender", "subscription_type", "watch_hours", "last_login_days", "region",
         "device", "monthly_fee", "churned", "payment_method", "number_of_profiles",

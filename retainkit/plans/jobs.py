@@ -65,12 +65,16 @@ def publish_churn_job(
     """Run one churn domain; write its scored table, summary and model report (overwriting)."""
     result = churn_result(spark, folder, domain, params)
     out = output_dir or fresh_path(spark, f"{domain}_churn")
-    write_scored_table(result.output(), f"{out}/scored")
-    write_json_document(summary_of(spark, folder, domain, params), f"{out}/summary")
-    write_json_document(result.holdout_report(), f"{out}/model_report")
+    write_churn_result(result, result.output(), summary_of(spark, folder, domain, params), out)
     return result, out
 
 
+def write_churn_result(result: ChurnResult, scored: DataFrame, summary: DataFrame, out: str) -> None:
+    write_scored_table(scored, f"{out}/scored")
+    write_json_document(summary, f"{out}/summary")
+    write_json_document(result.holdout_report(), f"{out}/model_report")
+
+
 def publish_uplift_job(
     spark: SparkSession, folder: str, output_dir: str | None = None, params: UpliftParams = UpliftParams()
 ) -> tuple[UpliftResult, str]:
