@@ -39,6 +39,27 @@ def test_rfm_stream_survives_restart(spark):
     assert (row7.Frequency, row7.Monetary, row7.Country) == (2, 12.0, "FR")
 
 
+def test_rfm_table_follows_the_stream(spark):
+    """Twelve batches, read after each: the first without a clean line, every later one with a new customer."""
+    root = tempfile.mkdtemp(prefix="stream-follow-")
+    landing, state, ckpt = f"{root}/landing", f"{root}/state", f"{root}/ckpt"
+    assert current_rfm(spark, state).count() == 0
+    arrived = spark.createDataFrame([], INVOICE_LINE_SCHEMA)
+    for day in range(12):
+        time = dt.datetime(2024, 1, 1 + day)
+        # made-up lines; customer 1 buys again each day, one product always the same
+        lines = [(f"{day}", x, None, 1 if day else -1, time, 2.0, float(c), "UK" if day % 3 else "FR", time) for c in (1, day) for x in ("P", f"P{day}")]
+        part = spark.createDataFrame(lines, INVOICE_LINE_SCHEMA)
+        part.coalesce(1).write.mode("append").parquet(landing)
+        start_rfm_stream(spark, landing, state, ckpt).awaitTermination()
+        arrived = arrived.unionByName(part)
+        got = current_rfm(spark, state).collect()
+        assert len(got) == day
+        assert all(r.Frequency == r.ProductDiversity - 1 == day for r in got if r.CustomerID == 1)
+    expected = rfm_table(clean_invoice_lines(arrived)).select(*RFM_COLUMNS).collect()
+    assert sorted(got) == sorted(expected)
+
+
 def test_clean_sink_exactly_once(spark):
     root = tempfile.mkdtemp(prefix="stream-clean-")
     landing, out, ckpt = f"{root}/landing", f"{root}/out", f"{root}/ckpt"
