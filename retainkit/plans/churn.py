@@ -61,7 +61,7 @@ class ChurnResult:
     importances: DataFrame     # (feature, importance)
     auc: dict                  # {"logistic_regression": x, "random_forest": y}, unrounded
     logistic_holdout: DataFrame  # (key, p) on the holdout
-    split_sizes: dict
+    split_sizes: DataFrame      # stratum, rows, test_rows
     timings: dict = field(default_factory=dict)  # seconds per step
 
     def output(self) -> DataFrame:

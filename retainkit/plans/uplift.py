@@ -53,7 +53,7 @@ class UpliftResult:
     holdout: DataFrame  # row_id, actual_treatment, actual_conversion, p_treated, p_control, uplift_score, plain_response_score
     ranks: TargetingRanks
     models: UpliftModels
-    split_sizes: dict
+    split_sizes: DataFrame      # stratum, rows, test_rows
 
 
 def with_treatment(raw: DataFrame) -> DataFrame:

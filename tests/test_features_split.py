@@ -1,4 +1,7 @@
-from hypothesis import given, settings, strategies as st
+import math
+from fractions import Fraction
+
+import pytest
 from pyspark.sql import functions as F
 
 from retainkit.operators.features import fit_feature_spec, long_feature_matrix, standardize
@@ -30,7 +33,7 @@ def test_stratified_split_exact_sizes(spark):
     df = spark.createDataFrame(rows, "id long, y int")
     flagged, sizes = stratified_holdout(df, "id", "y", 0.25, seed=7)
     got = {r.y: r.t for r in flagged.groupBy("y").agg(F.sum(F.col("is_test").cast("int")).alias("t")).collect()}
-    assert got == {0: 3, 1: 1} and sizes == {0: (12, 3), 1: (4, 1)}
+    assert got == {0: 3, 1: 1} and sorted(map(tuple, sizes.collect())) == [(0, 12, 3), (1, 4, 1)]
 
 
 def test_split_repeats_and_ignores_partitioning(spark):
@@ -42,18 +45,36 @@ def test_split_repeats_and_ignores_partitioning(spark):
     assert ta == tb and len(ta) == 150
 
 
-@settings(max_examples=50, deadline=None)
-@given(st.dictionaries(st.integers(0, 3), st.integers(1, 500), min_size=1, max_size=4), st.sampled_from([0.1, 0.25, 0.3, 0.5]))
-def test_quotas_largest_remainder(counts, frac):
-    import math
-    from fractions import Fraction
-
-    q = stratum_quotas(counts, frac)
+def largest_remainders(counts, fraction):
     n = sum(counts.values())
-    total = math.ceil(Fraction(str(frac)) * n)
-    assert sum(q.values()) == total
-    for s, c in counts.items():
-        assert total * c // n <= q[s] <= total * c // n + 1
+    total = math.ceil(Fraction(str(fraction)) * n)
+    quotas = {s: total * c // n for s, c in counts.items()}
+    for s in sorted(counts, key=lambda s: (-(total * counts[s] % n), s))[: total - sum(quotas.values())]:
+        quotas[s] += 1
+    return quotas
+
+
+@pytest.mark.parametrize("fraction", [0.1, 0.25, 0.3, 0.5, 1.0])
+@pytest.mark.parametrize("counts", [{0: 1}, {0: 7, 1: 7, 2: 7}, {0: 500, 1: 3, 2: 41, 3: 1}, {i: 1 + i % 9 for i in range(200)}])
+def test_quotas_go_to_the_largest_remainders(spark, counts, fraction):
+    sizes = spark.createDataFrame(list(counts.items()), "y int, rows bigint")
+    assert {r.y: r.test_rows for r in stratum_quotas(sizes, "y", fraction).collect()} == largest_remainders(counts, fraction)
+
+
+def test_more_strata_than_fit_a_driver_list(spark):
+    df = spark.range(60_000).selectExpr("id", "concat('s', id % 12000) AS y")
+    flagged, sizes = stratified_holdout(df, "id", "y", 0.25)
+    assert sizes.count() == 12_000 and flagged.filter("is_test").count() == 15_000
+    taken = flagged.groupBy("y").agg(F.sum(F.col("is_test").cast("int")).alias("n"))
+    assert {r.n for r in taken.collect()} == {1, 2}
+
+
+def test_smallest_hashes_are_held_out(spark):
+    df = spark.range(500).selectExpr("id", "cast(id % 7 = 0 as int) AS y")
+    rows = stratified_holdout(df, "id", "y", 0.3)[0].withColumn("h", F.xxhash64(F.lit(42), "id")).collect()
+    for y in (0, 1):
+        held, rest = ([r.h for r in rows if r.y == y and r.is_test == test] for test in (True, False))
+        assert max(held) < min(rest)
 
 
 def test_balanced_weights(spark):
@@ -63,8 +84,6 @@ def test_balanced_weights(spark):
 
 
 def test_id_like_column_is_not_dummy_coded(spark):
-    import pytest
-
     from retainkit.operators import features
 
     df = spark.range(0, 200).selectExpr("id", "cast(id as string) as code")
@@ -79,8 +98,6 @@ def test_id_like_column_is_not_dummy_coded(spark):
 
 
 def test_null_stratum_fails(spark):
-    import pytest
-
     df = spark.createDataFrame([(1, 0), (2, None)], "id long, y int")
     with pytest.raises(ValueError):
         stratified_holdout(df, "id", "y", 0.5)
