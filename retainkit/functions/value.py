@@ -88,8 +88,3 @@ def recommended_action(clv_tier_col: Column | str, risk_tier_col: Column | str)
         .when(low & risk.eqNullSafe(RISK_TIERS[2]), F.lit(ACTION_DO_NOT_INVEST))
         .otherwise(F.lit(ACTION_MONITOR))
     )
-
-
-def round_half_up(c: Column | str, places: int) -> Column:
-    """Report rounding (half away from zero), used only in summaries."""
-    return F.round(_col(c), places)

@@ -8,13 +8,15 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A categorical column with more levels than this is almost surely an id, and
-# its level list would not be a small driver-side value any more.
-MAX_LEVELS = 10_000
+# A categorical column with more levels than this is almost surely an id.  A model holds
+# statistics for every level on the driver, so no model could take it anyway.
+MAX_LEVELS = 1_000_000
+# Columns with more levels get their codes from a table instead of one expression per level.
+MOST_LEVEL_EXPRESSIONS = 100
 
 
 def standardize(df: DataFrame, columns: list[str], prefix: str = "z_") -> tuple[DataFrame, dict]:
@@ -48,10 +50,14 @@ def learn_levels(df: DataFrame, columns: list[str]) -> dict[str, list[str]]:
     too_many = {c: sizes[c] for c in columns if sizes[c] > MAX_LEVELS * 1.2}
     if too_many:
         raise ValueError(f"too many levels to dummy-code: {too_many}")
-    row = df.agg(*[F.collect_set(F.col(c).cast("string")).alias(c) for c in columns]).first()
+    narrow = [c for c in columns if sizes[c] <= MOST_LEVEL_EXPRESSIONS]
+    row = df.agg(F.count("*"), *[F.collect_set(F.col(c).cast("string")).alias(c) for c in narrow]).first()
     levels = {}
     for c in columns:
-        values = sorted(row[c] or [])
+        if c in narrow:
+            values = sorted(row[c] or [])
+        else:  # a set of all levels would have to pass through one task
+            values = sorted(r[0] for r in df.select(F.col(c).cast("string")).distinct().collect() if r[0] is not None)
         if len(values) > MAX_LEVELS:
             raise ValueError(f"column {c} has {len(values)} levels; too many to dummy-code")
         levels[c] = values
@@ -83,11 +89,13 @@ class FeatureSpec:
         Numeric nulls become 0.0 (trees can split them off); a null or unseen
         level codes as all zeros.
         """
-        exprs = [F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in self.numeric]
-        for c in self.categorical:
-            for lv in self.levels.get(c, [])[1:]:
-                exprs.append(F.col(c).cast("string").eqNullSafe(lv).cast("double"))
-        return exprs
+        return self.numeric_expressions() + [e for c in self.categorical for e in self.level_expressions(c)]
+
+    def numeric_expressions(self) -> list[Column]:
+        return [F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in self.numeric]
+
+    def level_expressions(self, c: str) -> list[Column]:
+        return [F.col(c).cast("string").eqNullSafe(level).cast("double") for level in self.levels.get(c, [])[1:]]
 
     def to_json(self) -> dict:
         return {"numeric": list(self.numeric), "categorical": list(self.categorical), "levels": self.levels}
@@ -106,11 +114,29 @@ def fit_feature_spec(df: DataFrame, numeric: list[str], categorical: list[str])
 
 def assemble(df: DataFrame, spec: FeatureSpec, out: str = "features") -> DataFrame:
     """Add the feature vector column ``out`` (dense or sparse, MLlib's choice)."""
-    exprs = spec.expressions()
-    tmp = [f"_f{i}" for i in range(len(exprs))]
-    staged = df.select("*", *[e.alias(t) for e, t in zip(exprs, tmp)])
+    wide = {c: f"_code{i}" for i, c in enumerate(spec.categorical) if len(spec.levels.get(c, [])) > MOST_LEVEL_EXPRESSIONS}
+    coded = df
+    for c, code in wide.items():
+        coded = _with_code_vector(coded, c, spec.levels[c], code)
+    parts = spec.numeric_expressions()
+    for c in spec.categorical:
+        parts += [F.col(wide[c])] if c in wide else spec.level_expressions(c)
+    tmp = [f"_f{i}" for i in range(len(parts))]
+    staged = coded.select("*", *[e.alias(t) for e, t in zip(parts, tmp)])
     vec = VectorAssembler(inputCols=tmp, outputCol=out, handleInvalid="error").transform(staged)
-    return vec.drop(*tmp)
+    return vec.drop(*tmp, *wide.values())
+
+
+def _with_code_vector(df: DataFrame, column: str, levels: list[str], out: str) -> DataFrame:
+    """Add ``out``, a sparse vector of the indicators of all levels but the first.
+
+    The level table has at most MAX_LEVELS short rows, so it is broadcast.
+    """
+    spark, last = df.sparkSession, float(len(levels) - 1)  # ``last`` codes the first level, a missing or an unseen one
+    table = spark.createDataFrame([(level, float(n)) for n, level in enumerate(levels[1:])], "_level string, _number double")
+    coded = df.join(F.broadcast(table), F.col(column).cast("string") == F.col("_level"), "left").fillna(last, ["_number"])
+    encoder = OneHotEncoder(inputCols=["_number"], outputCols=[out], dropLast=True)
+    return encoder.fit(spark.createDataFrame([(last,)], "_number double")).transform(coded).drop("_level", "_number")
 
 
 def long_feature_matrix(df: DataFrame, key: str, spec: FeatureSpec) -> DataFrame:

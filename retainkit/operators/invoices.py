@@ -7,17 +7,6 @@ from pyspark.sql import functions as F
 
 from retainkit.functions.cleaning import customer_key, is_cancellation
 
-CLEAN_LINE_COLUMNS = (
-    "InvoiceNo",
-    "StockCode",
-    "Quantity",
-    "UnitPrice",
-    "InvoiceDate",
-    "Country",
-    "CustomerID",
-    "TotalPrice",
-)
-
 
 def drop_null_customers(lines: DataFrame, key: str = "CustomerID") -> DataFrame:
     """Drop lines without a customer and turn the customer number into bigint."""
@@ -34,11 +23,6 @@ def keep_positive_lines(lines: DataFrame, quantity: str = "Quantity", price: str
     return lines.filter((F.col(quantity) > 0) & (F.col(price) > 0))
 
 
-def with_line_total(lines: DataFrame) -> DataFrame:
-    """Add ``TotalPrice`` = Quantity x UnitPrice."""
-    return lines.withColumn("TotalPrice", F.col("Quantity") * F.col("UnitPrice").cast("double"))
-
-
 def clean_invoice_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """The purchase lines of known customers, one output row per kept input row.
 

@@ -42,6 +42,8 @@ class ForestParams:
 # per pass than a logistic or k-means pass, so it is spread more thinly.
 FOREST_ROWS_PER_PARTITION = 1_000
 LINEAR_ROWS_PER_PARTITION = 20_000
+# Beyond this many partitions they grow instead, so a pass has a bounded number of tasks.
+MOST_FIT_PARTITIONS = 4_000
 
 
 def spread_for_fit(df: DataFrame, rows_per_partition: int = LINEAR_ROWS_PER_PARTITION) -> DataFrame:
@@ -49,14 +51,14 @@ def spread_for_fit(df: DataFrame, rows_per_partition: int = LINEAR_ROWS_PER_PART
 
     MLlib draws bootstrap samples per partition and in row order, so a seed repeats a fit only if
     the rows lie the same way.  They are dealt by a hash of their values into one partition per
-    ``rows_per_partition`` rows and sorted there; cores and the input's own partitions don't
+    ``rows_per_partition`` rows, at most MOST_FIT_PARTITIONS, and sorted there; cores and the input's own partitions don't
     matter.
     """
     values = {
         f"_by_{i}": vector_to_array(F.col(f.name)) if f.dataType.typeName() in ("vector", "vectorudt", "udt") else F.col(f.name)
         for i, f in enumerate(df.schema.fields)
     }
-    parts = max(1, -(-df.count() // rows_per_partition))
+    parts = min(MOST_FIT_PARTITIONS, max(1, -(-df.count() // rows_per_partition)))
     laid_out = df.withColumns(values).repartition(parts, F.xxhash64(*values)).sortWithinPartitions(*values).drop(*values)
     laid_out = laid_out.persist(StorageLevel.MEMORY_AND_DISK)
     laid_out.count()

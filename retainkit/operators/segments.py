@@ -14,7 +14,6 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
@@ -22,6 +21,7 @@ from pyspark.sql import functions as F
 
 from retainkit.operators.features import standardize
 from retainkit.operators.models import spread_for_fit
+from retainkit.session import reliable_checkpoint
 
 
 @dataclass
@@ -97,7 +97,7 @@ def kmeans_segments(
     # least cost wins; equal costs go to the earliest seed
     best = min(fits, key=lambda f: f[0])
 
-    base = zdf.persist(StorageLevel.MEMORY_AND_DISK)
+    base = reliable_checkpoint(zdf)
     centres = best[1]
     assigned = None
     for _ in range(max_refine):

@@ -1,9 +1,8 @@
 """Running the domain jobs against a folder of source tables.
 
-A fitted job is remembered per Spark application and input folder, so the
+A fitted job is remembered per Spark application and version of its input table, so the
 reports that read one job's results (summary, drivers, findings, comparison)
-reuse one fit instead of refitting.  Call :func:`forget_results` after the
-input tables change.
+reuse one fit instead of refitting.  A table that changes is fitted anew.
 """
 
 from __future__ import annotations
@@ -16,7 +15,7 @@ from retainkit.plans.summaries import churn_summary
 from retainkit.plans.uplift import UpliftParams, UpliftResult, run_uplift, uplift_summary
 from retainkit.session import fresh_path, reliable_checkpoint
 from retainkit.sources.documents import write_json_document, write_scored_table
-from retainkit.sources.tables import read_table
+from retainkit.sources.tables import read_table, table_path, table_version
 
 # Source table of each domain.
 SOURCE_TABLES = {
@@ -33,12 +32,13 @@ def forget_results() -> None:
     _RESULTS.clear()
 
 
-def _key(spark: SparkSession, *parts):
-    return (spark.sparkContext.applicationId, *parts)
+def _key(spark: SparkSession, kind: str, folder: str, domain: str, params):
+    version = table_version(spark, table_path(folder, SOURCE_TABLES[domain]))
+    return spark.sparkContext.applicationId, kind, folder, domain, version, params
 
 
 def churn_result(spark: SparkSession, folder: str, domain: str, params: ChurnParams = ChurnParams()) -> ChurnResult:
-    key = _key(spark, "churn", domain, folder, params)
+    key = _key(spark, "churn", folder, domain, params)
     if key not in _RESULTS:
         raw = read_table(spark, folder, SOURCE_TABLES[domain])
         _RESULTS[key] = run_churn(raw, DOMAINS[domain], params)
@@ -46,14 +46,14 @@ def churn_result(spark: SparkSession, folder: str, domain: str, params: ChurnPar
 
 
 def uplift_result(spark: SparkSession, folder: str, params: UpliftParams = UpliftParams()) -> UpliftResult:
-    key = _key(spark, "uplift", folder, params)
+    key = _key(spark, "uplift", folder, "campaign", params)
     if key not in _RESULTS:
         _RESULTS[key] = run_uplift(read_table(spark, folder, SOURCE_TABLES["campaign"]), params)
     return _RESULTS[key]
 
 
 def summary_of(spark: SparkSession, folder: str, domain: str, params: ChurnParams = ChurnParams()) -> DataFrame:
-    key = _key(spark, "summary", domain, folder, params)
+    key = _key(spark, "summary", folder, domain, params)
     if key not in _RESULTS:
         _RESULTS[key] = reliable_checkpoint(churn_summary(churn_result(spark, folder, domain, params)))
     return _RESULTS[key]

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as _dt
 import traceback
+from collections.abc import Callable
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +23,9 @@ from retainkit.plans.uplift import uplift_findings, uplift_summary, with_treatme
 from retainkit.session import fresh_path, output_root
 from retainkit.sources.documents import read_json_document, write_json_document
 from retainkit.sources.invoice_files import parse_invoice_csv, parse_invoice_workbooks
-from retainkit.sources.tables import read_table, table_path
+from retainkit.sources.tables import read_table, table_path, table_version
+
+T_ = TypeVar("T_")
 
 CHURN_DOMAINS = ("telco", "media", "retail")
 MEDIA_SKIPPED = "skipped (no CSV path provided)"
@@ -129,18 +133,22 @@ def segment_value(spark: SparkSession, folder: str) -> DataFrame:
     return _union([clv_by_segment(churn_result(spark, folder, d)) for d in CHURN_DOMAINS])
 
 
-def cross_domain_comparison(spark: SparkSession, folder: str) -> DataFrame:
-    """The domains whose input is there, side by side; the others are left out."""
-    there = [d for d in CHURN_DOMAINS if _table_exists(spark, table_path(folder, SOURCE_TABLES[d]))]
-    if not there:
-        raise ValueError(f"{folder} has no churn domain's input")
-    return comparison_from_summaries(_union([summary_of(spark, folder, d) for d in there]))
+def guarded(action: Callable[[], T_]) -> tuple[T_ | None, str | None]:
+    """The action's result, or what went wrong: one domain must not stop the others."""
+    try:
+        return action(), None
+    except Exception as exc:
+        traceback.print_exc()
+        return None, f"{type(exc).__name__}: {exc}".strip()
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
+def cross_domain_comparison(spark: SparkSession, folder: str, params: ChurnParams = ChurnParams()) -> DataFrame:
+    """The domains that finish, side by side; those without input or with an unreadable one are left out."""
+    there = [d for d in CHURN_DOMAINS if table_version(spark, table_path(folder, SOURCE_TABLES[d]))]
+    finished = [summary for d in there if (summary := guarded(lambda: summary_of(spark, folder, d, params))[0])]
+    if not finished:
+        raise ValueError(f"no churn domain of {folder} could be run")
+    return comparison_from_summaries(_union(finished))
 
 
 def run_all_domains(
@@ -158,30 +166,26 @@ def run_all_domains(
     """
     out = output_dir or fresh_path(spark, "run")
     if include_media is None:
-        include_media = _table_exists(spark, table_path(folder, SOURCE_TABLES["media"]))
+        include_media = table_version(spark, table_path(folder, SOURCE_TABLES["media"])) is not None
     summaries: dict[str, str | None] = {d: None for d in CHURN_DOMAINS}
     errors: dict[str, str | None] = {d: None for d in CHURN_DOMAINS}
     finished: list[DataFrame] = []
 
+    as_text = lambda record: record.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})).first()[0]
+
+    def publish(d: str) -> str:
+        publish_churn_job(spark, folder, d, f"{out}/{d}", params)
+        summary = summary_of(spark, folder, d, params)
+        text = as_text(summary)
+        finished.append(summary)
+        return text
+
     def run_domain(d: str) -> None:
-        try:
-            publish_churn_job(spark, folder, d, f"{out}/{d}", params)
-            summary = summary_of(spark, folder, d, params)
-            summaries[d] = summary.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})).first()[0]
-            finished.append(summary)
-        except Exception as exc:  # a failed domain must not stop the others
-            errors[d] = f"{type(exc).__name__}: {exc}".strip()
-            traceback.print_exc()
+        summaries[d], errors[d] = guarded(lambda: publish(d))
 
     run_domain("telco")
     run_domain("retail")
-    uplift_text, uplift_error = None, None
-    try:
-        result, _ = publish_uplift_job(spark, folder, f"{out}/uplift")
-        uplift_text = uplift_summary(result).select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})).first()[0]
-    except Exception as exc:  # recorded in the document
-        uplift_error = f"{type(exc).__name__}: {exc}".strip()
-        traceback.print_exc()
+    uplift_text, uplift_error = guarded(lambda: as_text(uplift_summary(publish_uplift_job(spark, folder, f"{out}/uplift")[0])))
     if include_media:
         run_domain("media")
     else:
@@ -219,7 +223,7 @@ def last_run_document(spark: SparkSession, folder: str) -> DataFrame:
     """
     runs = _published_runs(spark)
     path = None
-    if _table_exists(spark, runs):
+    if table_version(spark, runs):
         path = spark.read.parquet(runs).filter(F.col("folder") == folder).agg(F.max_by("path", "generated_at")).first()[0]
     return read_json_document(spark, path, RUN_DOCUMENT_SCHEMA) if path else spark.createDataFrame([], RUN_DOCUMENT_SCHEMA)
 

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from retainkit.functions.value import ACTION_CODES
 from retainkit.operators.categories import rate_in_top_categories
@@ -20,68 +19,8 @@ from retainkit.plans.churn import ChurnResult, profile
 
 SUMMARY_DRIVERS = 8
 
-CHURN_SUMMARY_SCHEMA = T.StructType(
-    [
-        T.StructField("domain", T.StringType()),
-        T.StructField("n_customers", T.LongType()),
-        T.StructField("churn_rate", T.DoubleType()),
-        T.StructField(
-            "model_auc",
-            T.StructType([T.StructField("logistic_regression", T.DoubleType()), T.StructField("random_forest", T.DoubleType())]),
-        ),
-        T.StructField(
-            "top_drivers",
-            T.ArrayType(T.StructType([T.StructField("feature", T.StringType()), T.StructField("importance", T.DoubleType())])),
-        ),
-        T.StructField(
-            "segments",
-            T.ArrayType(
-                T.StructType(
-                    [
-                        T.StructField("segment", T.IntegerType()),
-                        T.StructField("count", T.LongType()),
-                        T.StructField("churn_rate", T.DoubleType()),
-                        T.StructField("means", T.MapType(T.StringType(), T.DoubleType())),
-                    ]
-                )
-            ),
-        ),
-        T.StructField("priority_matrix", T.MapType(T.StringType(), T.LongType())),
-        T.StructField(
-            "clv_summary",
-            T.StructType([T.StructField("mean", T.DoubleType()), T.StructField("median", T.DoubleType()), T.StructField("total", T.DoubleType())]),
-        ),
-        T.StructField("churn_by_plan", T.MapType(T.StringType(), T.DoubleType())),
-        T.StructField("churn_definition", T.StringType()),
-    ]
-)
-
-TARGETING_STRUCT = T.StructType(
-    [
-        T.StructField("top_pct_compared", T.DoubleType()),
-        T.StructField("n_customers_in_top_group", T.LongType()),
-        T.StructField("overlap_count", T.LongType()),
-        T.StructField("overlap_pct_of_top_group", T.DoubleType()),
-        T.StructField("actual_uplift_top_decile", T.DoubleType()),
-        T.StructField("actual_uplift_bottom_decile", T.DoubleType()),
-    ]
-)
-
 UPLIFT_DOMAIN = "Cross-cutting: Uplift/Persuadability (email marketing, randomized)"
 
-UPLIFT_SUMMARY_SCHEMA = T.StructType(
-    [
-        T.StructField("domain", T.StringType()),
-        T.StructField("n_customers_scored", T.LongType()),
-        T.StructField("overall_conversion_rate", T.DoubleType()),
-        T.StructField("targeting_overlap", TARGETING_STRUCT),
-    ]
-)
-
-
-def _r(value, places):
-    return None if value is None else F.round(F.lit(float(value)), places)
-
 
 def churn_summary(result: ChurnResult) -> DataFrame:
     spec = result.spec

@@ -23,6 +23,19 @@ def test_dummy_coding_drops_first_level_and_codes_null_as_zero(spark):
     assert got == {(1, "x"): 2.0, (1, "c_b"): 0.0, (2, "x"): 3.0, (2, "c_b"): 1.0, (3, "x"): 0.0, (3, "c_b"): 0.0}
 
 
+def test_many_levels_code_as_sparse_vectors(spark):
+    from retainkit.operators.features import assemble
+
+    df = spark.range(12_000).selectExpr("id", "concat('c', lpad(id, 5, '0')) AS code", "double(id) AS x", "if(id % 2 = 0, 'a', 'b') AS s")
+    spec = fit_feature_spec(df, ["x"], ["code", "s"])
+    assert len(spec.names) == 12_001 and spec.names[:2] == ["x", "code_c00001"]
+    extra = spark.createDataFrame([(-1, None, 0.0, "b"), (-2, "new", 0.0, "a")], "id bigint, code string, x double, s string")
+    for r in assemble(df.filter("id % 997 = 0").unionByName(extra), spec).collect():
+        hot = {i: v for i, v in zip(r.features.indices.tolist(), r.features.values.tolist()) if v}
+        expected = {0: r.x, r.id: 1.0} if r.id > 0 else {}
+        assert hot == expected | ({12_000: 1.0} if r.s == "b" else {})
+
+
 def test_level_names_keep_spaces(spark):
     df = spark.createDataFrame([(1, "One year"), (2, "Two year"), (3, "Month-to-month")], "id int, Contract string")
     assert fit_feature_spec(df, [], ["Contract"]).names == ["Contract_One year", "Contract_Two year"]

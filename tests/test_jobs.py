@@ -76,6 +76,27 @@ def test_run_isolates_a_failing_domain(spark, small):
     assert row.uplift is not None and row.uplift_error is None
 
 
+def test_comparison_leaves_out_an_unreadable_domain(spark, small, tmp_path):
+    from retainkit.plans.reports import cross_domain_comparison
+
+    for name in ("telco_subscribers", "invoice_lines"):
+        read_table(spark, small, name).write.parquet(f"{tmp_path}/{name}.parquet")
+    (tmp_path / "media_subscribers.parquet").write_text("not parquet")  # made-up unreadable file for the test
+    rows = cross_domain_comparison(spark, str(tmp_path), LIGHT).collect()
+    assert sorted(r.domain for r in rows) == ["retail", "telco"]
+
+
+def test_a_changed_table_is_fitted_anew(spark, small, tmp_path):
+    from retainkit.plans.jobs import churn_result
+
+    table = read_table(spark, small, "telco_subscribers")
+    table.write.parquet(f"{tmp_path}/telco_subscribers.parquet")
+    first = churn_result(spark, str(tmp_path), "telco", LIGHT)
+    assert churn_result(spark, str(tmp_path), "telco", LIGHT) is first
+    table.filter("tenure < 60").write.mode("overwrite").parquet(f"{tmp_path}/telco_subscribers.parquet")
+    assert churn_result(spark, str(tmp_path), "telco", LIGHT).scored.count() < first.scored.count()
+
+
 def _is_dir(path):
     import os
 
