@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import re
 import unicodedata
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from string import ascii_letters, digits
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -19,8 +20,11 @@ from pyspark.sql import functions as F
 from retainkit.llm.common import documents, map_batches, text_of
 
 KINDS = ("email", "ip", "card", "phone")
-EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+# Patterns never start inside a run of characters they have already read, so that time grows with
+# a text's length alone, also in very long runs.
+MAILBOX = frozenset(ascii_letters + digits + "._%+-")
+MAIL_HOST = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 #: A phone number that runs on into another number.
@@ -35,15 +39,16 @@ SPELLED = re.compile(rf"\b(?:plus\s+)?{DIGIT}(?:(?:[\s-]+|\s+(?:dot|point)\s+){D
 #: In every match of SPELLED without a digit word.
 FIGURE_PAIR = re.compile(r"[0-9](?:[\s-]+|\s+(?:dot|point)\s+)[0-9]", re.IGNORECASE)
 IN_SPELLED = re.compile(rf"\s*\b(dot|point)\b\s*|\b(plus)\s+|\b({'|'.join(DIGITS)})\b|[\s-]+", re.IGNORECASE)
-BRACKETED = re.compile(r"\s*[\[({<]\s*(?:(at|@)|(?:dot|point|punkt|punto|\.))\s*[\])}>]\s*", re.IGNORECASE)
+BRACKETED = re.compile(r"(?:(?<!\s)\s+)?[\[({<]\s*(?:(at|@)|(?:dot|point|punkt|punto|\.))\s*[\])}>]\s*", re.IGNORECASE)
 #: In every match of BRACKETED.
 IN_BRACKETS = re.compile(r"[\[({<]\s*(?:at|@|dot|point|punkt|punto|\.)\s*[\])}>]", re.IGNORECASE)
 #: A host behind "at".  It has a label of letters, unlike the time or amount in "at 10.30".
 HOST_AHEAD = r"(?!(?:the|a|an|this|that|my|your|our)\b)(?=[\w-]+(?:(?:\s+dot\s+|\.)[\w-]+)*?(?:\s+dot\s+|\.)[^\W\d_]{2})"
-SPOKEN = re.compile(rf"[\w.%+-]+(?:\s+dot\s+[\w%+-]+)*(?:\s+at\s+{HOST_AHEAD}|@)[\w-]+(?:(?:\s+dot\s+|\.)[\w-]+)+", re.IGNORECASE)
+SPOKEN = re.compile(rf"[\w.%+-]++(?:\s+dot\s+[\w%+-]+){{0,20}}(?:\s+at\s+{HOST_AHEAD}|@)[\w-]+(?:(?:\s+dot\s+|\.)[\w-]+)+", re.IGNORECASE)
+SPOKEN_START = re.compile(r"(?<![\w.%+-])" + SPOKEN.pattern, re.IGNORECASE)
 #: In lower case, in every match of SPOKEN that has "at" for the sign.
 AT_HOST = re.compile(rf"at(?<=\sat)\s+{HOST_AHEAD}")
-IN_SPOKEN = re.compile(r"\s+(?:(at)|dot)\s+", re.IGNORECASE)
+IN_SPOKEN = re.compile(r"(?<!\s)\s+(?:(at)|dot)\s+", re.IGNORECASE)
 
 Span = tuple[str, int, int]
 
@@ -68,21 +73,50 @@ def valid(kind: str, text: str) -> bool:
     return kind == "email" or 9 <= len(figures(text)) <= 15
 
 
+def addresses(text: str) -> Iterator[tuple[int, int]]:
+    """Leftmost e-mail addresses, found from each sign outwards."""
+    end, sign = 0, text.find("@")
+    while sign >= 0:
+        start = sign
+        if host := MAIL_HOST.match(text, sign + 1):
+            while start > end and text[start - 1] in MAILBOX:
+                start -= 1
+        if start < sign:
+            end = host.end()
+            yield start, end
+        sign = text.find("@", max(sign + 1, end))
+
+
 def plain_spans(text: str) -> list[Span]:
     """Undisguised identifiers: leftmost matches of each kind, those that fail its test dropped."""
-    found: list[Span] = []
-    for kind, pattern, sign in zip(KINDS, (EMAIL, IP, CARD, PHONE), "@..+"):
+    found: list[Span] = [("email", start, end) for start, end in addresses(text)]
+    for kind, pattern, sign in zip(KINDS[1:], (IP, CARD, PHONE), "..+"):
         if kind == "card" or sign in text:
             found += [(kind, m.start(), m.end()) for m in pattern.finditer(text) if valid(kind, m[0])]
     return found
 
 
+def spoken_addresses(text: str) -> Iterator[tuple[int, int]]:
+    """Addresses with words for their signs, each as far left as it goes."""
+    match = SPOKEN_START.search(text)
+    while match:
+        yield match.span()
+        # what is left of a run behind a match may start the next one
+        match = SPOKEN.match(text, match.end()) or SPOKEN_START.search(text, match.end())
+
+
 class Rewriting:
-    """A text under rewriting; ``source[i]`` is where its i-th character started and ended."""
+    """A text under rewriting; ``source[i]`` is where its i-th character started and ended.
+
+    ``source`` is None as long as nothing has been replaced.
+    """
 
     def __init__(self, text: str):
         self.text = text
-        self.source = [(i, i + 1) for i in range(len(text))]
+        self.source: list[tuple[int, int]] | None = None
+
+    def source_span(self, start: int, end: int) -> tuple[int, int]:
+        return (self.source[start][0], self.source[end - 1][1]) if self.source else (start, end)
 
     def replace(self, pattern: re.Pattern, output: Callable[[re.Match], str]) -> None:
         """Put ``output`` in place of each match; its characters stand for the whole match."""
@@ -91,6 +125,8 @@ class Rewriting:
             new = output(match)
             if match.end() == match.start() or new == match[0]:
                 continue
+            if self.source is None:
+                self.source = [(i, i + 1) for i in range(len(self.text))]
             parts += [self.text[at : match.start()], new]
             whole = self.source[match.start()][0], self.source[match.end() - 1][1]
             source += self.source[at : match.start()] + [whole] * len(new)
@@ -99,10 +135,9 @@ class Rewriting:
             self.text = "".join(parts) + self.text[at:]
             self.source = source + self.source[at:]
 
-    def within(self, outer: re.Pattern, inner: re.Pattern, output: Callable[[re.Match], str]) -> None:
-        """Rewrite ``inner`` matches inside ``outer`` ones only."""
-        inside = [m.span() for m in outer.finditer(self.text)]
-        spots = iter(inside)
+    def within(self, inside: Iterable[tuple[int, int]], inner: re.Pattern, output: Callable[[re.Match], str]) -> None:
+        """Rewrite only those ``inner`` matches that lie in one of the spans ``inside``."""
+        spots = iter(list(inside))
         start, end = next(spots, (len(self.text), len(self.text)))
 
         def only_inside(match: re.Match) -> str:
@@ -139,19 +174,23 @@ def disguised_spans(text: str, plain: list[Span]) -> list[Span]:
         copy.replace(BRACKETED, lambda m: "@" if m[1] else ".")
         lower = copy.text.lower()
     if "@" in lower and "dot" in lower or AT_HOST.search(lower):
-        copy.within(SPOKEN, IN_SPOKEN, lambda m: "@" if m[1] else ".")
+        copy.within(spoken_addresses(copy.text), IN_SPOKEN, lambda m: "@" if m[1] else ".")
         lower = copy.text.lower()
     if (any(x in lower for x in DIGITS) or FIGURE_PAIR.search(lower)) and SPELLED.search(copy.text):
-        copy.within(SPELLED, IN_SPELLED, spelled_out)
+        copy.within((m.span() for m in SPELLED.finditer(copy.text)), IN_SPELLED, spelled_out)
     found = plain_spans(copy.text) if copy.text != text else []
     if "+" in copy.text:
         found += [("phone", m.start(), m.end()) for m in PHONE_IN_RUN.finditer(copy.text) if valid("phone", m[0])]
-    taken, new = list(plain), []
-    for kind, start, end in found:
-        span = kind, copy.source[start][0], copy.source[end - 1][1]
-        if not any(span[1] < e and s < span[2] for _, s, e in taken):
-            taken.append(span)
-            new.append(span)
+    if not found:
+        return []
+    taken, new = bytearray(len(text)), []
+    for _, start, end in plain:
+        taken[start:end] = b"x" * (end - start)
+    for kind, *place in found:
+        start, end = copy.source_span(*place)
+        if taken.find(b"x", start, end) < 0:
+            taken[start:end] = b"x" * (end - start)
+            new.append((kind, start, end))
     return new
 
 
@@ -199,8 +238,7 @@ def redacted_documents(docs: DataFrame) -> DataFrame:
             texts = [x if x is None else redacted(x, all_spans(x)[1]) for x in batch["text"].to_pylist()]
             yield batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(texts, pa.string()))
 
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return map_batches(docs, redact, schema)
+    return map_batches(docs, redact, docs.schema)
 
 
 def document_identifiers(spark: SparkSession, folder: str) -> DataFrame:

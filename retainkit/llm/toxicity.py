@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from retainkit.llm.common import BoundedCache, documents, map_batches, text_of
 from retainkit.sources.tables import read_table
@@ -28,6 +29,11 @@ CHAIN = 64  # words in a chain; longer texts are several chains
 BUCKETS = 1 << 18
 
 
+def words_of(text: str) -> list[str]:
+    """Words in lower case, found in the text as it is: lower-casing can split a word."""
+    return [word.lower() for word in WORD.findall(text)]
+
+
 def stems(word: str) -> set[str]:
     """The word and its beginnings of 4 to 6 characters."""
     return {word, *(word[:n] + "*" for n in (4, 5, 6) if len(word) > n)}
@@ -81,7 +87,7 @@ def in_chains(values: np.ndarray, fill: float) -> np.ndarray:
 
 def toxic_stems(toxic: list[str], clean: list[str]) -> set[str]:
     """Forms in at least 1% of the toxic texts (two at least) and 50 times rarer in clean ones."""
-    forms = lambda text: set().union(*map(stems, set(WORD.findall(text.lower()))))
+    forms = lambda text: set().union(*map(stems, set(words_of(text))))
     in_toxic = Counter()
     for text in toxic:
         in_toxic.update(forms(text))
@@ -93,7 +99,10 @@ def toxic_stems(toxic: list[str], clean: list[str]) -> set[str]:
 
 
 def fit_field(texts: list[str], toxic: list[int], epochs: int = 40, chains: int = 6_000, rate: float = 0.3) -> Field:
-    """Train on texts with their 0/1 labels; without toxic texts every word is clean."""
+    """Train on texts with their 0/1 labels; without toxic texts every word is clean.
+
+    At most ``chains`` chains of words are used, half of them with toxic words.
+    """
     field = Field(np.zeros(BUCKETS), -6.0, np.zeros((2, 2)))
     groups = [[x for x, y in zip(texts, toxic) if y == kind] for kind in (0, 1)]
     if not groups[1]:
@@ -103,7 +112,7 @@ def fit_field(texts: list[str], toxic: list[int], epochs: int = 40, chains: int
     rows, tags = [], []
     tag_of = BoundedCache(lambda w: not marked.isdisjoint(stems(w)))
     for text in texts:
-        if words := WORD.findall(text.lower()):
+        if words := words_of(text):
             rows.append(in_chains(np.array([number.setdefault(w, len(number)) for w in words], np.int32), -1))
             tags.append(in_chains(np.array([tag_of[w] for w in words], np.float32), 0.0))
     if not rows:
@@ -168,14 +177,14 @@ def toxic_scores(docs: DataFrame, field: Field, threshold: float = 0.7) -> DataF
     spans_type = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        emission = BoundedCache(field.emission)
+        emission = BoundedCache(lambda word: field.emission(word.lower()))
         for batch in batches:
             for at in range(0, batch.num_rows, 1_000):
                 part = batch.slice(at, 1_000)
                 texts = part["text"].to_pylist()
                 chains, counts = [], []
                 for text in texts:
-                    words = WORD.findall(text.lower())
+                    words = WORD.findall(text)
                     counts.append(len(words))
                     if words:
                         chains.append(in_chains(np.fromiter(map(emission.__getitem__, words), float, len(words)), -30.0))
@@ -192,8 +201,8 @@ def toxic_scores(docs: DataFrame, field: Field, threshold: float = 0.7) -> DataF
                 yield pa.record_batch([part["document"], pa.array(scores, pa.float64()), pa.array(spans, spans_type)], ["document", "score", "toxic_spans"])
 
     rows = docs.select(F.struct("*").alias("document"), text_of().alias("text"))
-    kind = rows.schema["document"].dataType.simpleString()
-    scored = map_batches(rows, score, f"document {kind}, score double, toxic_spans array<struct<start:int,end:int>>")
+    schema = StructType([rows.schema["document"], *StructType.fromDDL("score double, toxic_spans array<struct<start:int,end:int>>")])
+    scored = map_batches(rows, score, schema)
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 

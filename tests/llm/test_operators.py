@@ -6,6 +6,8 @@ All documents here are made up for the tests, also the personal data in them.
 import hashlib
 import os
 import random
+import re
+import time
 import zlib
 
 import numpy as np
@@ -316,6 +318,59 @@ def test_identifiers(text, found):
     assert all(f.split(" ", 1)[1] not in identifiers.redacted(text, spans) for f in found)
 
 
+def test_plain_identifiers_are_leftmost_matches():
+    """Against the patterns applied one by one, on made-up scraps."""
+    email = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+    ip = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+    scraps = ["a", "b.", "@", "@x.yz", "_", "%", "1", "2 ", ".", "-", "12.3.4.5", "300.1.1.1", "é", " ", "\n"]
+    pick = random.Random(6)
+    for _ in range(20_000):
+        text = "".join(pick.choices(scraps, k=pick.randrange(12)))
+        expected = [("email", *m.span()) for m in email.finditer(text)]
+        expected += [("ip", *m.span()) for m in ip.finditer(text) if all(int(x) <= 255 for x in m[0].split("."))]
+        assert [x for x in identifiers.plain_spans(text) if x[0] in ("email", "ip")] == expected, text
+
+
+@pytest.mark.parametrize(
+    ("text", "n"),
+    [
+        ("0123456789abcdef" * 60_000 + "@", 0),
+        ("1" * 1_000_000 + ". x", 0),
+        ("_" * 1_000_000 + " at example.com", 1),
+        ("x dot " * 100_000 + "@", 0),
+        (" " * 300_000 + "(at) b", 0),
+        ("jo@ex.com " * 100_000 + "jo at example dot com", 100_001),
+    ],
+)
+def test_long_runs_and_many_identifiers_take_seconds(text, n):
+    start = time.process_time()
+    assert len(identifiers.all_spans(text)[1]) == n
+    assert time.process_time() - start < 20
+
+
+def test_document_queries_read_whole_tables(spark, sf001):
+    """Digests and counts of the identifier and toxicity queries, from the table's own rows."""
+    rows = {r.doc_id: r.text or "" for r in spark.read.parquet(os.path.join(sf001, "documents.parquet")).collect()}
+    found = identifiers.document_identifiers(spark, sf001).collect()
+    assert len(found) == len(rows)
+    for r in found:
+        spans = sorted(identifiers.plain_spans(rows[r.doc_id]), key=lambda x: (identifiers.KINDS.index(x[0]), x[1]))
+        assert r.base_sha256 == hashlib.sha256(",".join(f"{k}:{a}:{b}" for k, a, b in spans).encode()).hexdigest()
+        assert r.n_email + r.n_ip + r.n_card + r.n_phone == len([x for x in r.spans.split(",") if x])
+    for r in toxicity.document_toxicity(spark, sf001).collect():
+        assert r.held_out == (zlib.crc32(str(r.doc_id).encode()) % 3 == 1) and r.predicted == (r.score >= 0.7)
+
+
+def test_toxic_spans_of_words_that_lower_case_splits(spark):
+    """An invented insult behind a letter that becomes two characters in lower case."""
+    field = toxicity.Field(np.zeros(toxicity.BUCKETS), -6.0, np.zeros((2, 2)))
+    field.weights[toxicity.feature_ids("zorkel")] = 6.0
+    docs = spark.createDataFrame([(1, "İstanbul Zorkel door", 5)], ["doc_id", "text", "my col"])
+    row = toxicity.toxic_scores(docs, field).first()
+    assert [tuple(s) for s in row.toxic_spans] == [(9, 15)] and row.document["my col"] == 5
+    assert identifiers.redacted_documents(docs).columns == docs.columns
+
+
 def test_redaction_keeps_columns(docs, none):
     assert sorted(map(str, identifiers.redacted_documents(docs).collect())) == sorted(map(str, docs.collect()))
     assert identifiers.identifier_spans(none).count() == 0
