@@ -119,6 +119,16 @@ def fit_logistic(
         rows.unpersist()
 
 
+def spread_for_scoring(df: DataFrame) -> DataFrame:
+    """``df`` over at least as many partitions as there are cores.
+
+    Scoring a row with a forest costs far more than moving it, and a small input in one partition
+    would keep all cores but one idle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df if df.rdd.getNumPartitions() >= cores else df.repartition(cores)
+
+
 def class1_probability(model, df: DataFrame, out: str) -> DataFrame:
     """``df`` plus ``out`` = the model's class-1 probability (map-side, no shuffle)."""
     scored = model.transform(df)

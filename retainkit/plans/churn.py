@@ -26,6 +26,7 @@ from retainkit.operators.models import (
     feature_importances,
     fit_forest,
     fit_logistic,
+    spread_for_scoring,
 )
 from retainkit.operators.ranking import Ranked
 from retainkit.operators.segments import Segmentation, assign_segments, kmeans_segments, segment_profile
@@ -123,7 +124,7 @@ def run_churn(raw: DataFrame, spec: DomainSpec, params: ChurnParams = ChurnParam
 
     fspec = fit_feature_spec(prepared, list(spec.numeric_features), list(spec.categorical_features))
     split, sizes = stratified_holdout(prepared, spec.key, spec.label, params.test_fraction, params.seed)
-    vec = reliable_checkpoint(assemble(split, fspec))
+    vec = reliable_checkpoint(spread_for_scoring(assemble(split, fspec)))
     lap("split")
 
     train = balanced_weights(vec.filter(~F.col("is_test")), spec.label).persist(StorageLevel.MEMORY_AND_DISK)

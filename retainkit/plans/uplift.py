@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from retainkit.functions.cleaning import treatment_flag
 from retainkit.operators.features import FeatureSpec, assemble, fit_feature_spec
-from retainkit.operators.models import ForestParams, class1_probability, fit_forest, require_both_classes
+from retainkit.operators.models import ForestParams, class1_probability, fit_forest, require_both_classes, spread_for_scoring
 from retainkit.operators.split import balanced_weights, stratified_holdout
 from retainkit.operators.targeting import TargetingRanks, compare_targeting, rank_both
 from retainkit.plans.summaries import UPLIFT_DOMAIN
@@ -73,9 +73,8 @@ def run_uplift(raw: DataFrame, params: UpliftParams = UpliftParams()) -> UpliftR
     df = with_treatment(raw)
     fspec = fit_feature_spec(df, list(NUMERIC), list(CATEGORICAL))
     split, sizes = stratified_holdout(df, "row_id", "treatment", params.test_fraction, params.seed)
-    vec = reliable_checkpoint(
-        assemble(split, fspec).select("row_id", "treatment", "conversion", "features", "is_test", *CATEGORICAL, *NUMERIC)
-    )
+    coded = assemble(split, fspec).select("row_id", "treatment", "conversion", "features", "is_test", *CATEGORICAL, *NUMERIC)
+    vec = reliable_checkpoint(spread_for_scoring(coded))
     train = vec.filter(~F.col("is_test"))
     treated_train = train.filter(F.col("treatment") == 1)
     control_train = train.filter(F.col("treatment") == 0)
