@@ -285,11 +285,47 @@ def test_fingerprints(docs, none, rows):
         cut = len(text) // 3
         edited = text[: len(text) - cut] + following[:cut]
         assert got[doc_id].n_chars == len(text) and got[doc_id].edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
-    assert got[3].fingerprint == got[30].fingerprint != got[4].fingerprint and got[33].fingerprint == ""
+    assert got[3].codes == got[30].codes != got[4].codes and got[33].codes == []
     assert got[29].near_edited > 0.4 > got[29].near_next
     assert spot_signatures.edit_resistance(none).count() == 0 and spot_signatures.edit_resistance(docs).count() == len(rows)
 
 
+@pytest.mark.parametrize("limit", [3, 500])
+def test_sets_of_signatures_that_are_alike(spark, limit):
+    """Against all pairs: families of edited sets of many sizes, with codes that most sets hold."""
+    pick, sets = random.Random(8), set()
+    for family in range(60):
+        base = pick.sample(range(-(1 << 31), 1 << 31), pick.randrange(1, 90)) + list(range(pick.randrange(12)))
+        for _ in range(pick.randrange(1, 14)):
+            keep = [x for x in base if pick.random() > 0.1]
+            sets.add(tuple(sorted({*keep, *pick.sample(range(1 << 30), len(base) // 15)})))
+    sets = sorted(sets)
+    links = [
+        (i, j)
+        for i, a in enumerate(sets)
+        for j, b in enumerate(sets[:i])
+        if a and b and len({*a} & {*b}) >= 0.8 * len({*a} | {*b})
+    ]
+    root = list(range(len(sets)))
+    for _ in sets:
+        before = list(root)
+        for i, j in links:
+            root[i] = root[j] = min(root[i], root[j])
+        if root == before:
+            break
+    table = spark.createDataFrame(list(enumerate(map(list, sets))), "id bigint, codes array<int>")
+    got = {r.node: r.root for r in spot_signatures.alike(table, limit=limit).collect()}
+    assert len(links) > 100 and got == {i: root[i] for i in {x for link in links for x in link}}
+
+
+def test_classes_of_fingerprints(spark, docs, none):
+    codes = spot_signatures.signatures(spot_signatures.text_of())
+    prints = lambda d: spot_signatures.with_classes(d.select("doc_id", codes.alias("codes")))
+    got = {(r.doc_id, r.class_id, r.class_size) for r in prints(docs).collect()}
+    assert {(3, 3, 3), (30, 3, 3), (31, 3, 3), (None, 5, 2), (4, 4, 1), (33, 33, 3), (35, 33, 3)} <= got
+    assert prints(docs).count() == docs.count() and prints(none).count() == 0
+
+
 @pytest.mark.parametrize(
     ("text", "found"),
     [
