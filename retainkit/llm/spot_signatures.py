@@ -28,7 +28,8 @@ COMMON = (
     "au avec dans de des du en est et la le les par pas pour que qui un une "
     "con del el las los para por se su y"
 ).split()
-STOP = "|".join(COMMON)
+#: The same as a pattern, grouped by first letter: most words then fail after one comparison.
+STOP = "|".join(f"{first}(?:{'|'.join(w[1:] for w in COMMON if w[0] == first)})" for first in sorted({w[0] for w in COMMON}))
 #: A common word and all words up to the second content word, looked ahead: spots may overlap.
 SPOT = rf"(?<= )(?=((?:{STOP}) (?:(?:{STOP}) )*+[^ ]++ (?:(?:{STOP}) )*+[^ ]++ ))"
 #: Common words after the spot's own.
@@ -47,7 +48,7 @@ def signatures(text: Column) -> Column:
     spots = F.transform(F.regexp_extract_all(words, F.lit(SPOT)), lambda x: F.regexp_replace(x, SKIPPED, ""))
     start = F.when(F.length(words) > 2, F.concat(F.lit("^"), F.substring_index(words, " ", 3)))
     codes = F.transform(F.array_compact(F.array_append(spots, start)), lambda x: (F.crc32(x.cast("binary")) - SIGNED).cast("int"))
-    return F.array_sort(F.array_distinct(codes))
+    return F.sort_array(F.array_distinct(codes))
 
 
 def fingerprint(codes: Column) -> Column:
