@@ -95,9 +95,20 @@ def meeting_places(sets: DataFrame, at_least: float) -> DataFrame:
     )
 
 
+def parities(codes: str) -> Column:
+    """Four 64-bit words that tell, for 256 classes of codes, whether a set has an odd number of each.
+
+    The words of two sets differ in at most as many bits as the sets differ in codes.
+    """
+    return F.expr(f"transform(sequence(0, 3), w -> aggregate(filter({codes}, x -> (x & 3) = w), 0L, (bits, x) -> bits ^ shiftleft(1L, (x >> 2) & 63)))")
+
+
 def similar_pairs(pairs: DataFrame, sets: DataFrame, at_least: float) -> DataFrame:
     """Those of the ``pairs`` (a, b) of set ids whose likeness is ``at_least`` so much."""
-    left, right = (sets.select(F.col("id").alias(c), F.col("codes").alias(f"{c}_codes")) for c in "ab")
+    pairs = stored(pairs)
+    # Only the codes of sets in a pair travel.
+    paired = stored(sets.join(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "id", "left_semi"))
+    left, right = (paired.select(F.col("id").alias(c), F.col("codes").alias(f"{c}_codes")) for c in "ab")
     return pairs.join(left, "a").join(right, "b").filter(likeness(F.col("a_codes"), F.col("b_codes"), at_least) >= at_least).select("a", "b")
 
 
@@ -113,13 +124,17 @@ def alike(sets: DataFrame, at_least: float = 0.8, leaders: int = 4, limit: int =
     led = met.join(met.groupBy("code", "part").agg(lead.alias("b")), ["code", "part"])
     links = stored(similar_pairs(led.filter("id != b").select(F.col("id").alias("a"), "b").distinct(), sets, at_least))
     groups = components(links)
-    grouped = met.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("root", F.coalesce("root", "id"))
+    known = sets.select("id", parities("codes").alias("bits")).join(groups.withColumnRenamed("node", "id"), "id", "left")
+    grouped = met.join(known.withColumn("root", F.coalesce("root", "id")), "id")
     sizes = grouped.groupBy("code", "part").agg(F.count("*").alias("rows"), F.min("root").alias("least"), F.max("root").alias("most"))
     blocks = F.ceil(F.col("rows") / limit).cast("int")
     apart = stored(grouped.join(sizes.filter("least != most").select("code", "part", blocks.alias("blocks")), ["code", "part"]))
     left = apart.filter("home").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).alias("l")
     right = apart.withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")).alias("r")
     close = F.expr(f"l.root != r.root AND (l.id < r.id OR NOT r.home) AND least(l.n, r.n) >= greatest(l.n, r.n) * {at_least}")
+    # Two sets this much alike differ in at most this share of both their codes.
+    differing = " + ".join(f"bit_count(l.bits[{w}] ^ r.bits[{w}])" for w in range(4))
+    close &= F.expr(f"{differing} <= (l.n + r.n) * {(1 - at_least) / (1 + at_least)} + 1e-6")
     same = [F.col(f"l.{c}") == F.col(f"r.{c}") for c in ("code", "part", "block")]
     pairs = left.join(right, [*same, close]).select(F.col("l.id").alias("a"), F.col("r.id").alias("b")).distinct()
     return components(links.unionByName(similar_pairs(pairs, sets, at_least)))
@@ -141,18 +156,19 @@ def with_classes(prints: DataFrame, at_least: float = 0.8) -> DataFrame:
     return keyed.join(rooted.join(classes, "root").select("print_key", "class_id", "class_size"), "print_key").drop("print_key")
 
 
-def with_next(docs: DataFrame, columns: list[str], bucket_rows: int = 500, most_buckets: int = 50_000) -> DataFrame:
-    """``docs`` with next_<column>: the value in the next row by descending doc_id.
+def with_next(docs: DataFrame, columns: list[str], derived: dict[str, Column], bucket_rows: int = 500, most_buckets: int = 50_000) -> DataFrame:
+    """``docs`` with ``derived`` columns, and next_<column>: the value in the next row by descending doc_id.
 
     After the last row comes the first.  Rows without a doc_id come last; rows that repeat one
     follow each other.  The table is dealt into ranges of doc_id once, and the first row of each
-    range also goes to the range before it, so no task orders more than a range.
+    range also goes to the range before it, so no task orders more than a range.  Derived columns
+    are computed after that exchange and don't take part in it.
     """
     place = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(-(1 << 63)))
     keyed = docs.withColumn("place", place)
     n, bounds = keyed.agg(F.count("*"), F.percentile_approx("place", [i / 100 for i in range(101)], 1_000)).first()
     if not n:
-        return docs.withColumns({f"next_{c}": F.col(c) for c in columns})
+        return docs.withColumns(derived).withColumns({f"next_{c}": F.col(c) for c in [*columns, *derived]})
     steps = sorted(set(bounds))
     fine = max(1, min(most_buckets, n // bucket_rows) // len(steps))
     # Ranges between percentiles hold about as many rows each and are cut evenly further.
@@ -168,7 +184,8 @@ def with_next(docs: DataFrame, columns: list[str], bucket_rows: int = 500, most_
     home, visit = F.struct("bucket", F.lit(False).alias("guest")), F.struct(F.col("visited").alias("bucket"), F.lit(True).alias("guest"))
     rows = keyed.join(visits, "place", "left").withColumn("seat", F.explode(F.when(F.col("visited").isNull(), F.array(home)).otherwise(F.array(home, visit))))
     order = Window.partitionBy("seat.bucket").orderBy("seat.guest", F.desc("place"), *columns[:1])
-    following = rows.withColumns({f"next_{c}": F.lead(c).over(order) for c in columns})
+    ranges = rows.repartition("seat.bucket").withColumns(derived)
+    following = ranges.withColumns({f"next_{c}": F.lead(c).over(order) for c in [*columns, *derived]})
     return following.filter("not seat.guest").drop("place", "bucket", "visited", "seat")
 
 
@@ -180,11 +197,11 @@ def edit_resistance(docs: DataFrame) -> DataFrame:
     near_edited (likeness of the text to its edited form) and near_next (to the next document).
     Missing texts count as empty and have no codes.
     """
-    prints = docs.select("doc_id", text_of().alias("text")).withColumn("codes", signatures(F.col("text")))
+    texts = docs.select("doc_id", text_of().alias("text"))
     third = F.floor(F.col("n_chars") / 3).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), (F.col("n_chars") - third).cast("int")), F.substring("next_text", F.lit(1), third))
     return (
-        with_next(prints, ["text", "codes"])
+        with_next(texts, ["text"], {"codes": signatures(F.col("text"))})
         .withColumn("n_chars", F.char_length("text").cast("bigint"))
         .withColumn("edited", edited)
         .withColumn("edited_codes", signatures(F.col("edited")))
