@@ -51,27 +51,21 @@ def strip_lower(c: Column | str) -> Column:
     return F.lower(F.regexp_replace(_col(c).cast("string"), r"^\s+|\s+$", ""))
 
 
+def readable_label(c: Column | str) -> Column:
+    """A yes/no or integer label, in any case and spacing, as int; null for anything else."""
+    text = strip_lower(c)
+    return F.when(text == "yes", F.lit(1)).when(text == "no", F.lit(0)).otherwise(text.try_cast("int"))
+
+
 def normalized_label(c: Column | str) -> Column:
     """A yes/no or integer label, in any case and spacing, as int.
 
     'yes' -> 1, 'no' -> 0, integer text -> that integer.  Anything else, null
     included, fails the job with a message that names the value.
     """
-    text = strip_lower(c)
-    as_int = text.try_cast("int")
-    return (
-        F.when(text == "yes", F.lit(1))
-        .when(text == "no", F.lit(0))
-        .when(as_int.isNotNull(), as_int)
-        .otherwise(
-            F.raise_error(
-                F.concat(
-                    F.lit("unknown churn label: "),
-                    F.coalesce(_col(c).cast("string"), F.lit("NULL")),
-                )
-            ).cast("int")
-        )
-    )
+    label = readable_label(c)
+    unknown = F.concat(F.lit("unknown churn label: "), F.coalesce(_col(c).cast("string"), F.lit("NULL")))
+    return F.when(label.isNotNull(), label).otherwise(F.raise_error(unknown).cast("int"))
 
 
 def treatment_flag(c: Column | str, control: str = CONTROL_ARM) -> Column:

@@ -98,3 +98,31 @@ def survival_curves(periods: DataFrame, as_of: _dt.date) -> DataFrame:
         .withColumn("survival", F.product(stay).over(by_age))
         .select("domain", "cohort", "month", "at_risk", "left_count", "survival")
     )
+
+
+def disagreements(exports: DataFrame, periods: DataFrame, as_of: _dt.date) -> DataFrame:
+    """Subscribers on whom an export and the subscription periods disagree, one row per finding.
+
+    ``exports`` has domain, customer, label (1: gone, null: unreadable) and fee.  By its periods
+    a subscriber is gone if all of them ended by ``as_of``; its fee is that of the period that
+    started last.  Findings are 'no periods' and 'not exported' where one side lacks the
+    subscriber, 'label' and 'fee' where both have it with other values; ``exported`` and
+    ``billed`` hold these.  Exactly repeated rows count once.
+    """
+    there = F.max(F.col("end_date").isNull() | (F.col("end_date") > F.lit(as_of)))
+    last_fee = F.max_by("monthly_fee", F.struct("start_date", "period_id"))
+    billed = periods.groupBy(*SUBSCRIBER).agg(F.struct((~there).cast("int").alias("label"), last_fee.alias("fee")).alias("billed"))
+    exported = exports.select(*SUBSCRIBER, F.struct("label", "fee").alias("exported")).distinct()
+
+    def finding(name: str, when: Column, value: str | None = None) -> Column:
+        sides = [(F.col(f"{side}.{value}") if value else F.lit(None)).cast("double").alias(side) for side in ("exported", "billed")]
+        return F.when(when, F.struct(F.lit(name).alias("finding"), *sides))
+
+    both = F.col("exported").isNotNull() & F.col("billed").isNotNull()
+    findings = F.array(
+        finding("no periods", F.col("billed").isNull()),
+        finding("not exported", F.col("exported").isNull()),
+        finding("label", both & ~F.col("exported.label").eqNullSafe(F.col("billed.label")), "label"),
+        finding("fee", both & (F.abs(F.col("exported.fee") - F.col("billed.fee")) >= LEAST_CHANGE), "fee"),
+    )
+    return exported.join(billed, SUBSCRIBER, "full").select(*SUBSCRIBER, F.inline(F.array_compact(findings)))

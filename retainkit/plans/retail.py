@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from retainkit.operators import invoices as inv
 from retainkit.operators.categories import collapse_rare, rate_in_top_categories, top_categories
+from retainkit.operators.cohorts import purchase_cohorts as cohorts_of
 from retainkit.operators.returns import net_revenue, trace_returns
 from retainkit.operators.rfm import RFM_COLUMNS, modal_country, rfm_table, snapshot_frame
 from retainkit.operators.spells import purchase_spells as spells_of
@@ -114,6 +115,11 @@ def purchase_spells(spark: SparkSession, folder: str) -> DataFrame:
     return spells_of(inv.clean_invoice_lines(_lines(spark, folder)))
 
 
+def purchase_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly return rate and spend of shop customers by month of first purchase."""
+    return cohorts_of(inv.clean_invoice_lines(_lines(spark, folder)))
+
+
 def publish_net_revenue(spark: SparkSession, folder: str, output_dir: str | None = None) -> tuple[DataFrame, str]:
     """Net revenue per customer; all returns with their buyers are written below the output folder.
 
@@ -265,6 +271,21 @@ SELECT CustomerID, spell, started, ended, invoices, spend, days_away,
             WHEN floor((epoch(s) - epoch(ended)) / 86400) > 90 THEN 'lapsed' ELSE 'active' END AS status
 FROM spells CROSS JOIN snap"""
 
+PURCHASE_COHORTS_SQL = "WITH" + CLEAN_LINES_CTE + """,
+people AS (SELECT CustomerID, CAST(date_trunc('month', min(InvoiceDate)) AS DATE) AS cohort FROM clean GROUP BY CustomerID),
+sizes AS (SELECT cohort, count(*) AS customers FROM people GROUP BY cohort),
+months AS (
+    SELECT cohort, customers, CAST(unnest(generate_series(cohort, (SELECT max(InvoiceDate) FROM clean), INTERVAL 1 MONTH)) AS DATE) AS month
+    FROM sizes
+),
+bought AS (
+    SELECT cohort, CAST(date_trunc('month', InvoiceDate) AS DATE) AS month, count(DISTINCT CustomerID) AS active, sum(TotalPrice) AS spend
+    FROM clean JOIN people USING (CustomerID) GROUP BY ALL
+)
+SELECT cohort, month, customers, coalesce(active, 0) AS active, coalesce(active, 0) / customers AS retained, coalesce(spend, 0) AS spend,
+       sum(coalesce(spend, 0)) OVER (PARTITION BY cohort ORDER BY month) / customers AS value_to_date
+FROM months LEFT JOIN bought USING (cohort, month)"""
+
 NET_REVENUE_SQL = "WITH" + CLEAN_LINES_CTE + """,
 owned AS (
     SELECT r.refund, (SELECT min(c.CustomerID) FROM clean c

@@ -1,12 +1,14 @@
-"""Queries over subscription periods: revenue movements and survival curves."""
+"""Queries over subscription periods: revenue movements, survival curves, agreement with exports."""
 
 from __future__ import annotations
 
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from retainkit.operators.subscriptions import revenue_movements, survival_curves
+from retainkit.functions.cleaning import readable_label, yes_flag
+from retainkit.operators.subscriptions import disagreements, revenue_movements, survival_curves
 from retainkit.sources.tables import read_table
 
 #: The day on which the subscriber exports were drawn.
@@ -21,6 +23,17 @@ def subscriber_survival(spark: SparkSession, folder: str) -> DataFrame:
     return survival_curves(read_table(spark, folder, "subscription_periods"), EXPORT_DAY)
 
 
+def subscription_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Telecom and media subscribers whose exported label or fee their periods contradict."""
+    telco = read_table(spark, folder, "telco_subscribers").select(
+        F.lit("telco").alias("domain"), F.col("customerID").alias("customer"), yes_flag("Churn").alias("label"), F.col("MonthlyCharges").cast("double").alias("fee")
+    )
+    media = read_table(spark, folder, "media_subscribers").select(
+        F.lit("media").alias("domain"), F.col("customer_id").alias("customer"), readable_label("churned").alias("label"), F.col("monthly_fee").cast("double").alias("fee")
+    )
+    return disagreements(telco.unionByName(media), read_table(spark, folder, "subscription_periods"), EXPORT_DAY)
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect).  Fees are looked up on every month's first day.
 
@@ -75,3 +88,26 @@ SELECT r.domain, r.cohort, r.month, r.at_risk, r.left_count,
        (SELECT product(1 - q.left_count / q.at_risk) FROM risk q
         WHERE q.domain = r.domain AND q.cohort = r.cohort AND q.month <= r.month) AS survival
 FROM risk r"""
+
+SUBSCRIPTION_RECONCILIATION_SQL = """
+WITH exported AS (
+    SELECT DISTINCT 'telco' AS domain, customerID AS customer, CAST(Churn IS NOT DISTINCT FROM 'Yes' AS INTEGER) AS label, MonthlyCharges AS fee
+    FROM telco_subscribers
+    UNION
+    SELECT 'media', customer_id, CASE lower(trim(churned)) WHEN 'yes' THEN 1 WHEN 'no' THEN 0 ELSE try_cast(trim(churned) AS INTEGER) END, monthly_fee
+    FROM media_subscribers
+),
+billed AS (
+    SELECT domain, customer, CAST(count(*) FILTER (end_date IS NULL OR end_date > DATE '2024-12-01') = 0 AS INTEGER) AS label,
+           last(monthly_fee ORDER BY start_date, period_id) AS fee
+    FROM subscription_periods GROUP BY domain, customer
+),
+matched AS (
+    SELECT domain, customer, e.label AS exported_label, e.fee AS exported_fee, b.label AS billed_label, b.fee AS billed_fee
+    FROM exported e JOIN billed b USING (domain, customer)
+)
+SELECT domain, customer, 'no periods' AS finding, CAST(NULL AS DOUBLE) AS exported, CAST(NULL AS DOUBLE) AS billed
+FROM exported ANTI JOIN billed USING (domain, customer)
+UNION ALL SELECT domain, customer, 'not exported', NULL, NULL FROM billed ANTI JOIN exported USING (domain, customer)
+UNION ALL SELECT domain, customer, 'label', exported_label, billed_label FROM matched WHERE exported_label IS DISTINCT FROM billed_label
+UNION ALL SELECT domain, customer, 'fee', exported_fee, billed_fee FROM matched WHERE abs(exported_fee - billed_fee) >= 0.005"""

@@ -18,9 +18,11 @@ CASES = [
     (retail.top_countries, retail.TOP_COUNTRIES_SQL),
     (retail.churn_by_top_countries, retail.CHURN_BY_TOP_COUNTRIES_SQL),
     (retail.purchase_spells, retail.PURCHASE_SPELLS_SQL),
+    (retail.purchase_cohorts, retail.PURCHASE_COHORTS_SQL),
     (retail.net_revenue_by_customer, retail.NET_REVENUE_SQL),
     (subscriptions.recurring_revenue_movements, subscriptions.RECURRING_REVENUE_MOVEMENTS_SQL),
     (subscriptions.subscriber_survival, subscriptions.SUBSCRIBER_SURVIVAL_SQL),
+    (subscriptions.subscription_reconciliation, subscriptions.SUBSCRIPTION_RECONCILIATION_SQL),
     (subscribers.telco_clean, subscribers.TELCO_CLEAN_SQL),
     (subscribers.total_charges_numeric, subscribers.TOTAL_CHARGES_NUMERIC_SQL),
     (subscribers.service_count, subscribers.SERVICE_COUNT_SQL),
