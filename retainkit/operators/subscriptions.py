@@ -126,3 +126,49 @@ def disagreements(exports: DataFrame, periods: DataFrame, as_of: _dt.date) -> Da
         finding("fee", both & (F.abs(F.col("exported.fee") - F.col("billed.fee")) >= LEAST_CHANGE), "fee"),
     )
     return exported.join(billed, SUBSCRIBER, "full").select(*SUBSCRIBER, F.inline(F.array_compact(findings)))
+
+
+def departures_after_changes(periods: DataFrame, last_month: _dt.date, months: int = 6) -> DataFrame:
+    """Do subscribers leave after their fee changes?  One row per domain, year and change.
+
+    Fees on the first days of months are compared with those one month before, up to
+    ``last_month``.  A subscriber has left if it has no fee ``months`` later.  ``expected_left``
+    is how many would have left like their peers: subscribers of the same domain and year of
+    joining whose fee stayed the same in that month.  Changes without peers are left out.
+    Periods are exchanged once, by subscriber; only counts leave these partitions.
+    """
+    number = lambda day: F.year(day) * 12 + F.month(day)
+    final = F.lit(last_month.year * 12 + last_month.month)
+    counted = periods.filter("monthly_fee > 0").repartition(*SUBSCRIBER).distinct()
+    ends = F.coalesce(number(_month_start_from("end_date")) - 1, final + months)
+    covered = (
+        counted.withColumn("joined", F.year(F.min("start_date").over(Window.partitionBy(*SUBSCRIBER))))
+        .withColumn("from", number(_month_start_from("start_date")))
+        .withColumn("to", F.least(ends, final + months))
+        .filter("from <= to")
+    )
+    fees = (
+        covered.select(*SUBSCRIBER, "joined", F.explode(F.sequence("from", "to")).alias("month"), F.col("monthly_fee").cast(MONEY).alias("fee"))
+        .groupBy(*SUBSCRIBER, "joined", "month")
+        .agg(F.sum("fee").alias("fee"))
+    )
+    by_month = Window.partitionBy(*SUBSCRIBER).orderBy("month")
+    rise = F.col("fee") - F.col("before")
+    change = F.when(rise >= LEAST_CHANGE, "raised").when(rise <= -LEAST_CHANGE, "lowered").otherwise("unchanged")
+    counts = (
+        fees.withColumn("before", F.max("fee").over(by_month.rangeBetween(-1, -1)))
+        .withColumn("left", F.max("fee").over(by_month.rangeBetween(months, months)).isNull().cast("bigint"))
+        .filter(F.col("before").isNotNull() & (F.col("month") <= final))
+        .groupBy("domain", "joined", "month", change.alias("change"))
+        .agg(F.count("*").alias("changes"), F.sum("left").alias("left_count"))
+    )
+    group = ["domain", "joined", "month"]
+    # One pass over the counts: peers are the unchanged row of the same group.
+    unchanged = F.col("change") == "unchanged"
+    share = F.max(F.when(unchanged, F.col("left_count") / F.col("changes"))).over(Window.partitionBy(*group))
+    return (
+        counts.withColumn("share", share)
+        .filter(~unchanged & F.col("share").isNotNull())
+        .groupBy("domain", F.floor((F.col("month") - 1) / 12).cast("int").alias("year"), "change")
+        .agg(F.sum("changes").alias("changes"), F.sum("left_count").alias("left_count"), F.sum(F.col("changes") * F.col("share")).alias("expected_left"))
+    )

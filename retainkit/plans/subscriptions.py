@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retainkit.functions.cleaning import readable_label, yes_flag
-from retainkit.operators.subscriptions import disagreements, revenue_movements, survival_curves
+from retainkit.operators.subscriptions import departures_after_changes, disagreements, revenue_movements, survival_curves
 from retainkit.sources.tables import read_table
 
 #: The day on which the subscriber exports were drawn.
 EXPORT_DAY = _dt.date(2024, 12, 1)
+#: The last month whose following six months are known by then.
+LAST_FOLLOWED_MONTH = _dt.date(2024, 6, 1)
 
 
 def recurring_revenue_movements(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,6 +25,11 @@ def subscriber_survival(spark: SparkSession, folder: str) -> DataFrame:
     return survival_curves(read_table(spark, folder, "subscription_periods"), EXPORT_DAY)
 
 
+def fee_change_departures(spark: SparkSession, folder: str) -> DataFrame:
+    """Departures within six months of a fee change, next to those expected without it."""
+    return departures_after_changes(read_table(spark, folder, "subscription_periods"), LAST_FOLLOWED_MONTH)
+
+
 def subscription_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Telecom and media subscribers whose exported label or fee their periods contradict."""
     telco = read_table(spark, folder, "telco_subscribers").select(
@@ -111,3 +118,26 @@ FROM exported ANTI JOIN billed USING (domain, customer)
 UNION ALL SELECT domain, customer, 'not exported', NULL, NULL FROM billed ANTI JOIN exported USING (domain, customer)
 UNION ALL SELECT domain, customer, 'label', exported_label, billed_label FROM matched WHERE exported_label IS DISTINCT FROM billed_label
 UNION ALL SELECT domain, customer, 'fee', exported_fee, billed_fee FROM matched WHERE abs(exported_fee - billed_fee) >= 0.005"""
+
+FEE_CHANGE_DEPARTURES_SQL = """
+WITH periods AS (SELECT DISTINCT * FROM subscription_periods WHERE monthly_fee > 0),
+joined AS (SELECT domain, customer, year(min(start_date)) AS joined FROM periods GROUP BY domain, customer),
+days AS (
+    SELECT CAST(unnest(generate_series((SELECT date_trunc('month', min(start_date)) FROM periods), TIMESTAMP '2024-12-01', INTERVAL 1 MONTH)) AS DATE) AS d
+),
+fees AS (
+    SELECT domain, customer, d, sum(CAST(monthly_fee AS DECIMAL(22, 6))) AS fee
+    FROM periods JOIN days ON start_date <= d AND (end_date IS NULL OR end_date > d) GROUP BY ALL
+),
+steps AS (
+    SELECT f.domain, f.d, j.joined, CAST(l.fee IS NULL AS INTEGER) AS gone,
+           CASE WHEN f.fee - b.fee >= 0.005 THEN 'raised' WHEN b.fee - f.fee >= 0.005 THEN 'lowered' ELSE 'unchanged' END AS change
+    FROM fees f
+    JOIN joined j USING (domain, customer)
+    JOIN fees b ON b.domain = f.domain AND b.customer = f.customer AND b.d = f.d - INTERVAL 1 MONTH
+    LEFT JOIN fees l ON l.domain = f.domain AND l.customer = f.customer AND l.d = f.d + INTERVAL 6 MONTH
+    WHERE f.d <= DATE '2024-06-01'
+),
+peers AS (SELECT domain, d, joined, avg(gone) AS share FROM steps WHERE change = 'unchanged' GROUP BY ALL)
+SELECT domain, CAST(year(d) AS INTEGER) AS year, change, count(*) AS changes, sum(gone) AS left_count, sum(share) AS expected_left
+FROM steps JOIN peers USING (domain, d, joined) WHERE change <> 'unchanged' GROUP BY ALL"""

@@ -22,6 +22,7 @@ CASES = [
     (retail.net_revenue_by_customer, retail.NET_REVENUE_SQL),
     (subscriptions.recurring_revenue_movements, subscriptions.RECURRING_REVENUE_MOVEMENTS_SQL),
     (subscriptions.subscriber_survival, subscriptions.SUBSCRIBER_SURVIVAL_SQL),
+    (subscriptions.fee_change_departures, subscriptions.FEE_CHANGE_DEPARTURES_SQL),
     (subscriptions.subscription_reconciliation, subscriptions.SUBSCRIPTION_RECONCILIATION_SQL),
     (subscribers.telco_clean, subscribers.TELCO_CLEAN_SQL),
     (subscribers.total_charges_numeric, subscribers.TOTAL_CHARGES_NUMERIC_SQL),
