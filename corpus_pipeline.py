@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from retainkit.llm import exact_copies, identifiers, near_copies, residual_packing, toxicity
 from retainkit.llm.common import documents, stored, tokenizer_file
+from retainkit.llm.stage_report import stage_losses
 from retainkit.sources.tables import read_table
 
 
@@ -55,3 +56,8 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, folder))
     return docs
+
+
+def report(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents, bytes and tokens that each stage before packing removes, by source and language."""
+    return stage_losses(spark, documents(spark, folder), folder, STAGES[:-1], tokenizer_file("byte_bpe_50k.json"))
