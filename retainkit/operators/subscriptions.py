@@ -12,6 +12,8 @@ from retainkit.operators.rfm import MONEY
 SUBSCRIBER = ["domain", "customer"]
 #: Fees that differ by less count as equal.
 LEAST_CHANGE = 0.005
+#: Periods that one task spreads over months, about 30 rows each.
+PERIODS_PER_TASK = 20_000
 
 
 def _month_start_from(day: str) -> Column:
@@ -135,11 +137,14 @@ def departures_after_changes(periods: DataFrame, last_month: _dt.date, months: i
     ``last_month``.  A subscriber has left if it has no fee ``months`` later.  ``expected_left``
     is how many would have left like their peers: subscribers of the same domain and year of
     joining whose fee stayed the same in that month.  Changes without peers are left out.
-    Periods are exchanged once, by subscriber; only counts leave these partitions.
+    Periods are exchanged once, by subscriber, into partitions whose number grows with them; only
+    counts leave these partitions.
     """
     number = lambda day: F.year(day) * 12 + F.month(day)
     final = F.lit(last_month.year * 12 + last_month.month)
-    counted = periods.filter("monthly_fee > 0").repartition(*SUBSCRIBER).distinct()
+    paid = periods.filter("monthly_fee > 0")
+    # the periods are small, so adaptive execution would put millions of them into one partition
+    counted = paid.repartition(-(-paid.count() // PERIODS_PER_TASK) or 1, *SUBSCRIBER).distinct()
     ends = F.coalesce(number(_month_start_from("end_date")) - 1, final + months)
     covered = (
         counted.withColumn("joined", F.year(F.min("start_date").over(Window.partitionBy(*SUBSCRIBER))))

@@ -1,7 +1,11 @@
 """Scale guards on physical plans and on partitioning independence."""
 
+import datetime
+import re
+
 import pytest
 
+from retainkit.operators import subscriptions
 from retainkit.operators.invoices import clean_invoice_lines
 from retainkit.operators.rfm import rfm_table
 from retainkit.plans import campaign, reports, retail, subscribers
@@ -57,3 +61,11 @@ def test_media_job_rejects_non_binary_label(spark):
         clean_media(df).collect()
     assert "not yes/no/1/0" in str(err.value)
     assert {r.churned for r in clean_media(df, binary=False).collect()} == {2, 1}
+
+
+def test_more_periods_are_dealt_into_more_partitions(spark, monkeypatch):
+    monkeypatch.setattr(subscriptions, "PERIODS_PER_TASK", 10)
+    day = "DATE '2024-01-15'"
+    periods = spark.range(95).selectExpr("id AS period_id", "'media' AS domain", "CAST(id AS string) AS customer", f"{day} AS start_date", "CAST(NULL AS date) AS end_date", "9.0D AS monthly_fee")
+    text = plan_text(subscriptions.departures_after_changes(periods, datetime.date(2024, 6, 1)))
+    assert re.search(r"hashpartitioning\(domain#\d+, customer#\d+L?, 10\), REPARTITION_BY_NUM", text)
