@@ -11,7 +11,9 @@ from retainkit.operators.models import (
     feature_importances,
     fit_forest,
     fit_logistic,
+    fit_partitions,
     require_both_classes,
+    spread_for_fit,
 )
 from retainkit.operators.segments import kmeans_segments
 from retainkit.operators.split import balanced_weights
@@ -67,6 +69,14 @@ def test_logistic_matches_hand_solved_optimum(spark):
     assert abs(model.intercept - beta[2]) < 1e-4
 
 
+def test_partitions_of_a_fit_grow_before_there_are_more(spark):
+    rows = spark.range(100_000)
+    laid_out = spread_for_fit(rows, 1_000)
+    assert laid_out.rdd.getNumPartitions() == 24 and laid_out.count() == 100_000
+    laid_out.unpersist()
+    assert [fit_partitions(n, 1_000) for n in (0, 1, 5_001, 24_000, 4_800_000, 20_000_000)] == [1, 1, 6, 24, 24, 100]
+
+
 def test_one_class_training_rows_fail_clearly(spark):
     df = spark.createDataFrame([(1, 0), (2, 0)], "id int, y int")
     try:
