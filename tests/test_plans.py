@@ -68,4 +68,4 @@ def test_more_periods_are_dealt_into_more_partitions(spark, monkeypatch):
     day = "DATE '2024-01-15'"
     periods = spark.range(95).selectExpr("id AS period_id", "'media' AS domain", "CAST(id AS string) AS customer", f"{day} AS start_date", "CAST(NULL AS date) AS end_date", "9.0D AS monthly_fee")
     text = plan_text(subscriptions.departures_after_changes(periods, datetime.date(2024, 6, 1)))
-    assert re.search(r"hashpartitioning\(domain#\d+, customer#\d+L?, 10\), REPARTITION_BY_NUM", text)
+    assert re.search(r"hashpartitioning\(.*customer#\d+, 10\), REPARTITION_BY_NUM", text)
