@@ -1,4 +1,5 @@
 import random
+import warnings
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -69,6 +70,34 @@ def test_logistic_matches_hand_solved_optimum(spark):
     assert abs(model.intercept - beta[2]) < 1e-4
 
 
+def newton_optimum(x, y, w, steps=50):
+    """Coefficients and intercept that minimize sum(w * logloss) + 0.5 |beta|^2."""
+    X = np.hstack([x, np.ones((len(x), 1))])
+    beta, pen = np.zeros(X.shape[1]), np.diag([1.0] * x.shape[1] + [0.0])
+    for _ in range(steps):
+        p = 1 / (1 + np.exp(-X @ beta))
+        beta -= np.linalg.solve(X.T @ (X * (w * p * (1 - p))[:, None]) + pen, X.T @ (w * (p - y)) + pen @ beta)
+    return beta
+
+
+def test_logistic_reaches_the_optimum_with_repeated_dummies_on_unscaled_features(spark):
+    rng = np.random.default_rng(3)
+    n = 4000
+    none = (rng.random(n) < 0.3).astype(float)
+    months = rng.integers(1, 72, n).astype(float)
+    fee = 20 + 80 * rng.random(n)
+    x = np.column_stack([none, none, none, 1 - none, months, fee, months * fee + rng.normal(size=n)])
+    y = (none - 0.05 * months + 0.01 * fee + rng.logistic(size=n) > 0).astype(int)
+    columns = [f"x{i}" for i in range(x.shape[1])]
+    rows = [(*map(float, r), int(c)) for r, c in zip(x, y)]
+    df = assemble(spark.createDataFrame(rows, [*columns, "y"]), FeatureSpec(tuple(columns), ())).withColumn("weight", F.lit(1.0))
+    with warnings.catch_warnings():
+        warnings.simplefilter("error", UserWarning)
+        model = fit_logistic(df, "y", max_iter=20)
+    best = newton_optimum(x, y, np.ones(n))
+    assert np.allclose([*model.coefficients.toArray(), model.intercept], best, atol=1e-4)
+
+
 def test_partitions_of_a_fit_grow_before_there_are_more(spark):
     rows = spark.range(100_000)
     laid_out = spread_for_fit(rows, 1_000)
