@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from retainkit.functions.cleaning import treatment_flag
 from retainkit.operators.features import FeatureSpec, assemble, fit_feature_spec
+from retainkit.operators.forest import Forest, load_forest, save_forest
 from retainkit.operators.models import ForestParams, class1_probability, fit_forest, require_both_classes, spread_for_scoring
 from retainkit.operators.split import balanced_weights, stratified_holdout
 from retainkit.operators.targeting import TargetingRanks, compare_targeting, rank_both
@@ -43,9 +44,9 @@ class UpliftParams:
 @dataclass
 class UpliftModels:
     feature_spec: FeatureSpec
-    treated: RandomForestClassificationModel
-    control: RandomForestClassificationModel
-    plain: RandomForestClassificationModel
+    treated: Forest | RandomForestClassificationModel
+    control: Forest | RandomForestClassificationModel
+    plain: Forest | RandomForestClassificationModel
 
 
 @dataclass
@@ -138,9 +139,9 @@ def uplift_findings(result: UpliftResult, top_pct: float = TOP_PCT) -> DataFrame
 def save_models(models: UpliftModels, path: str) -> None:
     """Write the three forests and the feature coding under ``path`` (overwriting)."""
     spark = SparkSession.getActiveSession()
-    models.treated.write().overwrite().save(f"{path}/treated")
-    models.control.write().overwrite().save(f"{path}/control")
-    models.plain.write().overwrite().save(f"{path}/plain")
+    save_forest(spark, models.treated, f"{path}/treated")
+    save_forest(spark, models.control, f"{path}/control")
+    save_forest(spark, models.plain, f"{path}/plain")
     spec = json.dumps(models.feature_spec.to_json())
     spark.createDataFrame([(spec,)], "spec string").coalesce(1).write.mode("overwrite").text(f"{path}/feature_spec")
 
@@ -149,7 +150,7 @@ def load_models(spark: SparkSession, path: str) -> UpliftModels:
     spec_text = spark.read.text(f"{path}/feature_spec").first()[0]
     return UpliftModels(
         FeatureSpec.from_json(json.loads(spec_text)),
-        RandomForestClassificationModel.load(f"{path}/treated"),
-        RandomForestClassificationModel.load(f"{path}/control"),
-        RandomForestClassificationModel.load(f"{path}/plain"),
+        load_forest(spark, f"{path}/treated"),
+        load_forest(spark, f"{path}/control"),
+        load_forest(spark, f"{path}/plain"),
     )

@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from retainkit.functions.value import CLV_TIERS, recommended_action, risk_tier
 from retainkit.operators.features import FeatureSpec, assemble
+from retainkit.operators.forest import Forest, load_forest, save_forest
 from retainkit.operators.models import class1_probability
 from retainkit.operators.value import with_clv
 from retainkit.plans.churn import ChurnResult
@@ -32,7 +33,7 @@ SETTINGS = (
 @dataclass(frozen=True)
 class Scorer:
     spec: DomainSpec
-    forest: RandomForestClassificationModel
+    forest: Forest | RandomForestClassificationModel
     features: FeatureSpec
     tier_ends: list[float]  # greatest lifetime value of the Low and of the Mid tier
     horizon_months: int
@@ -59,7 +60,7 @@ def save_scorer(result: ChurnResult, path: str) -> None:
     low = greatest.get(CLV_TIERS[0], float("-inf"))
     coding = result.feature_spec
     settings = (result.spec.name, list(coding.numeric), list(coding.categorical), coding.levels, [low, greatest.get(CLV_TIERS[1], low)], result.horizon_months)
-    result.forest.write().overwrite().save(f"{path}/forest")
+    save_forest(spark, result.forest, f"{path}/forest")
     write_json_document(spark.createDataFrame([settings], SETTINGS), f"{path}/settings")
 
 
@@ -68,7 +69,7 @@ def load_scorer(spark: SparkSession, path: str) -> Scorer:
     if row is None:
         raise FileNotFoundError(f"no scorer in {path}")
     coding = FeatureSpec(tuple(row.numeric), tuple(row.categorical), row.levels)
-    return Scorer(DOMAINS[row.domain], RandomForestClassificationModel.load(f"{path}/forest"), coding, row.tier_ends, row.horizon_months)
+    return Scorer(DOMAINS[row.domain], load_forest(spark, f"{path}/forest"), coding, row.tier_ends, row.horizon_months)
 
 
 def start_scoring_stream(
