@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from retainkit.operators.features import standardize
 from retainkit.operators.segments import seeded_starts
-from retainkit.session import reliable_checkpoint
+from retainkit.session import reliable_checkpoint, table_checkpoint
 
 
 @dataclass(frozen=True)
@@ -34,7 +34,7 @@ def settled_starts(df: DataFrame, key: str, features: list[str], k: int = 4, res
     """
     zdf, _ = standardize(df, features)
     zcols = [f"z_{c}" for c in features]
-    points = reliable_checkpoint(zdf.select(key, *zcols))
+    points = table_checkpoint(zdf.select(key, *zcols))
     centres = [c for _, c in seeded_starts(points, zcols, k, restarts, seed)]
     for _ in range(max_refine):
         of_starts = F.lit(centres)

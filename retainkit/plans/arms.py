@@ -11,7 +11,7 @@ from retainkit.operators.features import assemble, fit_feature_spec
 from retainkit.operators.models import class1_probability, fit_forest, spread_for_scoring
 from retainkit.operators.split import stratified_holdout
 from retainkit.plans.uplift import CATEGORICAL, NUMERIC, UpliftParams
-from retainkit.session import fresh_path, reliable_checkpoint
+from retainkit.session import fresh_path, table_checkpoint
 from retainkit.sources.documents import write_json_document
 from retainkit.sources.tables import read_table
 
@@ -50,10 +50,10 @@ def choose_arms(campaign: DataFrame, params: UpliftParams = UpliftParams()) -> t
     known = campaign.filter(F.col("segment").isin(*ARMS.values()))
     coding = fit_feature_spec(known, list(NUMERIC), list(CATEGORICAL))
     split, _ = stratified_holdout(known, "row_id", "segment", params.test_fraction, params.seed)
-    rows = reliable_checkpoint(spread_for_scoring(assemble(split, coding).select("row_id", "segment", "conversion", "features", "is_test")))
+    rows = table_checkpoint(spread_for_scoring(assemble(split, coding).select("row_id", "segment", "conversion", "features", "is_test")))
     scored = arm_probabilities(rows.filter(~F.col("is_test")), rows.filter("is_test"), params)
     best = F.coalesce(*(F.when(F.col(p) == F.greatest(*ARMS), arm) for p, arm in ARMS.items()))
-    chosen = reliable_checkpoint(scored.withColumn("best_arm", best).drop("features", "is_test"))
+    chosen = table_checkpoint(scored.withColumn("best_arm", best).drop("features", "is_test"))
     rate = (F.count("*").alias("customers"), F.avg("conversion").alias("conversion_rate"))
     report = chosen.groupBy(F.col("segment").alias("received")).agg(*rate)
     return chosen, report.unionByName(chosen.filter("segment = best_arm").agg(*rate).withColumn("received", F.lit("best arm")))

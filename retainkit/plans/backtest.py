@@ -18,7 +18,7 @@ from retainkit.operators.models import ForestParams, class1_probability, fit_for
 from retainkit.operators.rfm import CHURN_DAYS, customer_rollup, label_rollup, snapshot_frame
 from retainkit.operators.split import balanced_weights
 from retainkit.plans.churn import auc_of
-from retainkit.session import fresh_path, reliable_checkpoint
+from retainkit.session import fresh_path, table_checkpoint
 from retainkit.sources.documents import write_json_document
 from retainkit.sources.tables import read_table
 
@@ -59,8 +59,8 @@ def backtest(lines: DataFrame, params: ForestParams = ForestParams(), days: int
     clean = clean_invoice_lines(lines)
     snapshot = snapshot_frame(clean).first()[0] or dt.datetime.max
     fitted_at, scored_at = (snapshot - dt.timedelta(days=n * days) for n in (2, 1))
-    past, present = (reliable_checkpoint(customers_at(clean, t, days)) for t in (fitted_at, scored_at))
-    scored = reliable_checkpoint(forecast_churn(past, present, params))
+    past, present = (table_checkpoint(customers_at(clean, t, days)) for t in (fitted_at, scored_at))
+    scored = table_checkpoint(forecast_churn(past, present, params))
     report = [(fitted_at, scored_at, scored.count(), auc_of(scored, "ChurnProb", "actual", "CustomerID"))]
     return scored, lines.sparkSession.createDataFrame(report, "fitted_at timestamp_ntz, scored_at timestamp_ntz, customers bigint, auc double")
 

@@ -11,7 +11,7 @@ from retainkit.operators.stability import pair_agreement, settled_starts
 from retainkit.plans.churn import ChurnParams
 from retainkit.plans.domains import DOMAINS, clean_media
 from retainkit.plans.jobs import SOURCE_TABLES
-from retainkit.session import fresh_path, reliable_checkpoint
+from retainkit.session import fresh_path, table_checkpoint
 from retainkit.sources.tables import read_table
 
 
@@ -34,5 +34,5 @@ def segment_stability(spark: SparkSession, folder: str) -> DataFrame:
         raw = read_table(spark, folder, SOURCE_TABLES[domain])
         # segments don't need a label of two classes
         customers = clean_media(raw, binary=False) if domain == "media" else spec.prepare(raw)
-        parts.append(stability_of(reliable_checkpoint(customers), domain, fresh_path(spark, f"{domain}_segment_starts")))
+        parts.append(stability_of(table_checkpoint(customers), domain, fresh_path(spark, f"{domain}_segment_starts")))
     return reduce(DataFrame.unionByName, parts)

@@ -25,7 +25,7 @@ from retainkit.operators.models import ForestParams, class1_probability, fit_for
 from retainkit.operators.split import balanced_weights, stratified_holdout
 from retainkit.operators.targeting import TargetingRanks, compare_targeting, rank_both
 from retainkit.plans.summaries import UPLIFT_DOMAIN
-from retainkit.session import reliable_checkpoint
+from retainkit.session import table_checkpoint
 
 NUMERIC = ("recency", "history", "mens", "womens", "newbie")
 CATEGORICAL = ("channel", "zip_code")
@@ -75,7 +75,7 @@ def run_uplift(raw: DataFrame, params: UpliftParams = UpliftParams()) -> UpliftR
     fspec = fit_feature_spec(df, list(NUMERIC), list(CATEGORICAL))
     split, sizes = stratified_holdout(df, "row_id", "treatment", params.test_fraction, params.seed)
     coded = assemble(split, fspec).select("row_id", "treatment", "conversion", "features", "is_test", *CATEGORICAL, *NUMERIC)
-    vec = reliable_checkpoint(spread_for_scoring(coded))
+    vec = table_checkpoint(spread_for_scoring(coded))
     train = vec.filter(~F.col("is_test"))
     treated_train = train.filter(F.col("treatment") == 1)
     control_train = train.filter(F.col("treatment") == 0)
@@ -104,7 +104,7 @@ def run_uplift(raw: DataFrame, params: UpliftParams = UpliftParams()) -> UpliftR
         "uplift_score",
         "plain_response_score",
     )
-    scored = reliable_checkpoint(scored)
+    scored = table_checkpoint(scored)
     ranks = rank_both(scored, "row_id", "uplift_score", "plain_response_score")
     return UpliftResult(scored, ranks, models, sizes)
 
