@@ -78,3 +78,20 @@ def test_weights_that_vary_within_a_class_are_kept(spark, rows, tmp_path):
     assert isinstance(model, RandomForestClassificationModel)
     forest.save_forest(spark, model, str(tmp_path / "forest"))
     assert forest.load_forest(spark, str(tmp_path / "forest")).getNumTrees == 12
+
+
+def test_equal_rows_are_drawn_as_often_as_apart():
+    times = np.repeat([1, 3, 400], 20_000)
+    draws = forest.sample_counts(times, [7, 1]).reshape(3, -1)
+    # a Poisson variable's mean and variance are equal
+    assert np.allclose(draws.mean(axis=1) / [1, 3, 400], 1, atol=0.03) and np.allclose(draws.var(axis=1) / [1, 3, 400], 1, atol=0.05)
+
+
+def test_copies_of_rows_add_no_work_to_the_trees(rows, monkeypatch):
+    seen = []
+    grow = forest._grow
+    monkeypatch.setattr(forest, "_grow", lambda work, *rest: seen.append(work.select(F.sum(F.length("labels"))).first()[0] / rest[2]) or grow(work, *rest))
+    for copies in (rows, rows.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(9))))):
+        model = fit_forest(copies, "y", PARAMS)
+        assert abs(model.importances.sum() - 1) < 1e-9
+    assert seen[0] == seen[1] <= 4_000
