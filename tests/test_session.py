@@ -1,10 +1,14 @@
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
+from types import SimpleNamespace
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
+import retainkit
 from retainkit.operators.ranking import global_rank
-from retainkit.session import ensure_checkpoint_dir, table_checkpoint
+from retainkit.session import ensure_checkpoint_dir, ship_package, table_checkpoint
 
 
 def size_of(path: str) -> int:
@@ -23,3 +27,11 @@ def test_large_tables_take_little_disk_and_keep_their_values(spark):
     assert table.dtypes == rows.dtypes and ranked.n == 20_000
     assert table.exceptAll(rows).isEmpty() and table.count() == 20_000
     assert ranked.frame.orderBy("rank").select("id").take(3) == [(0,), (3,), (6,)]
+
+
+def test_concurrent_fits_ship_the_package_once():
+    shipped = []
+    context = SimpleNamespace(applicationId="made up for this test", addPyFile=lambda path: (time.sleep(0.2), shipped.append(path)))
+    with ThreadPoolExecutor(3) as pool:
+        list(pool.map(lambda _: ship_package(SimpleNamespace(sparkContext=context), retainkit), range(3)))
+    assert len(shipped) == 1
