@@ -5,6 +5,7 @@ from itertools import combinations
 
 import pytest
 
+from retainkit.operators.segments import kmeans_segments, seeded_starts
 from retainkit.operators.stability import pair_agreement, settled_starts
 
 
@@ -49,3 +50,29 @@ def test_every_start_settles(spark):
         assert len(centres) == 4 and within == pytest.approx(sum(gap(p, centres[s]) for s, m in members.items() for p in m))
         for s, m in members.items():
             assert all(gap(p, centres[s]) <= min(gap(p, c) for c in centres.values()) + 1e-9 for p in m)
+
+
+def test_more_starts_need_no_more_passes(spark):
+    pick = random.Random(3)
+    df = spark.createDataFrame([(pick.gauss(i % 4 * 9, 0.5), pick.gauss(i % 2 * 9, 0.5)) for i in range(200)], "x double, y double")
+    context = spark.sparkContext
+
+    def jobs_so_far() -> int:
+        context.setJobGroup("counted", "")
+        df.count()
+        return max(context.statusTracker().getJobIdsForGroup("counted"))
+
+    seen = [jobs_so_far()]
+    for restarts in (1, 12):
+        assert len(seeded_starts(df, ["x", "y"], 4, restarts, 42)) == restarts
+        seen.append(jobs_so_far())
+    assert seen[2] - seen[1] < 3 * (seen[1] - seen[0])
+
+
+def test_published_segments_are_those_of_the_best_start(spark):
+    pick = random.Random(7)
+    df = spark.createDataFrame([(i, pick.random(), pick.random()) for i in range(1_500)], "id int, x double, y double")
+    published = kmeans_segments(df, ["x", "y"], "x", restarts=5)
+    starts = settled_starts(df, "id", ["x", "y"], restarts=5)
+    assert published.start_costs == pytest.approx(starts.within, rel=1e-12)
+    assert published.within_ss == pytest.approx(min(starts.within), rel=1e-12)
