@@ -35,7 +35,7 @@ def settled_starts(df: DataFrame, key: str, features: list[str], k: int = 4, res
     zdf, _ = standardize(df, features)
     zcols = [f"z_{c}" for c in features]
     points = table_checkpoint(zdf.select(key, *zcols))
-    centres = [c for _, c in seeded_starts(points, zcols, k, restarts, seed)]
+    centres = [c for _, c in seeded_starts(points, zcols, k, restarts, seed, max_refine)]
     for _ in range(max_refine):
         of_starts = F.lit(centres)
         each = points.select(*zcols, F.posexplode(of_starts).alias("start", "centres"))
