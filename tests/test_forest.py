@@ -95,3 +95,19 @@ def test_copies_of_rows_add_no_work_to_the_trees(rows, monkeypatch):
         model = fit_forest(copies, "y", PARAMS)
         assert abs(model.importances.sum() - 1) < 1e-9
     assert seen[0] == seen[1] <= 4_000
+
+
+def test_cuts_tell_near_values_apart_in_any_layout(spark):
+    near = spark.range(6_000).select(F.array(1e9 + F.col("id") % 600 / 64, -F.col("id").cast("double"), F.when(F.col("id") % 5 > 0, 1e12 + F.col("id")).otherwise(0.0)).alias("x"))
+    cuts = [forest.learn_cuts(rows, 3, 32) for rows in (near.repartition(2), near.repartition(7, "x"))]
+    for f in range(3):
+        assert np.array_equal(cuts[0][f], cuts[1][f]) and len(cuts[0][f]) >= 25
+    held = np.diff(np.searchsorted(np.sort(np.arange(6_000) % 600 / 64 + 1e9), cuts[0][0]))
+    assert held.min() > 150 and held.max() < 225
+
+
+def test_training_rows_are_moved_only_as_codes(rows, monkeypatch):
+    from retainkit.operators import models
+
+    monkeypatch.setattr(models, "spread_for_fit", lambda *_: pytest.fail("whole feature vectors were dealt out anew"))
+    assert fit_forest(rows, "y", PARAMS).trees == 12
