@@ -13,7 +13,6 @@ import json
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,28 +73,23 @@ def run_uplift(raw: DataFrame, params: UpliftParams = UpliftParams()) -> UpliftR
     df = with_treatment(raw)
     fspec = fit_feature_spec(df, list(NUMERIC), list(CATEGORICAL))
     split, sizes = stratified_holdout(df, "row_id", "treatment", params.test_fraction, params.seed)
-    coded = assemble(split, fspec).select("row_id", "treatment", "conversion", "features", "is_test", *CATEGORICAL, *NUMERIC)
-    vec = table_checkpoint(spread_for_scoring(coded))
-    train = vec.filter(~F.col("is_test"))
+    # feature vectors take more disk than their columns do, and less time to build than to read
+    rows = table_checkpoint(spread_for_scoring(split.select("row_id", "treatment", "conversion", "is_test", *CATEGORICAL, *NUMERIC)))
+    train = assemble(rows.filter(~F.col("is_test")), fspec)
     treated_train = train.filter(F.col("treatment") == 1)
     control_train = train.filter(F.col("treatment") == 0)
     require_both_classes(treated_train, "conversion", "treated arm")
     require_both_classes(control_train, "conversion", "control arm")
 
     def fit(rows):
-        weighted = balanced_weights(rows, "conversion").persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            return fit_forest(weighted, "conversion", params.forest)
-        finally:
-            weighted.unpersist()
+        return fit_forest(balanced_weights(rows, "conversion"), "conversion", params.forest)
 
-    # three independent fits over cached rows: run them as concurrent jobs
+    # three independent fits over the same table: run them as concurrent jobs
     with ThreadPoolExecutor(max_workers=3) as pool:
         jobs = [pool.submit(fit, rows) for rows in (treated_train, control_train, train)]
         treated_model, control_model, plain_model = [j.result() for j in jobs]
     models = UpliftModels(fspec, treated_model, control_model, plain_model)
-    holdout = vec.filter(F.col("is_test")).drop("features")
-    scored = score_with(models, holdout).select(
+    scored = score_with(models, rows.filter("is_test")).select(
         "row_id",
         F.col("treatment").cast("int").alias("actual_treatment"),
         F.col("conversion").cast("int").alias("actual_conversion"),
